@@ -122,7 +122,7 @@ class CrossSections:
                 sections = batch["section"].to_numpy()
                 for section in np.unique(sections):
                     part = pa.table(batch).filter(sections == section)
-                    partial = {"sums": sums(to_block(part))[None]}
+                    partial = {"sums": np.array([sums(to_block(part))], float)}
                     yield from keyed_table(part, ["section"], partial).to_batches()
 
         def finish_section(totals: pa.Table) -> pa.Table:
