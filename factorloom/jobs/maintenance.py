@@ -8,7 +8,7 @@ from factorloom.columns import CORE_COLUMNS, CORE_SCHEMA, FOLDER, schema_of
 from factorloom.functions.calendar import month_key
 from factorloom.operators.cleaning import blank_nonfinite
 from factorloom.operators.revisions import filed_by_folder, merge_revisions, newest_deliveries
-from factorloom.sources.months import in_months, months_of, read_months, rewrite_months, write_months
+from factorloom.sources.months import in_months, months_of, read_months, update_months, write_months
 
 RESTATED_SCHEMA = StructType([*CORE_SCHEMA, *schema_of(delivery_no=IntegerType())])
 REVISED_SCHEMA = StructType(
@@ -40,16 +40,12 @@ def replace_months(deliveries: DataFrame, dataset: str) -> DataFrame:
     return read_months(spark, dataset, RESTATED_SCHEMA)
 
 
-def upsert_rows(deliveries: DataFrame, dataset: str, work: str) -> DataFrame:
-    """Merge delivered rows into the months that they belong to, and return the dataset.
+def upsert_rows(deliveries: DataFrame, dataset: str) -> DataFrame:
+    """Merge delivered rows into the stored months that they belong to, and return the dataset."""
+    spark, never_revised = deliveries.sparkSession, {"origin": "original"}
 
-    Give each merge its own `work` folder, and the same one again to resume it after a stop.
-    """
-
-    def stored() -> DataFrame:
-        rows = read_months(deliveries.sparkSession, dataset, REVISED_SCHEMA)
-        return rows.fillna({"origin": "original"})
+    def merge(stored: DataFrame) -> DataFrame:
+        return merge_revisions(stored.fillna(never_revised), deliveries, CORE_COLUMNS)
 
-    touched = stored().where(in_months(months_of(deliveries, FOLDER)))
-    rewrite_months(merge_revisions(touched, deliveries, CORE_COLUMNS), dataset, f"{work}/merged")
-    return stored().drop("revised_at", "row_id")
+    update_months(spark, dataset, REVISED_SCHEMA, months_of(deliveries, FOLDER), merge)
+    return read_months(spark, dataset, REVISED_SCHEMA).fillna(never_revised).drop("revised_at", "row_id")

@@ -15,6 +15,11 @@ MONTHLY_MOMENTS = f"""
         stddev_pop(x) AS deviation, median(x) AS median, max(x) AS maximum
     FROM {_MEASURES} GROUP BY ALL"""
 
+WINSORIZE = f"""
+    SELECT id, year, month,
+        {listed(f"{winsorized(finite(name), 'year, month')} AS {name}" for name in CORE_FACTORS)}
+    FROM stock_panel"""
+
 WINSORIZE_ZSCORE = f"""
     SELECT id, year, month, feature,
         CASE WHEN min(w) OVER m < max(w) OVER m

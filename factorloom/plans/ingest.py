@@ -7,6 +7,7 @@ from factorloom.frames import use_all_cores
 from factorloom.functions.values import array
 from factorloom.jobs import exports, ingest, maintenance
 from factorloom.operators import cleaning, records, revisions
+from factorloom.operators.feature_lists import listed_factors, numeric_factors
 from factorloom.operators.splits import SELECTION_WINDOW
 from factorloom.sources.months import read_raw_folders
 from factorloom.sources.storage import new_run_folder
@@ -60,9 +61,16 @@ def replace_restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel after the latest revision of each security-month is merged into it."""
-    work = new_run_folder(spark, "upsert")
-    maintenance.store_core_panel(read_panel(spark, data_dir), f"{work}/panel")
-    return maintenance.upsert_rows(read_table(spark, data_dir, "panel_deliveries"), f"{work}/panel", work)
+    dataset = f"{new_run_folder(spark, 'upsert')}/panel"
+    maintenance.store_core_panel(read_panel(spark, data_dir), dataset)
+    return maintenance.upsert_rows(read_table(spark, data_dir, "panel_deliveries"), dataset)
+
+
+def project_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel row's keys and the accounting ratios that the hand-kept list names."""
+    panel = read_panel(spark, data_dir)
+    ratios = listed_factors(read_table(spark, data_dir, "ratio_list"), numeric_factors(panel))
+    return cleaning.blank_nonfinite(panel.select("id", *MONTH, "char_eom", *ratios))
 
 
 def union_slices(spark: SparkSession, data_dir: str) -> DataFrame:

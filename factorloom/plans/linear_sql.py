@@ -14,6 +14,12 @@ WALK_FORWARD_SCHEDULE = """
         ON date >= start_date AND date < end_date
     GROUP BY ALL"""
 
+DATE_SPLIT = """
+    SELECT id, date, stock_ret,
+        CASE WHEN date < '2023-01-01' THEN 'train' WHEN date < '2025-01-01' THEN 'validation'
+            ELSE 'test' END AS role
+    FROM stock_panel WHERE isfinite(stock_ret) AND date >= '2005-01-01' AND date < '2026-01-01'"""
+
 TRAIN_STANDARDIZE = f"""
     SELECT test_year::INT AS test_year, feature,
         avg(scaled_value) FILTER (age >= 3) AS train_mean,

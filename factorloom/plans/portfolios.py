@@ -7,14 +7,15 @@ from factorloom.functions.values import array
 from factorloom.jobs import evaluation, exports
 from factorloom.operators import market_model, performance, portfolios, sketches
 from factorloom.sources.storage import new_run_folder
-from factorloom.sources.tables import read_table
+from factorloom.sources.tables import read_table, table_path
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.decile_holdings(read_table(spark, data_dir, "forecasts"), FORECAST_MODELS)
 
 
-def _legs_with_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's monthly leg returns and spread beside the market's excess return."""
     legs = portfolios.leg_returns(portfolios.monthly_portfolios(_holdings(spark, data_dir)))
     return market_model.with_market(legs, read_table(spark, data_dir, "market_months"))
 
@@ -50,6 +51,12 @@ def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.monthly_turnover(_holdings(spark, data_dir))
 
 
+def turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's mean turnover, without and with the months in which all of it is replaced."""
+    monthly = portfolios.monthly_turnover(_holdings(spark, data_dir), count_full_turnover=True)
+    return performance.mean_turnover(monthly)
+
+
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, volatility, worst month and Sharpe ratio of the ten deciles and their spread."""
     series = (
@@ -63,27 +70,29 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def capm_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alpha and beta of each model's legs and spread, with autocorrelation-robust inference."""
     legs = "stack(3, 'long', long_return, 'short', short_return, 'spread', spread)"
-    series = _legs_with_market(spark, data_dir).selectExpr("*", f"{legs} AS (portfolio, earned)")
+    series = market_join(spark, data_dir).selectExpr("*", f"{legs} AS (portfolio, earned)")
     by = ["model", "portfolio"]
     return market_model.coefficient_table(market_model.fit_market_model(series, by, "earned"), by)
 
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit quality and residual tests of each model's spread regressed on the market."""
-    fits = market_model.fit_market_model(_legs_with_market(spark, data_dir), ["model"], "spread")
+    fits = market_model.fit_market_model(market_join(spark, data_dir), ["model"], "spread")
     return market_model.diagnostics(fits, ["model"])
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cumulative log spread, its running peak and its drawdown, month by month."""
-    return performance.drawdowns(_legs_with_market(spark, data_dir).select("model", *MONTH, "spread"))
+    return performance.drawdowns(market_join(spark, data_dir).select("model", *MONTH, "spread"))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's worst month and deepest drawdown, and the months that lost everything."""
+    return performance.worst_losses(market_join(spark, data_dir))
 
 
 def portfolio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sharpe ratio, alpha, information ratio, worst month, drawdown and turnover of each model."""
-    return evaluation.evaluate_portfolios(
-        read_table(spark, data_dir, "forecasts"),
-        read_table(spark, data_dir, "market_months"),
-        FORECAST_MODELS,
-        new_run_folder(spark, "evaluation"),
-    )
+    forecasts, market = table_path(data_dir, "forecasts"), table_path(data_dir, "market_months")
+    output = new_run_folder(spark, "evaluation")
+    return evaluation.evaluate_files(spark, forecasts, market, FORECAST_MODELS, output)

@@ -95,3 +95,24 @@ PORTFOLIO_REPORT = f"""
     LEFT JOIN (SELECT model, months, sharpe FROM ({PORTFOLIO_PERFORMANCE}) WHERE portfolio = 11)
         USING (model)
     LEFT JOIN alphas USING (model) LEFT JOIN losses USING (model) LEFT JOIN turnovers USING (model)"""
+
+MARKET_JOIN = f"""
+    SELECT year, month, model, stocks, port_10 AS long_return, port_1 AS short_return,
+        port_11 AS spread, mkt_rf
+    FROM ({LONG_SHORT_RETURNS}) JOIN market_months USING (year, month)
+    JOIN (SELECT year, month, count(*) AS stocks FROM forecasts GROUP BY ALL) USING (year, month)
+    WHERE isfinite(mkt_rf)"""
+
+TURNOVER = f"""
+    WITH monthly AS ({MONTHLY_TURNOVER})
+    SELECT now.model, now.leg, avg(now.turnover) AS turnover,
+        avg(1 - now.retained / now.held) FILTER (later.held > 0) AS overall_turnover
+    FROM monthly now LEFT JOIN monthly later ON now.model = later.model AND now.leg = later.leg
+        AND now.year * 12 + now.month + 1 = later.year * 12 + later.month
+    GROUP BY now.model, now.leg"""
+
+MAX_DRAWDOWN = f"""
+    SELECT model, min(spread) AS max_loss, max(drawdown) AS max_drawdown,
+        max(greatest(peak, 0) - cum_log_return) AS drawdown_from_inception,
+        count(*) - count(peak) AS wipeout_months
+    FROM ({DRAWDOWN_SERIES}) GROUP BY model"""

@@ -44,6 +44,11 @@ def monthly_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _next_month_ic(read_panel(spark, data_dir), FACTORS)
 
 
+def rank_ic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factor's median rank correlation and its steadiness over the whole panel."""
+    return rank_ic.summarize_rank_ic(monthly_rank_ic(spark, data_dir))
+
+
 def rank_ic_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors whose rank correlation is positive and steady in the selection window."""
     summary = rank_ic.summarize_rank_ic(_next_month_ic(_window(spark, data_dir), FACTORS))

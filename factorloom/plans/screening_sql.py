@@ -19,6 +19,15 @@ def _ic(table: str, factors: Sequence[str], horizon: int = 1) -> str:
         GROUP BY ALL HAVING pairs >= 10 AND min(a) < max(a) AND min(b) < max(b)"""
 
 
+def _ic_summary(table: str) -> str:
+    return f"""
+        WITH monthly AS ({_ic(table, FACTORS)})
+        SELECT feature, count(*) AS ic_months, median(ic) AS median_ic,
+            count(*) FILTER (round(ic, 12) > 0)
+                / (SELECT count(DISTINCT (year, month)) FROM monthly) AS sign_stability
+        FROM monthly GROUP BY feature"""
+
+
 LOW_VARIATION_FILTER = f"""
     SELECT feature, count(*) AS months, count(*) FILTER (deviation > 1e-8) AS active_months,
         active_months / months AS active_share, active_share >= 0.6 AS kept
@@ -43,13 +52,10 @@ MEAN_ABS_CORRELATION = f"""
 
 MONTHLY_RANK_IC = _ic("stock_panel", FACTORS)
 
+RANK_IC_SUMMARY = _ic_summary("stock_panel")
+
 RANK_IC_SCREEN = f"""
-    WITH monthly AS ({_ic(SELECTION_ROWS, FACTORS)}),
-    summary AS (
-        SELECT feature, count(*) AS ic_months, median(ic) AS median_ic,
-            count(*) FILTER (round(ic, 12) > 0)
-                / (SELECT count(DISTINCT (year, month)) FROM monthly) AS sign_stability
-        FROM monthly GROUP BY feature)
+    WITH summary AS ({_ic_summary(SELECTION_ROWS)})
     SELECT * EXCLUDE (passes),
         if(passes, row_number() OVER (PARTITION BY passes ORDER BY round(median_ic, 12) DESC, feature),
             NULL)::INT AS position,

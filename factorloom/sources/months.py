@@ -1,6 +1,6 @@
 """Parquet datasets stored in `year=Y/month=M` folders."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
@@ -12,7 +12,7 @@ from factorloom.columns import FOLDER, MONTH
 from factorloom.frames import no_rows
 from factorloom.functions.calendar import month_key
 from factorloom.functions.values import quoted
-from factorloom.sources.storage import exists, is_complete
+from factorloom.sources.storage import exists, read_note, write_note
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -84,13 +84,27 @@ def write_empty_months(
             like.drop(*keys).limit(0).write.parquet(folder, mode="overwrite")
 
 
-def rewrite_months(rows: DataFrame, root: str, staging: str) -> None:
-    """Replace months with `rows` that were derived from those same stored months.
+def update_months(
+    spark: SparkSession,
+    root: str,
+    schema: StructType,
+    months: Iterable[int],
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace stored months by a `change` of their own rows; it must be harmless to repeat.
 
     A stop while folders are being swapped could lose the only copy of a month. The new rows are
-    therefore completed in `staging` first, and a rerun with the same `staging` resumes from there.
+    therefore completed in `_update` first, and the next update begins by finishing the swap.
     """
-    spark = rows.sparkSession
-    if not is_complete(spark, staging):
-        rows.write.parquet(staging, mode="overwrite")
-    write_months(spark.read.schema(rows.schema).parquet(staging), root)
+    staged, state = f"{root}/_update/rows", f"{root}/_update/state"
+
+    def swap() -> None:
+        write_months(spark.read.schema(schema).parquet(staged), root)
+        write_note(spark, state, "swapped")
+
+    if read_note(spark, state) == "staged":
+        swap()
+    changed = change(read_months(spark, root, schema).where(in_months(months)))
+    changed.write.parquet(staged, mode="overwrite")
+    write_note(spark, state, "staged")
+    swap()

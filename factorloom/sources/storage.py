@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.frames import small_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,12 +37,22 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches, on any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{location}/_SUCCESS")
+
+
+def write_note(spark: SparkSession, location: str, note: str) -> None:
+    """Leave one line of text for a later run to find."""
+    small_table(spark, [(note,)], "value string").write.mode("overwrite").text(location)
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The line that `write_note` left, if it finished."""
+    return spark.read.text(location).first().value if is_complete(spark, location) else None

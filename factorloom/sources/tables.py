@@ -1,7 +1,13 @@
-"""The input tables, each a Parquet file or folder called `<name>.parquet` in one data folder."""
+"""Input tables: by name from a data folder (`<name>.parquet`), or from any location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
+
+from factorloom.columns import LEADING_TYPES, schema_of
+from factorloom.frames import require_columns
+from factorloom.functions.values import quoted
+from factorloom.sources.csv_files import scan_csv
+from factorloom.sources.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +25,27 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_panel")
 
 
+def _is_csv(spark: SparkSession, location: str) -> bool:
+    return ".csv" in location.rpartition("/")[2] or exists(spark, f"{location}/*.csv*")
+
+
+def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The declared columns of a headered CSV or a Parquet input; fails if one is absent."""
+    if _is_csv(spark, location):
+        return scan_csv(spark, location, schema)
+    table = spark.read.parquet(location)
+    require_columns(table.columns, schema.names, location)
+    return table.selectExpr(*map(quoted, schema.names))
+
+
+def read_any_panel(spark: SparkSession, location: str) -> DataFrame:
+    """A panel with whatever factors it has, from headered CSV or from Parquet."""
+    if not _is_csv(spark, location):
+        return spark.read.parquet(location)
+    header = spark.read.csv(location, header=True).columns
+    return scan_csv(spark, location, schema_of(**{n: LEADING_TYPES.get(n, DoubleType()) for n in header}))
+
+
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

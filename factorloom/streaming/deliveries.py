@@ -12,10 +12,9 @@ from factorloom.models.boosting.model import BoostedModel
 from factorloom.operators.cleaning import RETURN_LIMITS, clean, coerce_month_keys, drop_unidentified, with_finite
 from factorloom.operators.revisions import REVISION_KEY, filed_by_folder, newest_deliveries
 from factorloom.sources.months import (
-    in_months,
     months_of,
     read_months,
-    rewrite_months,
+    update_months,
     write_empty_months,
     write_months,
 )
@@ -74,11 +73,15 @@ def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
         .drop("revised_at")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         changed = checkpoint(batch)
-        stored = read_months(batch.sparkSession, location, current.schema).where(in_months(months_of(changed)))
-        merged = stored.join(changed, list(REVISION_KEY), "left_anti").unionByName(changed)
-        rewrite_months(merged, location, f"{output}/merges/{batch_id}")
+        update_months(
+            batch.sparkSession,
+            location,
+            current.schema,
+            months_of(changed),
+            lambda stored: stored.join(changed, list(REVISION_KEY), "left_anti").unionByName(changed),
+        )
 
     writer = current.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(output, {"current": writer}, lambda: read_months(deliveries.sparkSession, location, current.schema))
