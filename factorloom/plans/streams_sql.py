@@ -44,3 +44,8 @@ STREAM_LONG_SHORT = f"""
         port_11 AS spread
     FROM ({LONG_SHORT_RETURNS})
     JOIN (SELECT year, month, count(*) AS stocks FROM forecasts GROUP BY ALL) USING (year, month)"""
+
+STREAM_SCORE_OUTCOMES = """
+    SELECT gvkey, iid, excntry, year, month, id, stock_ret, score, stock_ret - score AS error
+    FROM raw_scores JOIN stock_panel USING (gvkey, iid, excntry, year, month)
+    WHERE isfinite(score) AND isfinite(stock_ret)"""
