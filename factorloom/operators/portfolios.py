@@ -1,7 +1,6 @@
 """Sort stocks into monthly portfolios by a forecast, and follow what those earn and hold."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -12,10 +11,9 @@ from factorloom.functions.calendar import month_index
 from factorloom.functions.values import complete_mean, finite
 from factorloom.operators.accuracy import by_model
 from factorloom.operators.cleaning import with_finite
-from factorloom.operators.ranking import DECILES, rank_buckets
-from factorloom.sections.arrays import PACKED, Block
+from factorloom.operators.ranking import DECILES, average_ranks, rank_buckets
+from factorloom.sections.arrays import PACKED, Block, pack
 from factorloom.sections.panel import CrossSections, Results
-from factorloom.sections.ranges import rank_across_blocks
 
 MODEL_MONTH = ("model", *MONTH)
 SHORT_BUCKET, LONG_BUCKET = 0, DECILES - 1
@@ -34,9 +32,9 @@ def _ranked(sections: CrossSections, carry: Sequence[str]) -> DataFrame:
     )
     if not sections.salted:
         return ranked
-    kept = replace(sections.salted, rows=sections.salted.rows.selectExpr(f"{PACKED} AS forecasts", "*"))
     large_months = (
-        rank_across_blocks(kept, sections.width, False, lambda ranks, _: ranks)
+        average_ranks(sections)
+        .salted.rows()
         .selectExpr("*", f"posexplode({PACKED}) AS (slot, avg_rank)")
         .selectExpr(*carry, "slot", "forecasts[slot] AS forecast", "avg_rank", "section_rows AS stocks")
     )
@@ -49,8 +47,8 @@ def decile_holdings(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
     The bucket is floor(10 * rank / (stocks + 1)). Equal forecasts share a rank and so a bucket;
     rows without a forecast count among the `stocks` but get no bucket.
     """
-    realized = forecasts.withColumn(RETURN, F.expr(finite(RETURN)))
-    sections = CrossSections.of(realized, models, carry=["id", RETURN])
+    rows = forecasts.withColumns({RETURN: F.expr(finite(RETURN)), "forecasts": F.expr(pack(models))})
+    sections = CrossSections.of(rows, models, carry=["id", RETURN, "forecasts"])
     carry = [*MONTH, "id", RETURN]
     return (
         _ranked(sections, carry)

@@ -1,35 +1,38 @@
 """Put factors on a common footing within each cross-section: clip, centre, scale and fill."""
 
-from collections.abc import Callable, Collection
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.frames import broadcast_if_small
-from factorloom.functions.values import array, clip, ordered_list
+from factorloom.functions.values import ordered_list
 from factorloom.operators.summaries import matrix_moments, matrix_quantiles, moments_across_blocks
-from factorloom.sections.arrays import PACKED, Block
+from factorloom.sections.arrays import Block
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.ranges import quantiles_across_blocks
 from factorloom.sections.salting import Salted
-from factorloom.sources.storage import checkpoint
 
 WINSOR_LEVELS = (0.01, 0.99)
 
+Adjustment = Callable[..., np.ndarray]
 
-def _rewrite_cells(salted: Salted, width: int, figures: DataFrame, formula: str) -> DataFrame:
-    """Join per-column `figures` to the salted rows as arrays and apply `formula` of (`x`, `i`)."""
-    names = [name for name in figures.columns if name not in ("section", "slot")]
-    gathered = checkpoint(
-        figures.groupBy("section").agg(
-            *(F.expr(f"{ordered_list('slot', name)} AS {name}") for name in names)
-        )
+
+def _adjust_blocks(salted: Salted, by_slot: DataFrame, figures: str, numbers: int, adjust: Adjustment) -> Salted:
+    """Apply `adjust(values, *figures)` with the array `figures` of each section and column."""
+    by_section = by_slot.groupBy("section").agg(F.expr(f"flatten({ordered_list('slot', figures)})"))
+    informed = salted.with_figures(by_section, salted.section_count * numbers)
+    return informed.then(lambda block: adjust(block.values, *block.figures))
+
+
+def _adjust_by_quantiles(sections: CrossSections, levels: Sequence[float], adjust: Adjustment) -> CrossSections:
+    def across_blocks(salted: Salted) -> Salted:
+        by_slot = quantiles_across_blocks(salted, sections.width, levels)
+        return _adjust_blocks(salted, by_slot, "quantiles", sections.width * len(levels), adjust)
+
+    return sections.transform(
+        lambda block: adjust(block.values, *matrix_quantiles(block.values, levels)), across_blocks
     )
-    size = salted.section_count * width * len(names) * 16
-    joined = salted.rows.join(broadcast_if_small(gathered, size), "section")
-    return joined.withColumn(PACKED, F.expr(f"transform({PACKED}, (x, i) -> {formula})")).drop(*names)
 
 
 def winsorize(
@@ -39,35 +42,22 @@ def winsorize(
 ) -> CrossSections:
     """Clip every column, or `only` some, to its cross-section's exact quantiles at `levels`."""
     chosen = [only is None or name in only for name in sections.names]
-
-    def in_block(block: Block) -> np.ndarray:
-        values, picked = block.values.copy(), block.values[:, chosen]
-        values[:, chosen] = np.clip(picked, *matrix_quantiles(picked, levels))
-        return values
-
-    def across_blocks(salted: Salted) -> DataFrame:
-        # Columns that are left out get null bounds, which clip nothing.
-        picked = array(f"{PACKED}[{slot}]" if wanted else "double(NULL)" for slot, wanted in enumerate(chosen))
-        measured = replace(salted, rows=salted.rows.withColumn(PACKED, F.expr(picked)))
-        bounds = quantiles_across_blocks(measured, sections.width, levels)
-        bounds = bounds.selectExpr("section", "slot", "quantiles[0] AS low", "quantiles[1] AS high")
-        return _rewrite_cells(salted, sections.width, bounds, clip("x", "low[i]", "high[i]"))
-
-    return sections.transform(in_block, across_blocks)
+    return _adjust_by_quantiles(sections, levels, lambda x, low, high: np.where(chosen, x.clip(low, high), x))
 
 
 def zscore(sections: CrossSections) -> CrossSections:
     """Subtract the mean and divide by the population deviation; a constant column becomes null."""
 
+    def adjust(values: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+        return (values - mean) / np.where(deviation > 0, deviation, np.nan)
+
     def in_block(block: Block) -> np.ndarray:
         moments = matrix_moments(block.values)
-        deviation = np.where(moments["deviation"] > 0, moments["deviation"], np.nan)
-        return (block.values - moments["mean"]) / deviation
+        return adjust(block.values, moments["mean"], moments["deviation"])
 
-    def across_blocks(salted: Salted) -> DataFrame:
-        moments = moments_across_blocks(salted).drop("maximum")
-        formula = "try_divide(x - mean[i], deviation[i])"
-        return _rewrite_cells(salted, sections.width, moments, formula)
+    def across_blocks(salted: Salted) -> Salted:
+        by_slot = moments_across_blocks(salted)
+        return _adjust_blocks(salted, by_slot, "array(mean, deviation)", 2 * sections.width, adjust)
 
     return sections.transform(in_block, across_blocks)
 
@@ -79,26 +69,11 @@ def standardize(
     return zscore(winsorize(sections, levels))
 
 
-def _with_median(
-    sections: CrossSections, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], formula: str
-) -> CrossSections:
-    def across_blocks(salted: Salted) -> DataFrame:
-        medians = quantiles_across_blocks(salted, sections.width, [0.5])
-        medians = medians.selectExpr("section", "slot", "quantiles[0] AS median")
-        return _rewrite_cells(salted, sections.width, medians, formula)
-
-    return sections.transform(
-        lambda block: combine(block.values, matrix_quantiles(block.values, [0.5])), across_blocks
-    )
-
-
 def fill_with_median(sections: CrossSections) -> CrossSections:
     """Replace missing values by the median; a column without any value stays null."""
-    return _with_median(
-        sections, lambda x, median: np.where(np.isnan(x), median, x), "coalesce(x, median[i])"
-    )
+    return _adjust_by_quantiles(sections, [0.5], lambda x, median: np.where(np.isnan(x), median, x))
 
 
 def centre_on_median(sections: CrossSections) -> CrossSections:
     """Subtract the median, which keeps sums of squares precise even beside outliers."""
-    return _with_median(sections, np.subtract, "x - median[i]")
+    return _adjust_by_quantiles(sections, [0.5], np.subtract)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sections.arrays import PACKED, Block
+from factorloom.sections.arrays import Block, keyed_table
 from factorloom.sections.panel import CrossSections, Results
 from factorloom.sections.ranges import quantiles_across_blocks
 from factorloom.sections.salting import Salted
@@ -27,7 +27,11 @@ def matrix_quantiles(values: np.ndarray, levels: Sequence[float]) -> np.ndarray:
 
 
 def matrix_moments(values: np.ndarray) -> Results:
-    """Each column's `mean`, population `deviation` (exactly 0 if constant) and `maximum`."""
+    """Each column's `mean`, population `deviation` (exactly 0 if constant) and `maximum`.
+
+    Values are added in sorted order, so that not even the last digit depends on the row order.
+    """
+    values = np.sort(values, axis=0)
     counts = value_counts(values)
     counts = np.where(counts > 0, counts, np.nan)
     mean = np.nansum(values, axis=0) / counts
@@ -37,23 +41,32 @@ def matrix_moments(values: np.ndarray) -> Results:
     return {"mean": mean, "deviation": deviation, "maximum": maximum}
 
 
+def _counted(block: Block) -> dict[str, np.ndarray]:
+    return {"slot": np.arange(block.width), "value_count": value_counts(block.values)}
+
+
 def moments_across_blocks(salted: Salted) -> DataFrame:
-    """The figures of `matrix_moments` by `section` and `slot`."""
+    """The figures of `matrix_moments` by `section` and `slot`, pooled from those of the blocks."""
+    by_block = salted.map_blocks(
+        lambda block: keyed_table(block.rows, ["section", "block"], {**_counted(block), **matrix_moments(block.values)}),
+        "section int, block int, slot long, n long, mean double, deviation double, maximum double",
+    )
+    column = """OVER (PARTITION BY section, slot ORDER BY block
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    squares = "n * (pow(deviation, 2) + pow(mean - overall, 2))"
+    is_constant = "max(deviation) = 0 AND min(maximum) = max(maximum)"
     return (
-        salted.rows.selectExpr("section", f"posexplode({PACKED}) AS (slot, cell)")
+        by_block.selectExpr("*", f"sum(n * mean) {column} / sum(n) {column} AS overall")
+        .selectExpr("*", f"sum({squares}) {column} / sum(n) {column} AS variance")
         .groupBy("section", "slot")
         .agg(
-            F.expr("avg(cell) AS mean"),
-            F.expr("if(min(cell) = max(cell), 0D, stddev_pop(cell)) AS deviation"),
-            F.expr("max(cell) AS maximum"),
+            F.expr("max(overall) AS mean"),
+            F.expr(f"if({is_constant}, 0D, sqrt(max(variance))) AS deviation"),
+            F.expr("max(maximum) AS maximum"),
         )
     )
 
 
-def _counted(block: Block) -> dict[str, np.ndarray]:
-    return {"slot": np.arange(block.values.shape[1]), "value_count": value_counts(block.values)}
-
-
 def _named(sections: CrossSections, by_slot: DataFrame) -> DataFrame:
     figures = [name for name in by_slot.columns if name not in (*sections.keys, "slot")]
     return by_slot.selectExpr(*sections.keys, f"{sections.name_of()} AS column_name", *figures)

@@ -1,6 +1,6 @@
 """Conversions between a Spark `array<double>` column and the matrix that a task works on."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -12,16 +12,28 @@ PACKED = "packed"
 
 
 class Block(NamedTuple):
-    """Rows of one cross-section: their other columns, and the packed ones with NaN for null."""
+    """Rows of one cross-section: their other columns, and the packed ones with NaN for null.
+
+    `figures` are statistics x columns of the whole cross-section, where a step needs them.
+    """
 
     rows: pa.Table
     values: np.ndarray
+    figures: np.ndarray | None = None
+
+    @property
+    def width(self) -> int:
+        """The number of packed columns."""
+        return self.values.shape[1]
 
     def column(self, name: str) -> np.ndarray:
         """One of the other columns; nulls in a numeric one are NaN."""
         return self.rows[name].to_numpy()
 
 
+Step = Callable[[Block], np.ndarray]
+
+
 def pack(names: Iterable[str]) -> str:
     """SQL for the named columns as one array of doubles, with non-finite values as null."""
     return array(finite(f"double({quoted(name)})") for name in names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from factorloom.columns import MONTH
 from factorloom.functions.values import array, quoted, text
-from factorloom.sections.arrays import PACKED, Block, from_block, keyed_table, pack, to_block
+from factorloom.sections.arrays import PACKED, Block, Step, from_block, keyed_table, pack, to_block
+from factorloom.sections.grouping import map_groups
 from factorloom.sections.salting import SALT_COLUMNS, Salted, salt_large_groups
 from factorloom.session import block_cells
 
-Step = Callable[[Block], np.ndarray]
 Results = Mapping[str, np.ndarray]
 
 
@@ -39,6 +39,7 @@ class CrossSections:
     keys: tuple[str, ...]
     names: tuple[str, ...]
     whole: DataFrame
+    whole_cells: int
     salted: Salted | None
     steps: tuple[Step, ...] = ()
 
@@ -64,8 +65,9 @@ class CrossSections:
     ) -> CrossSections:
         """Like `of`, for rows whose last column `packed` already holds `names`."""
         row_cells = len(names) * growth + len(rows.columns)
-        block_rows = max(1, block_cells(rows.sparkSession) // row_cells)
-        return cls(tuple(keys), tuple(names), *salt_large_groups(rows, keys, block_rows))
+        most_rows = max(1, block_cells(rows.sparkSession) // row_cells)
+        whole, whole_rows, salted = salt_large_groups(rows, keys, most_rows)
+        return cls(tuple(keys), tuple(names), whole, whole_rows * (len(names) + len(rows.columns)), salted)
 
     @property
     def width(self) -> int:
@@ -76,22 +78,17 @@ class CrossSections:
         """SQL for the name of the packed column at a zero-based position."""
         return f"{array(map(text, self.names))}[int({slot})]"
 
-    def transform(self, step: Step, across_blocks: Callable[[Salted], DataFrame]) -> CrossSections:
+    def _map_whole(self, work: Callable[[Block], pa.Table], schema: StructType) -> DataFrame:
+        steps = self.steps
+        return map_groups(self.whole, self.keys, self.whole_cells, lambda rows: work(_apply(steps, rows)), schema)
+
+    def transform(self, step: Step, across_blocks: Callable[[Salted], Salted]) -> CrossSections:
         """Replace the values: by `step` in a whole cross-section, else by `across_blocks`."""
-        salted = self.salted and replace(self.salted, rows=across_blocks(self.salted))
-        return replace(self, salted=salted, steps=(*self.steps, step))
+        return replace(self, salted=self.salted and across_blocks(self.salted), steps=(*self.steps, step))
 
     def map_rows(self, step: Step, names: Sequence[str]) -> CrossSections:
         """Replace the packed columns by `names`, which `step` computes from each row alone."""
-
-        def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from from_block(_apply([step], pa.table(batch))).to_batches()
-
-        mapped = self.transform(
-            step, lambda salted: salted.rows.mapInArrow(map_batches, salted.rows.schema)
-        )
-        return replace(mapped, names=tuple(names))
+        return replace(self.transform(step, lambda salted: salted.then(step)), names=tuple(names))
 
     def summarize(
         self,
@@ -103,11 +100,9 @@ class CrossSections:
 
         `describe` gives them for a whole one; `across_blocks` for the others, by `section`.
         """
-        keys, steps = self.keys, self.steps
+        keys = self.keys
         schema = StructType([*(self.whole.schema[key] for key in keys), *StructType.fromDDL(ddl)])
-        results = self.whole.groupBy(*keys).applyInArrow(
-            lambda table: keyed_table(table, keys, describe(_apply(steps, table))), schema
-        )
+        results = self._map_whole(lambda block: keyed_table(block.rows, keys, describe(block)).select(schema.names), schema)
         if self.salted:
             results = results.unionByName(self.salted.with_keys(across_blocks(self.salted)))
         return results
@@ -117,13 +112,8 @@ class CrossSections:
     ) -> DataFrame:
         """`summarize` for statistics that follow from a vector of sums over the rows."""
 
-        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sections = batch["section"].to_numpy()
-                for section in np.unique(sections):
-                    part = pa.table(batch).filter(sections == section)
-                    partial = {"sums": np.array([sums(to_block(part))], float)}
-                    yield from keyed_table(part, ["section"], partial).to_batches()
+        def sum_block(block: Block) -> pa.Table:
+            return keyed_table(block.rows, ["section"], {"sums": np.array([sums(block)], float)})
 
         def finish_section(totals: pa.Table) -> pa.Table:
             results = finish(totals.sort_by("term")["total"].to_numpy())
@@ -131,24 +121,20 @@ class CrossSections:
 
         def across_blocks(salted: Salted) -> DataFrame:
             return (
-                salted.rows.mapInArrow(sum_batches, "section long, sums array<double>")
+                salted.map_blocks(sum_block, "section int, sums array<double>")
                 .selectExpr("section", "posexplode(sums) AS (term, part)")
                 .groupBy("section", "term")
                 .agg(F.sum("part").alias("total"))
                 .groupBy("section")
-                .applyInArrow(finish_section, f"section long, {ddl}")
+                .applyInArrow(finish_section, f"section int, {ddl}")
             )
 
         return self.summarize(lambda block: finish(sums(block)), ddl, across_blocks)
 
     def packed(self) -> DataFrame:
         """All rows, with the current values in the array column `packed`."""
-        rows, steps = self.whole, self.steps
-        if steps:
-            rows = rows.groupBy(*self.keys).applyInArrow(
-                lambda table: from_block(_apply(steps, table)), rows.schema
-            )
-        return rows.unionByName(self.salted.rows.drop(*SALT_COLUMNS)) if self.salted else rows
+        rows = self._map_whole(from_block, self.whole.schema) if self.steps else self.whole
+        return rows.unionByName(self.salted.rows().drop(*SALT_COLUMNS)) if self.salted else rows
 
     def wide(self) -> DataFrame:
         """All rows, with the current values under their own column names."""

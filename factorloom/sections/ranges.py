@@ -2,7 +2,7 @@
 
 Each column's values are divided into ranges of about equal size. Every block reports its distinct
 values and their counts range by range, so a value that fills a third of the table costs one entry
-a block. A task then needs to see only one range of one column.
+a block. A task then needs to see only one range of one column at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,74 +14,59 @@ from pyspark.sql import functions as F
 
 from factorloom.frames import broadcast_if_small
 from factorloom.functions.values import array, double, ordered_list
-from factorloom.sections.arrays import (
-    PACKED,
-    flatten,
-    from_block,
-    keyed_table,
-    to_block,
-    to_lists,
-    to_matrix,
-)
+from factorloom.sections.arrays import Block, flatten, keyed_table, to_lists
+from factorloom.sections.grouping import map_groups
 from factorloom.sections.salting import Salted
 from factorloom.session import block_cells
 
-_BLOCK = ("section", "block")
 _RANGE = ("section", "slot", "value_range")
-_RANGE_DDL = "section long, slot long, value_range long"
+_RANGE_DDL = "section int, slot long, value_range long"
 _WANTED_RANGE_BYTES = 64
 
 
-def _boundaries(salted: Salted, width: int) -> DataFrame:
-    """For every block, its cross-section's range boundaries as a flattened ranges x columns matrix.
+def _range_rows(salted: Salted) -> int:
+    return max(1, block_cells(salted.blocks.sparkSession) // 4)
 
-    They are read off block 0. They only balance the work and have no effect on any result.
-    """
-    range_rows = max(1, block_cells(salted.rows.sparkSession) // 4)
-
-    def choose(sample: pa.Table) -> pa.Table:
-        ranges = -(-sample["section_rows"][0].as_py() // range_rows)
-        ordered = np.sort(to_matrix(sample[PACKED]), axis=0)
-        picked = ordered[np.arange(1, ranges) * len(ordered) // ranges]
-        return keyed_table(sample, ["section"], {"boundaries": [picked.tobytes()]})
-
-    first_blocks = salted.rows.where("block = 0").select("section", "section_rows", PACKED)
-    chosen = first_blocks.groupBy("section").applyInArrow(choose, "section long, boundaries binary")
-    size = (salted.row_count // range_rows + salted.section_count) * width * 8
-    blocks = salted.index.selectExpr("section", "explode(sequence(0, blocks - 1)) AS block")
-    return blocks.repartition(*_BLOCK).join(broadcast_if_small(chosen, size), "section")
-
-
-def _value_counts(salted: Salted, width: int) -> DataFrame:
-    """One row for each block, column (`slot`) and range: sorted distinct values with counts."""
-
-    def count(block: pa.Table, boundaries: pa.Table) -> pa.Table:
-        if not len(block):
-            return pa.table({})
-        packed_edges = boundaries["boundaries"][0].as_py() if len(boundaries) else b""
-        edges = np.frombuffer(packed_edges).reshape(-1, width)
-        values, counts, lengths = [], [], []
-        for column, column_edges in zip(to_matrix(block[PACKED]).T, edges.T):
-            distinct, ties = np.unique(column[~np.isnan(column)], return_counts=True)
-            values.append(distinct)
-            counts.append(ties)
-            lengths.append(np.diff(np.r_[0, distinct.searchsorted(column_edges), len(distinct)]))
-        values, counts, lengths = map(np.concatenate, (values, counts, lengths))
-        slot, value_range = np.divmod(np.arange(len(lengths)), len(edges) + 1)
-        rows = np.diff(np.r_[0, counts.cumsum()][np.r_[0, lengths.cumsum()]])
-        return (
-            keyed_table(block, _BLOCK, {"slot": slot, "value_range": value_range, "rows": rows})
-            .append_column("distinct_values", to_lists(values, lengths))
-            .append_column("counts", to_lists(counts, lengths))
-        )
 
-    blocks = salted.rows.select(*_BLOCK, PACKED).groupBy(*_BLOCK)
-    return blocks.cogroup(_boundaries(salted, width).toDF(*_BLOCK, "boundaries").groupBy(*_BLOCK)).applyInArrow(
-        count,
-        f"{_RANGE_DDL}, block int, rows long, distinct_values array<double>, counts array<long>",
+def _with_boundaries(salted: Salted, width: int) -> Salted:
+    """Blocks whose figures are range boundaries, read off the first block of their section.
+
+    The boundaries only balance the work and have no effect on any result.
+    """
+    range_rows = _range_rows(salted)
+
+    def choose(sample: Block) -> pa.Table:
+        ranges = -(-sample.rows["section_rows"][0].as_py() // range_rows)
+        picked = np.sort(sample.values, axis=0)[np.arange(1, ranges) * len(sample.values) // ranges]
+        return keyed_table(sample.rows, ["section"], {"figures": picked.T.reshape(1, -1)})
+
+    chosen = salted.first_blocks().map_blocks(choose, "section int, figures array<double>")
+    return salted.with_figures(chosen, (salted.row_count // range_rows + salted.section_count) * width)
+
+
+def _count_values(block: Block) -> pa.Table:
+    """One row for each column (`slot`) and range: its `rows`, and sorted distinct values with counts."""
+    values, counts, lengths = [], [], []
+    for column, boundaries in zip(block.values.T.copy(), block.figures.T):
+        distinct, ties = np.unique(column[~np.isnan(column)], return_counts=True)
+        values.append(distinct)
+        counts.append(ties)
+        lengths.append(np.diff(np.r_[0, distinct.searchsorted(boundaries), len(distinct)]))
+    values, counts, lengths = map(np.concatenate, (values, counts, lengths))
+    slot, value_range = np.divmod(np.arange(len(lengths)), len(block.figures) + 1)
+    rows = np.diff(np.r_[0, counts.cumsum()][np.r_[0, lengths.cumsum()]])
+    return (
+        keyed_table(block.rows, ["block", "section"], {"slot": slot, "value_range": value_range, "rows": rows})
+        .append_column("distinct_values", to_lists(values, lengths))
+        .append_column("counts", to_lists(counts, lengths))
     )
 
 
+def _value_counts(bounded: Salted) -> DataFrame:
+    ddl = f"block int, {_RANGE_DDL}, rows long, distinct_values array<double>, counts array<long>"
+    return bounded.map_blocks(_count_values, ddl)
+
+
 def _merge(counted: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One range's distinct values, their total counts, and each reported value's place in them."""
     distinct, places = np.unique(flatten(counted["distinct_values"]), return_inverse=True)
@@ -97,8 +82,8 @@ def rank_across_blocks(
     width: int,
     dense: bool,
     finish: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """The salted rows with their values replaced by `finish(ranks, ranked)`.
+) -> Salted:
+    """Replace the values by `finish(ranks, ranked)`.
 
     `ranked` counts each column's values in the whole cross-section, or its distinct ones if `dense`.
     """
@@ -113,26 +98,21 @@ def rank_across_blocks(
             .append_column("ranks", to_lists(ranks[places], _lengths(counted["counts"])))
         )
 
-    def rank_block(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = to_block(table)
+    def rank_block(block: Block, answers: pa.Table) -> np.ndarray:
         answers = answers.sort_by([("slot", "ascending"), ("value_range", "ascending")])
         spans = answers["span"].to_numpy().reshape(width, -1)
         lengths = _lengths(answers["ranks"])
         overall = flatten(answers["ranks"]) + np.repeat(spans.cumsum(axis=1) - spans, lengths)
         by_slot = np.split(overall, lengths.reshape(width, -1).sum(axis=1).cumsum()[:-1])
-        ranks = np.full(block.values.shape, np.nan)
-        for slot, column in enumerate(block.values.T):
+        columns = block.values.T.copy()
+        for column, ranks in zip(columns, by_slot):
             present = ~np.isnan(column)
-            ranks[present, slot] = by_slot[slot][np.unique(column[present], return_inverse=True)[1]]
-        return from_block(block._replace(values=finish(ranks, spans.sum(axis=1))))
+            column[present] = ranks[np.unique(column[present], return_inverse=True)[1]]
+        return finish(columns.T, spans.sum(axis=1))
 
-    answers = (
-        _value_counts(salted, width)
-        .groupBy(*_RANGE)
-        .applyInArrow(rank_range, f"{_RANGE_DDL}, block int, span double, ranks array<double>")
-    )
-    blocks = salted.rows.groupBy(*_BLOCK)
-    return blocks.cogroup(answers.groupBy(*_BLOCK)).applyInArrow(rank_block, salted.rows.schema)
+    counted = _value_counts(_with_boundaries(salted, width))
+    ddl = f"{_RANGE_DDL}, block int, span double, ranks array<double>"
+    return salted.combine(map_groups(counted, _RANGE, 2 * salted.row_count * width, rank_range, ddl), rank_block)
 
 
 def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float]) -> DataFrame:
@@ -154,27 +134,25 @@ def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float])
         }
         return keyed_table(counted, ["section", "slot", "value_count"], found)
 
-    counted = _value_counts(salted, width)
+    bounded = _with_boundaries(salted, width)
     column = Window.partitionBy("section", "slot")
     holds_a_position = f"""exists({array(map(double, levels))}, p ->
         ceil(p * (value_count - 1)) >= below AND floor(p * (value_count - 1)) < below + rows)"""
     wanted = (
-        counted.groupBy(*_RANGE)
+        bounded.map_blocks(lambda block: _count_values(block).select([*_RANGE, "rows"]), f"{_RANGE_DDL}, rows long")
+        .groupBy(*_RANGE)
         .agg(F.sum("rows").alias("rows"))
         .withColumn("below", F.sum("rows").over(column.orderBy("value_range")) - F.col("rows"))
         .withColumn("value_count", F.sum("rows").over(column))
         .where(f"if(value_count = 0, value_range = 0, rows > 0 AND {holds_a_position})")
         .drop("rows")
     )
-    size = salted.section_count * width * 2 * len(levels) * _WANTED_RANGE_BYTES
+    most_ranges = salted.section_count * width * 2 * len(levels)
+    counted = _value_counts(bounded).join(broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE))
+    cells = 2 * min(most_ranges * _range_rows(salted), salted.row_count * width)
+    ddl = "section int, slot long, value_count long, level long, fraction double, lower double, upper double"
     return (
-        counted.join(broadcast_if_small(wanted, size), list(_RANGE))
-        .groupBy(*_RANGE)
-        .applyInArrow(
-            pick,
-            "section long, slot long, value_count long, "
-            "level long, fraction double, lower double, upper double",
-        )
+        map_groups(counted, _RANGE, cells, pick, ddl)
         .groupBy("section", "slot", "value_count", "level")
         .agg(F.expr("max(lower) + (max(upper) - max(lower)) * max(fraction) AS quantile"))
         .groupBy("section", "slot", "value_count")

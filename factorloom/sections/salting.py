@@ -1,32 +1,102 @@
 """Find the groups that are too large for one task and salt their rows into bounded blocks."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.frames import broadcast_if_small
+from factorloom.functions.values import quoted
+from factorloom.sections.arrays import Block, Step, flatten, from_block, keyed_table, to_block
 from factorloom.sources.storage import checkpoint
 
 SALT_COLUMNS = ("section", "section_rows", "block")
 
+_SEALED_DDL = "section int, block int, payload binary"
 _INDEX_ENTRY_BYTES = 256
 
 
+def _seal(rows: pa.Table) -> pa.Table:
+    """A block's rows as one binary value, which Spark moves without converting every number."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return keyed_table(rows, ["section", "block"], {"payload": [sink.getvalue().to_pybytes()]})
+
+
+def _unseal(sealed: pa.Table | pa.RecordBatch, steps: Sequence[Step | str]) -> Block:
+    block = to_block(pa.ipc.open_stream(sealed["payload"][0].as_buffer()).read_all())
+    for step in steps:
+        if isinstance(step, str):
+            block = block._replace(figures=flatten(sealed[step]).reshape(block.width, -1).T)
+        else:
+            block = block._replace(values=step(block))
+    return block
+
+
 @dataclass(frozen=True)
 class Salted:
-    """The oversized groups of a table.
+    """The oversized groups of a table, as checkpointed blocks that each are a uniform sample.
 
-    `rows` holds their rows with the `SALT_COLUMNS`: a number for the group, its size, and a block
-    that is a uniform sample of it. `index` has one row a group: `section_key` (a struct of the
-    keys), `section`, `section_rows` and `blocks`.
+    `blocks` has one row, and one partition, for each block; the rows sealed in it have `schema`.
+    Blocks are numbered throughout, and a group's `section` is the number of its first block.
+    `index` maps sections to the struct `section_key`. The `steps` are applied whenever a block is
+    read; a name among them stands for a column of `blocks` that holds its section's figures.
     """
 
-    rows: DataFrame
+    blocks: DataFrame
+    schema: StructType
     index: DataFrame
     section_count: int
+    block_count: int
     row_count: int
+    steps: tuple[Step | str, ...] = ()
+
+    def then(self, step: Step) -> Salted:
+        """Replace the values of every block."""
+        return replace(self, steps=(*self.steps, step))
+
+    def with_figures(self, figures: DataFrame, numbers: int) -> Salted:
+        """Give each block its section's `figures`, column after column; `numbers` is their total."""
+        name = f"figures_{len(self.steps)}"
+        lookup = broadcast_if_small(checkpoint(figures.toDF("section", name)), 8 * numbers)
+        return replace(self, blocks=self.blocks.join(lookup, "section", "left"), steps=(*self.steps, name))
+
+    def first_blocks(self) -> Salted:
+        """One block of each section."""
+        return replace(self, blocks=self.blocks.where("block = section"))
+
+    def map_blocks(self, work: Callable[[Block], pa.Table], schema: StructType | str) -> DataFrame:
+        """The rows that `work` makes of every block, without a shuffle."""
+        steps = self.steps
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from work(_unseal(batch.slice(row, 1), steps)).to_batches()
+
+        return self.blocks.mapInArrow(run, schema)
+
+    def combine(self, extras: DataFrame, step: Callable[[Block, pa.Table], np.ndarray]) -> Salted:
+        """Replace the values of every block, given the rows of `extras` that name that `block`."""
+        steps = self.steps
+
+        def run(sealed: pa.Table, extra: pa.Table) -> pa.Table:
+            block = _unseal(sealed, steps)
+            return _seal(from_block(block._replace(values=step(block, extra))))
+
+        own, other = (side.repartitionById(self.block_count, "block").groupBy("block") for side in (self.blocks, extras))
+        return replace(self, blocks=own.cogroup(other).applyInArrow(run, _SEALED_DDL), steps=())
+
+    def rows(self) -> DataFrame:
+        """All rows with their current values and the `SALT_COLUMNS`."""
+        return self.map_blocks(from_block, self.schema)
 
     def with_keys(self, results: DataFrame) -> DataFrame:
         """Replace the `section` number of per-group results by the group's keys."""
@@ -36,37 +106,38 @@ class Salted:
 
 
 def salt_large_groups(
-    rows: DataFrame, keys: Sequence[str], block_rows: int
-) -> tuple[DataFrame, Salted | None]:
-    """Separate the rows of groups of at most `block_rows` from those of larger groups.
+    rows: DataFrame, keys: Sequence[str], most_rows: int
+) -> tuple[DataFrame, int, Salted | None]:
+    """The rows of the groups of at most `most_rows`, their number, and the larger groups.
 
-    Measuring reads only the key columns. Salts follow the position of a row and not its content,
-    so copies of one row spread too; the checkpoint keeps them fixed when tasks are retried.
+    Measuring reads only the key columns. Each task deals a large group's rows out in turn, so that
+    copies of one row spread too; it sorts them first so that a retry deals them the same way.
     """
     keyed = rows.withColumn("section_key", F.struct(*keys))
-    sizes = keyed.groupBy("section_key").agg(F.count("*").alias("section_rows"))
-    too_large = f"section_rows > {block_rows}"
-    groups, large_groups, large_rows = sizes.selectExpr(
-        "count(*)", f"count_if({too_large})", f"sum(if({too_large}, section_rows, 0))"
-    ).first()
-    if not large_groups:
-        return rows, None
-
-    index = checkpoint(
-        sizes.where(too_large).selectExpr(
-            "*",
-            "monotonically_increasing_id() AS section",
-            f"int(ceil(section_rows / {block_rows})) AS blocks",
-        )
+    sizes = keyed.groupBy("section_key").agg(
+        F.expr("count(*) AS section_rows"),
+        F.expr(f"if(count(*) > {most_rows}, ceil(2 * count(*) / {most_rows}), NULL) AS blocks"),
     )
-    lookup = broadcast_if_small(index, large_groups * _INDEX_ENTRY_BYTES)
-    salted = (
+    small_rows, large_rows, section_count, block_count = sizes.selectExpr(
+        "coalesce(sum(section_rows) FILTER (WHERE blocks IS NULL), 0)",
+        "sum(section_rows) FILTER (WHERE blocks IS NOT NULL)",
+        "count(blocks)",
+        "sum(blocks)",
+    ).first()
+    if not section_count:
+        return rows, small_rows, None
+
+    first_block = "int(sum(blocks) OVER (ORDER BY section_key) - blocks) AS section"
+    index = checkpoint(sizes.where("blocks IS NOT NULL").selectExpr("*", first_block))
+    lookup = broadcast_if_small(index, section_count * _INDEX_ENTRY_BYTES)
+    content = [F.expr(quoted(name)) for name in rows.columns]
+    salt = "int(pmod(monotonically_increasing_id() + hash(spark_partition_id()), blocks))"
+    large = (
         keyed.join(lookup, "section_key")
-        .withColumn("block", F.expr("int(pmod(xxhash64(monotonically_increasing_id()), blocks))"))
+        .sortWithinPartitions("section", F.xxhash64(*content), *content)
+        .withColumn("block", F.expr(f"section + {salt}"))
         .select(*SALT_COLUMNS, *rows.columns)
     )
-    if large_groups == groups:
-        small = rows.limit(0)
-    else:
-        small = keyed.join(lookup, "section_key", "left_anti").drop("section_key")
-    return small, Salted(checkpoint(salted), index, large_groups, large_rows)
+    blocks = large.repartitionById(block_count, "block").groupBy("block").applyInArrow(_seal, _SEALED_DDL)
+    small = keyed.join(lookup, "section_key", "left_anti").drop("section_key") if small_rows else rows.limit(0)
+    return small, small_rows, Salted(checkpoint(blocks), large.schema, index, section_count, block_count, large_rows)

@@ -1,6 +1,7 @@
 """The Spark session of the command line, and the library's one setting of its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a `with` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def block_cells(spark: SparkSession) -> int:
     """How many numbers (rows times columns) one task may hold as a matrix."""
     return int(spark.conf.get(BLOCK_CELLS_SETTING, str(DEFAULT_BLOCK_CELLS)))

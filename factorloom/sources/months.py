@@ -12,6 +12,7 @@ from factorloom.columns import FOLDER, MONTH
 from factorloom.frames import no_rows
 from factorloom.functions.calendar import month_key
 from factorloom.functions.values import quoted
+from factorloom.session import setting
 from factorloom.sources.storage import exists, read_note, write_note
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -62,10 +63,12 @@ def read_raw_folders(spark: SparkSession, root: str) -> DataFrame | None:
 def write_months(rows: DataFrame, root: str, keys: Sequence[str] = MONTH) -> None:
     """Replace the folders of the months in `rows` and leave all other months alone.
 
-    Rebalancing gives a small month one file and splits a large one across tasks.
+    Rebalancing gives a small month one file and splits a large one across tasks. Small months cost
+    by the file and not by the byte, so they are not merged into fewer tasks than there are cores.
     """
     writer = rows.hint("rebalance", *keys).write.partitionBy(*keys)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
 
 
 def store_months(rows: DataFrame, root: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from factorloom.session import build_session
+from factorloom.session import build_session, setting
 
 
 @pytest.fixture(scope="session")
@@ -43,15 +44,5 @@ def small_data(data_root: Path) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(setting: str, value: object) -> None:
-        before.setdefault(setting, spark.conf.get(setting, None))
-        spark.conf.set(setting, str(value))
-
-    yield change
-    for setting, value in before.items():
-        if value is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, str(value)))

@@ -88,9 +88,9 @@ def salted(spark, configure, lopsided):
 
 
 def test_large_months_and_copies_are_spread_over_bounded_blocks(salted):
-    sizes = [row["count"] for row in salted.salted.rows.groupBy("section", "block").count().collect()]
+    sizes = [row["count"] for row in salted.salted.rows().groupBy("section", "block").count().collect()]
     assert (salted.salted.section_count, sum(sizes), salted.whole.count()) == (2, 360, 13)
-    assert max(sizes) <= 2 * BLOCK_ROWS
+    assert max(sizes) <= BLOCK_ROWS
 
 
 def clip_to_quantiles(column):

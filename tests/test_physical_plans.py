@@ -70,7 +70,7 @@ def test_a_key_that_holds_a_third_of_the_rows_is_split(spark, configure, join):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     panel = spark.range(0, 9_000, 1, 6).selectExpr(
         *(f"if(id % 3 = 0, 0, id) AS {name}" for name in ("id", "gvkey")),
-        *(f"DATE '2020-01-31' AS {name}" for name in ("date", "ret_eom", "char_date", "char_eom")),
+        *(f"date_add(DATE '2020-01-20', int(id % 3)) AS {name}" for name in ("date", "ret_eom", "char_date", "char_eom")),
         *(f"sin(id + {slot}) AS {name}" for slot, name in enumerate(("stock_ret", *CORE_FACTORS))),
         "'01' AS iid",
         "'XAA' AS excntry",
