@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 
+# The frame that lets an ordered window see its whole partition.
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
@@ -35,7 +38,7 @@ def finite(value: str) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """Limit a value to its bounds. Unlike `least` and `greatest`, this leaves null as null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def all_present(names: Iterable[str]) -> str:

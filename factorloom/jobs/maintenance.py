@@ -12,7 +12,10 @@ from factorloom.sources.months import in_months, months_of, read_months, update_
 
 RESTATED_SCHEMA = StructType([*CORE_SCHEMA, *schema_of(delivery_no=IntegerType())])
 REVISED_SCHEMA = StructType(
-    [*CORE_SCHEMA, *schema_of(origin=StringType(), revised_at=TimestampNTZType(), row_id=LongType())]
+    [
+        *CORE_SCHEMA,
+        *schema_of(origin=StringType(), revised_at=TimestampNTZType(), row_id=LongType()),
+    ]
 )
 
 
@@ -48,4 +51,6 @@ def upsert_rows(deliveries: DataFrame, dataset: str) -> DataFrame:
         return merge_revisions(stored.fillna(never_revised), deliveries, CORE_COLUMNS)
 
     update_months(spark, dataset, REVISED_SCHEMA, months_of(deliveries, FOLDER), merge)
-    return read_months(spark, dataset, REVISED_SCHEMA).fillna(never_revised).drop("revised_at", "row_id")
+    return read_months(spark, dataset, REVISED_SCHEMA).fillna(never_revised).drop(
+        "revised_at", "row_id"
+    )

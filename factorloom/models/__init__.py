@@ -1 +1 @@
-"""Return models. Both kinds learn from sums that Spark adds up over the rows, never from the rows."""
+"""Return models. Both kinds are fitted from sums that Spark adds up over the rows."""

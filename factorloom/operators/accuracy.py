@@ -71,8 +71,9 @@ def best_model_by_year(
     All models are judged on the same rows: those that every one of them forecast.
     """
     complete = forecasts.where(" AND ".join(is_finite(quoted(name)) for name in models))
-    before = f"OVER (PARTITION BY model ORDER BY year RANGE BETWEEN {lookback_years} PRECEDING AND 1 PRECEDING)"
-    listed_order = f"array_position({array(map(text, models))}, model)"
+    frame = f"RANGE BETWEEN {lookback_years} PRECEDING AND 1 PRECEDING"
+    before = f"OVER (PARTITION BY model ORDER BY year {frame})"
+    preference = f"validation_mse, array_position({array(map(text, models))}, model)"
     return (
         error_sums(complete, models, ["year"])
         .selectExpr(
@@ -85,7 +86,7 @@ def best_model_by_year(
         )
         .where("validation_rows IS NOT NULL")
         .selectExpr(
-            "*", f"row_number() OVER (PARTITION BY test_year ORDER BY validation_mse, {listed_order}) AS place"
+            "*", f"row_number() OVER (PARTITION BY test_year ORDER BY {preference}) AS place"
         )
         .where("place = 1")
         .drop("place")

@@ -37,7 +37,9 @@ def with_later_returns(panel: DataFrame, horizons: Mapping[str, int]) -> DataFra
     if len(horizons) == 1:
         later = later.selectExpr(*on, *(f"{label} AS {name}" for name, label in labels.items()))
     else:
-        later = one_row_a_key(later, on, [f"max({label}) AS {name}" for name, label in labels.items()])
+        later = one_row_a_key(
+            later, on, [f"max({label}) AS {name}" for name, label in labels.items()]
+        )
     joined = panel.withColumn("seen_from", F.expr(month_index())).join(later, on, "left")
     return joined.selectExpr(*map(quoted, [*panel.columns, *labels]))
 
@@ -79,7 +81,7 @@ def with_shifted_ratios(
 def with_future_ratios(
     panel: DataFrame, ratios: Sequence[str], months: int = RATIO_SHIFT_MONTHS
 ) -> DataFrame:
-    """Add `label_date` and `<ratio>_lead4` as they stand 4 calendar months after the return month."""
+    """Add `label_date` and `<ratio>_lead4` as of 4 calendar months after the return month."""
     later = panel.selectExpr(
         "id",
         f"{date_month_index('char_eom')} - {months} AS seen_from",
@@ -94,9 +96,11 @@ def with_future_ratios(
 def with_ratio_targets(
     panel: DataFrame, ratios: Sequence[str], months: int = RATIO_SHIFT_MONTHS
 ) -> DataFrame:
-    """The labels of `with_future_ratios` with several matches averaged, so that no row multiplies."""
+    """The labels of `with_future_ratios` with matches averaged, so that no row multiplies."""
     seen_from = f"{date_month_index('char_eom')} - {months} AS seen_from"
-    means = [f"avg({finite(quoted(ratio))}) AS {quoted(lead_name(ratio, months))}" for ratio in ratios]
+    means = [
+        f"avg({finite(quoted(ratio))}) AS {quoted(lead_name(ratio, months))}" for ratio in ratios
+    ]
     later = one_row_a_key(panel.selectExpr("*", seen_from), ["id", "seen_from"], means)
     keyed = panel.withColumn("seen_from", F.expr(date_month_index("ret_eom")))
     return keyed.join(later, ["id", "seen_from"], "left").drop("seen_from")
@@ -130,4 +134,6 @@ def with_firm_links(panel: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.max("link").alias("link"))
         .withColumn("link", in_force)
     )
-    return panel.join(timeline, issuer_day, "left").selectExpr(*map(quoted, panel.columns), "link.*")
+    return panel.join(timeline, issuer_day, "left").selectExpr(
+        *map(quoted, panel.columns), "link.*"
+    )

@@ -17,8 +17,29 @@ from factorloom.sections.arrays import Block
 from factorloom.sections.panel import CrossSections, Results
 
 # How the names of return-like columns begin, and what those of ratios and growth rates contain.
-RETURN_PREFIXES = ("stock_ret", "ret_", "rvol_", "rskew_", "ivol_", "iskew_", "coskew_", "betadown_")
-RATIO_MARKS = ("_me", "_bev", "_sale", "_at", "_be", "_ev", "_turnover", "_var", "_ratio", "_gr", "_chg")
+RETURN_PREFIXES = (
+    "stock_ret",
+    "ret_",
+    "rvol_",
+    "rskew_",
+    "ivol_",
+    "iskew_",
+    "coskew_",
+    "betadown_",
+)
+RATIO_MARKS = (
+    "_me",
+    "_bev",
+    "_sale",
+    "_at",
+    "_be",
+    "_ev",
+    "_turnover",
+    "_var",
+    "_ratio",
+    "_gr",
+    "_chg",
+)
 
 # A believable monthly return lies between a total loss and a gain of 300%.
 RETURN_LIMITS = (-1.0, 3.0)
@@ -118,15 +139,22 @@ def clip_audit(panel: DataFrame, names: Sequence[str]) -> DataFrame:
         after, before = block.values[:, :width], block.values[:, width:]
         excess = np.abs(after - np.clip(after, *RETURN_LIMITS)) * limited
         moves = (after - before, before - after, excess)
-        return np.ravel([value_counts(before), *((move > _AUDIT_TOLERANCE).sum(0) for move in moves)])
+        return np.ravel(
+            [value_counts(before), *((move > _AUDIT_TOLERANCE).sum(0) for move in moves)]
+        )
 
     def by_column(totals: np.ndarray) -> Results:
-        return {"column_name": names, **dict(zip(figures, totals.astype(np.int64).reshape(-1, width)))}
+        return {
+            "column_name": names,
+            **dict(zip(figures, totals.astype(np.int64).reshape(-1, width))),
+        }
 
     with_originals = CrossSections.of(drop_unidentified(panel), names, growth=2).map_rows(
         lambda block: np.tile(block.values, 2), [*names, *(f"original {name}" for name in names)]
     )
-    monthly = winsorize(with_originals, only={n for n in names if treatment(n) != "none"}).aggregate(
+    monthly = winsorize(
+        with_originals, only={n for n in names if treatment(n) != "none"}
+    ).aggregate(
         count_changes, by_column, "column_name string, " + ", ".join(f"{n} long" for n in figures)
     )
     totals = monthly.groupBy("column_name").agg(*(F.expr(f"sum({n}) AS {n}") for n in figures))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH, PREDICTION, RETURN, SECURITY_MONTH
 from factorloom.functions.calendar import month_index
-from factorloom.functions.values import complete_mean, finite
+from factorloom.functions.values import ALL_ROWS, complete_mean, finite
 from factorloom.operators.accuracy import by_model
 from factorloom.operators.cleaning import with_finite
 from factorloom.operators.ranking import DECILES, average_ranks, rank_buckets
@@ -25,10 +25,12 @@ def _ranked(sections: CrossSections, carry: Sequence[str]) -> DataFrame:
     """Every `forecast` of every model (`slot`) with its `avg_rank` among the month's `stocks`."""
     in_order = "PARTITION BY slot, year, month ORDER BY forecast NULLS LAST"
     tie_centre = f"(rank() OVER ({in_order}) + count(*) OVER ({in_order})) / 2"
-    ranked = sections.whole.selectExpr(*carry, f"posexplode({PACKED}) AS (slot, forecast)").selectExpr(
+    ranked = sections.whole.selectExpr(
+        *carry, f"posexplode({PACKED}) AS (slot, forecast)"
+    ).selectExpr(
         "*",
         f"if(forecast IS NULL, NULL, {tie_centre}) AS avg_rank",
-        f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS stocks",
+        f"count(*) OVER ({in_order} {ALL_ROWS}) AS stocks",
     )
     if not sections.salted:
         return ranked
@@ -36,7 +38,9 @@ def _ranked(sections: CrossSections, carry: Sequence[str]) -> DataFrame:
         average_ranks(sections)
         .salted.rows()
         .selectExpr("*", f"posexplode({PACKED}) AS (slot, avg_rank)")
-        .selectExpr(*carry, "slot", "forecasts[slot] AS forecast", "avg_rank", "section_rows AS stocks")
+        .selectExpr(
+            *carry, "slot", "forecasts[slot] AS forecast", "avg_rank", "section_rows AS stocks"
+        )
     )
     return ranked.unionByName(large_months)
 
@@ -47,9 +51,12 @@ def decile_holdings(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
     The bucket is floor(10 * rank / (stocks + 1)). Equal forecasts share a rank and so a bucket;
     rows without a forecast count among the `stocks` but get no bucket.
     """
-    rows = forecasts.withColumns({RETURN: F.expr(finite(RETURN)), "forecasts": F.expr(pack(models))})
+    rows = forecasts.withColumns(
+        {RETURN: F.expr(finite(RETURN)), "forecasts": F.expr(pack(models))}
+    )
     sections = CrossSections.of(rows, models, carry=["id", RETURN, "forecasts"])
     carry = [*MONTH, "id", RETURN]
+    leg = f"CASE bucket WHEN {LONG_BUCKET} THEN 'long' WHEN {SHORT_BUCKET} THEN 'short' END"
     return (
         _ranked(sections, carry)
         .selectExpr(
@@ -60,7 +67,7 @@ def decile_holdings(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
             "stocks",
             f"int(floor({DECILES} * avg_rank / (stocks + 1))) AS bucket",
         )
-        .selectExpr("*", f"CASE bucket WHEN {LONG_BUCKET} THEN 'long' WHEN {SHORT_BUCKET} THEN 'short' END AS leg")
+        .selectExpr("*", f"{leg} AS leg")
     )
 
 
@@ -110,6 +117,7 @@ def monthly_turnover(holdings: DataFrame, count_full_turnover: bool = False) ->
     Repeated ids multiply; their counts are multiplied rather than their rows paired. A month that
     retains nothing has null turnover, unless `count_full_turnover` is set and the leg goes on.
     """
+
     def next_month(value: str, partition: str) -> str:
         frame = f"ORDER BY {month_index()} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
         return f"max({value}) OVER (PARTITION BY {partition} {frame})"

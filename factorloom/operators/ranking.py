@@ -56,7 +56,7 @@ def centred_ranks(sections: CrossSections) -> CrossSections:
 
 
 def rank_buckets(sections: CrossSections, buckets: int = DECILES) -> CrossSections:
-    """floor(buckets * rank / (n + 1)) over a column's n values; unlike `ntile` it keeps ties whole."""
+    """floor(buckets * rank / (n + 1)) among a column's n values; unlike `ntile`, no tie splits."""
     return _from_ranks(sections, lambda ranks, count: np.floor(buckets * ranks / (count + 1)))
 
 

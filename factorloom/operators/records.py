@@ -48,14 +48,15 @@ def accepted_records(
 
     A fault in any other field makes only that field null. Works on streams too.
     """
-    typed = (
-        f"{parse_as(f'trim(fields[{layout.names.index(name)}])', layout[name].dataType)} AS {quoted(name)}"
-        for name in columns
-    )
+
+    def typed(name: str) -> str:
+        field = f"trim(fields[{layout.names.index(name)}])"
+        return f"{parse_as(field, layout[name].dataType)} AS {quoted(name)}"
+
     return (
         lines.where(f"line_no > 1 AND {_rejection_reason(layout)} IS NULL")
         .selectExpr("split(line, ',') AS fields")
-        .selectExpr(*typed)
+        .selectExpr(*map(typed, columns))
     )
 
 
@@ -92,4 +93,6 @@ def profile_fields(lines: DataFrame, layout: StructType = PANEL_SCHEMA) -> DataF
     positions = small_table(
         lines.sparkSession, enumerate(layout.names, 1), "position int, column_name string"
     )
-    return positions.join(counts, "position", "left").fillna(0).withColumn("inferred_type", F.expr(inferred_type))
+    return positions.join(counts, "position", "left").fillna(0).withColumn(
+        "inferred_type", F.expr(inferred_type)
+    )

@@ -18,14 +18,18 @@ WINSOR_LEVELS = (0.01, 0.99)
 Adjustment = Callable[..., np.ndarray]
 
 
-def _adjust_blocks(salted: Salted, by_slot: DataFrame, figures: str, numbers: int, adjust: Adjustment) -> Salted:
+def _adjust_blocks(
+    salted: Salted, by_slot: DataFrame, figures: str, numbers: int, adjust: Adjustment
+) -> Salted:
     """Apply `adjust(values, *figures)` with the array `figures` of each section and column."""
     by_section = by_slot.groupBy("section").agg(F.expr(f"flatten({ordered_list('slot', figures)})"))
     informed = salted.with_figures(by_section, salted.section_count * numbers)
     return informed.then(lambda block: adjust(block.values, *block.figures))
 
 
-def _adjust_by_quantiles(sections: CrossSections, levels: Sequence[float], adjust: Adjustment) -> CrossSections:
+def _adjust_by_quantiles(
+    sections: CrossSections, levels: Sequence[float], adjust: Adjustment
+) -> CrossSections:
     def across_blocks(salted: Salted) -> Salted:
         by_slot = quantiles_across_blocks(salted, sections.width, levels)
         return _adjust_blocks(salted, by_slot, "quantiles", sections.width * len(levels), adjust)
@@ -42,7 +46,9 @@ def winsorize(
 ) -> CrossSections:
     """Clip every column, or `only` some, to its cross-section's exact quantiles at `levels`."""
     chosen = [only is None or name in only for name in sections.names]
-    return _adjust_by_quantiles(sections, levels, lambda x, low, high: np.where(chosen, x.clip(low, high), x))
+    return _adjust_by_quantiles(
+        sections, levels, lambda x, low, high: np.where(chosen, x.clip(low, high), x)
+    )
 
 
 def zscore(sections: CrossSections) -> CrossSections:

@@ -23,7 +23,9 @@ def _sketched(value: str, levels: Sequence[float], rank_error: float) -> str:
     return f"percentile_approx({value}, {array(map(double, levels))}, {round(2 / rank_error)})"
 
 
-def _with_monthly(rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], cells: int) -> DataFrame:
+def _with_monthly(
+    rows: DataFrame, keys: Sequence[str], figures: Sequence[Column], cells: int
+) -> DataFrame:
     """Attach aggregates of `cells` numbers for each group of `keys` to the group's rows."""
     by_group = checkpoint(rows.groupBy(*keys).agg(*figures))
     return rows.join(broadcast_if_small(by_group, by_group.count() * cells * 32), list(keys))
@@ -37,13 +39,15 @@ def _finite_columns(panel: DataFrame, names: Sequence[str], carry: Sequence[str]
 def approx_quantiles(
     panel: DataFrame, names: Sequence[str], levels: Sequence[float], rank_error: float = RANK_ERROR
 ) -> DataFrame:
-    """Month, `column_name`, exact `value_count`, and `quantiles` within `rank_error` of each level."""
+    """Month, `column_name`, exact `value_count`, and `quantiles` off by `rank_error` at most."""
     summaries = array(
         f"""named_struct('column_name', {text(name)}, 'value_count', count({quoted(name)}),
             'quantiles', {_sketched(quoted(name), levels, rank_error)})"""
         for name in names
     )
-    by_month = _finite_columns(panel, names).groupBy(*MONTH).agg(F.expr(f"{summaries} AS summaries"))
+    by_month = _finite_columns(panel, names).groupBy(*MONTH).agg(
+        F.expr(f"{summaries} AS summaries")
+    )
     return by_month.selectExpr(*MONTH, "inline(summaries)")
 
 
@@ -73,7 +77,9 @@ def approx_deciles(
     levels = [step / DECILES for step in range(1, DECILES)]
     cuts = _sketched("coalesce(forecast, double('inf'))", levels, rank_error)
     figures = [F.expr(f"{cuts} AS cuts"), F.expr("count(*) AS stocks")]
-    rows = _with_monthly(by_model(forecasts, models, [*MONTH, "id"]), ["model", *MONTH], figures, DECILES)
+    rows = _with_monthly(
+        by_model(forecasts, models, [*MONTH, "id"]), ["model", *MONTH], figures, DECILES
+    )
     rank = f"ceil(size(filter(cuts, cut -> cut < forecast)) * stocks / {DECILES}) + 1"
     return rows.where("forecast IS NOT NULL").selectExpr(
         "model", *MONTH, "id", "forecast", f"int({DECILES} * ({rank}) DIV (stocks + 1)) AS bucket"
@@ -86,6 +92,7 @@ def approx_universe(panel: DataFrame) -> DataFrame:
     The panel is sketched once at the finest level; the coarser levels merge those sketches.
     """
     sketched = {"securities": "id", "issuers": "gvkey"}
+    level = "CASE grouping_id() WHEN 0 THEN 'country' WHEN 1 THEN 'year' ELSE 'all' END"
     finest = panel.groupBy("year", "excntry").agg(
         F.expr("count(*) AS row_count"),
         *(F.expr(f"theta_sketch_agg({c}, {_SKETCH_LOG_SIZE}) AS {n}") for n, c in sketched.items()),
@@ -93,10 +100,12 @@ def approx_universe(panel: DataFrame) -> DataFrame:
     return (
         finest.rollup("year", "excntry")
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'country' WHEN 1 THEN 'year' ELSE 'all' END AS level"),
+            F.expr(f"{level} AS level"),
             F.expr("sum(row_count) AS row_count"),
             *(
-                F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_LOG_SIZE})) AS {name}")
+                F.expr(
+                    f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_LOG_SIZE})) AS {name}"
+                )
                 for name in sketched
             ),
         )

@@ -27,7 +27,7 @@ class MonthWindow:
     last: int = 201512
 
     def rows(self, panel: DataFrame) -> DataFrame:
-        """The window's rows. The plain year bounds let Parquet skip row groups of flat files too."""
+        """The window's rows. The plain year bounds let flat Parquet files skip row groups."""
         years = f"year BETWEEN {self.first // 100} AND {self.last // 100}"
         return panel.where(f"{years} AND {month_key()} BETWEEN {self.first} AND {self.last}")
 
@@ -134,7 +134,7 @@ class WalkForward:
         )
 
     def year_roles(self, spark: SparkSession) -> DataFrame:
-        """(`test_year`, `role`, `sample_year`): a few hundred rows at most, marked for broadcast."""
+        """(`test_year`, `role`, `sample_year`): a few hundred rows, marked for broadcast."""
         rows = (
             (test_year, role, year)
             for test_year in self.test_years
@@ -170,5 +170,7 @@ def describe_schedule(panel: DataFrame, schedule: WalkForward) -> DataFrame:
         for test_year in schedule.test_years
         for role, years in schedule.roles(test_year).items()
     )
-    windows = small_table(spark, ranges, "test_year int, role string, start_date date, end_date date")
+    windows = small_table(
+        spark, ranges, "test_year int, role string, start_date date, end_date date"
+    )
     return windows.join(sizes, ["test_year", "role"], "left").fillna(0, ["row_count", "securities"])

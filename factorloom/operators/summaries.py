@@ -6,11 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.values import ALL_ROWS
 from factorloom.sections.arrays import Block, keyed_table
 from factorloom.sections.panel import CrossSections, Results
 from factorloom.sections.ranges import quantiles_across_blocks
 from factorloom.sections.salting import Salted
 
+_COUNTED_DDL = "slot long, value_count long"
+
 
 def value_counts(values: np.ndarray) -> np.ndarray:
     """How many values each column of a matrix has."""
@@ -48,11 +51,12 @@ def _counted(block: Block) -> dict[str, np.ndarray]:
 def moments_across_blocks(salted: Salted) -> DataFrame:
     """The figures of `matrix_moments` by `section` and `slot`, pooled from those of the blocks."""
     by_block = salted.map_blocks(
-        lambda block: keyed_table(block.rows, ["section", "block"], {**_counted(block), **matrix_moments(block.values)}),
+        lambda block: keyed_table(
+            block.rows, ["section", "block"], {**_counted(block), **matrix_moments(block.values)}
+        ),
         "section int, block int, slot long, n long, mean double, deviation double, maximum double",
     )
-    column = """OVER (PARTITION BY section, slot ORDER BY block
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    column = f"OVER (PARTITION BY section, slot ORDER BY block {ALL_ROWS})"
     squares = "n * (pow(deviation, 2) + pow(mean - overall, 2))"
     is_constant = "max(deviation) = 0 AND min(maximum) = max(maximum)"
     return (
@@ -76,7 +80,7 @@ def column_quantiles(sections: CrossSections, levels: Sequence[float]) -> DataFr
     """Keys, `column_name`, `value_count` and the array `quantiles`, one element for each level."""
     by_slot = sections.summarize(
         lambda block: _counted(block) | {"quantiles": matrix_quantiles(block.values, levels).T},
-        "slot long, value_count long, quantiles array<double>",
+        f"{_COUNTED_DDL}, quantiles array<double>",
         lambda salted: quantiles_across_blocks(salted, sections.width, levels),
     )
     return _named(sections, by_slot)
@@ -94,7 +98,7 @@ def column_moments(sections: CrossSections) -> DataFrame:
         medians = medians.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS median")
         return medians.join(moments_across_blocks(salted), ["section", "slot"])
 
-    ddl = "slot long, value_count long, mean double, deviation double, median double, maximum double"
+    ddl = f"{_COUNTED_DDL}, mean double, deviation double, median double, maximum double"
     return _named(sections, sections.summarize(describe, ddl, across_blocks))
 
 

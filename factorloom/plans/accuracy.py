@@ -34,6 +34,8 @@ def prediction_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly long-short decile return of the tree scores, from the panel's returns."""
     predictions = accuracy.dedupe_predictions(read_table(spark, data_dir, "raw_scores"), "score")
-    forecasts = checkpoint(portfolios.with_realized_returns(predictions, read_panel(spark, data_dir)))
+    forecasts = checkpoint(
+        portfolios.with_realized_returns(predictions, read_panel(spark, data_dir))
+    )
     monthly = portfolios.monthly_portfolios(portfolios.decile_holdings(forecasts, [PREDICTION]))
     return portfolios.leg_returns(monthly).drop("model").withColumnRenamed("stocks", "securities")

@@ -10,7 +10,8 @@ OOS_R2 = f"""
 
 BEST_MODEL_BY_YEAR = """
     WITH errors AS (
-        SELECT year, model, (stock_ret - forecast) ** 2 AS error, year + unnest([0, 1, 2]) AS test_year
+        SELECT year, model, (stock_ret - forecast) ** 2 AS error,
+            year + unnest([0, 1, 2]) AS test_year
         FROM (FROM forecasts WHERE isfinite(stock_ret) AND isfinite(COLUMNS('model_')))
         UNPIVOT (forecast FOR model IN (model_a, model_b, model_c, model_d)))
     SELECT test_year, model,

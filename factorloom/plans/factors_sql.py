@@ -1,7 +1,7 @@
 """DuckDB definitions of the monthly summaries and transforms."""
 
 from factorloom.columns import CORE_FACTORS, FACTORS, PREDICTORS, RETURN
-from factorloom.plans.shared_sql import average_rank, cells, finite, listed, winsorized
+from factorloom.plans.shared_sql import WITH_RETURN, average_rank, cells, finite, listed, winsorized
 
 _MEASURES = cells("stock_panel", (RETURN, *FACTORS), "year, month")
 
@@ -36,7 +36,7 @@ AVERAGE_RANK = f"""
 MEDIAN_IMPUTE = f"""
     SELECT id, date, stock_ret, feature,
         coalesce(x, median(x) OVER (PARTITION BY feature, date)) AS filled_value
-    FROM {cells("(FROM stock_panel WHERE isfinite(stock_ret))", PREDICTORS, "id, date, stock_ret")}"""
+    FROM {cells(WITH_RETURN, PREDICTORS, "id, date, stock_ret")}"""
 
 DENSE_RANK_SCALE = f"""
     SELECT id, date, stock_ret, feature,

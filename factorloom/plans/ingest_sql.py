@@ -37,7 +37,8 @@ def _typed(position: int, name: str) -> str:
         "bigint": whole(field),
         "int": f"({whole(field)})::INT",
         "string": f"nullif({field}, '')",
-        "date": f"""CASE WHEN regexp_full_match({field}, '[0-9]{{8}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        "date": f"""CASE
+            WHEN regexp_full_match({field}, '[0-9]{{8}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             THEN try_strptime({field}, ['%Y%m%d', '%Y-%m-%d'])::DATE END""",
         "double": f"""CASE WHEN regexp_full_match({field}, '{_DECIMAL}|(?i:-?inf)')
             THEN try_cast({field} AS DOUBLE) END""",
@@ -95,7 +96,8 @@ CSV_COLUMN_PROFILE = f"""
     GROUP BY positions.position"""
 
 COERCE_MONTH_KEYS = f"""
-    SELECT row_id, id, coalesce(y, folder_year)::INT AS year, coalesce(m, folder_month)::INT AS month,
+    SELECT row_id, id, coalesce(y, folder_year)::INT AS year,
+        coalesce(m, folder_month)::INT AS month,
         y IS NULL AS year_from_folder, m IS NULL AS month_from_folder,
         coalesce(y != folder_year OR m != folder_month, false) AS misfiled
     FROM (SELECT *, {whole("year", 1, 9999)} AS y, {whole("month", 1, 12)} AS m
@@ -117,10 +119,12 @@ UPSERT_REVISIONS = f"""
     FROM stock_panel ANTI JOIN {_FILED} USING (id, year, month)
     UNION ALL
     SELECT {FINITE_CORE},
-        CASE WHEN EXISTS (FROM stock_panel p WHERE p.id = d.id AND p.year = d.year AND p.month = d.month)
+        CASE WHEN EXISTS (FROM stock_panel p
+                          WHERE p.id = d.id AND p.year = d.year AND p.month = d.month)
             THEN 'updated' ELSE 'inserted' END
     FROM {_FILED} d
-    QUALIFY row_number() OVER (PARTITION BY id, year, month ORDER BY revised_at DESC, row_id DESC) = 1"""
+    QUALIFY row_number()
+        OVER (PARTITION BY id, year, month ORDER BY revised_at DESC, row_id DESC) = 1"""
 
 UNION_SLICES = f"""
     SELECT {FINITE_CORE}, NULL::INT AS delivery_no,

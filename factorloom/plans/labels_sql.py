@@ -9,7 +9,8 @@ _RATIOS = f"""
         WHERE feature IN (SELECT trim(variable, ' ') FROM ratio_list))"""
 
 NEXT_MONTH_RETURN = f"""
-    SELECT id, gvkey, iid, excntry, year, month, {finite(RETURN)} AS stock_ret, label AS stock_ret_t1
+    SELECT id, gvkey, iid, excntry, year, month, {finite(RETURN)} AS stock_ret,
+        label AS stock_ret_t1
     FROM {labelled("stock_panel")}"""
 
 SHIFTED_RATIO_JOIN = f"""{_RATIOS}

@@ -28,7 +28,8 @@ TOP_N_PORTFOLIO = f"""
         SELECT {_MODEL_MONTH}, least(50, count(*) // 2)::INT AS leg_size,
             list(stock_ret ORDER BY forecast, id, stock_ret NULLS LAST) AS earned,
             earned[-leg_size:] AS top, earned[:leg_size] AS bottom
-        FROM {FORECAST_CELLS} WHERE forecast IS NOT NULL GROUP BY {_MODEL_MONTH} HAVING count(*) >= 2)
+        FROM {FORECAST_CELLS} WHERE forecast IS NOT NULL
+        GROUP BY {_MODEL_MONTH} HAVING count(*) >= 2)
     SELECT {_MODEL_MONTH}, leg_size,
         if(list_count(top) = leg_size, list_avg(top), NULL) AS long_return,
         if(list_count(bottom) = leg_size, list_avg(bottom), NULL) AS short_return,
@@ -79,7 +80,8 @@ PORTFOLIO_REPORT = f"""
         SELECT a.model, sqrt(abs(sum(a.score * b.score * (1 - abs(a.t - b.t) / 4)))) AS error
         FROM fitted a JOIN fitted b ON a.model = b.model AND abs(a.t - b.t) <= 3 GROUP BY ALL),
     alphas AS (
-        SELECT model, max(alpha) AS alpha, if(count(*) > 2, max(alpha) / max(error), NULL) AS alpha_t,
+        SELECT model, max(alpha) AS alpha,
+            if(count(*) > 2, max(alpha) / max(error), NULL) AS alpha_t,
             if(count(*) > 2, max(alpha) * sqrt(12 * (count(*) - 2) / sum(residual ** 2)), NULL)
                 AS information_ratio
         FROM fitted JOIN errors USING (model) GROUP BY model),
@@ -94,7 +96,8 @@ PORTFOLIO_REPORT = f"""
     FROM (SELECT unnest(['model_a', 'model_b', 'model_c', 'model_d']) AS model)
     LEFT JOIN (SELECT model, months, sharpe FROM ({PORTFOLIO_PERFORMANCE}) WHERE portfolio = 11)
         USING (model)
-    LEFT JOIN alphas USING (model) LEFT JOIN losses USING (model) LEFT JOIN turnovers USING (model)"""
+    LEFT JOIN alphas USING (model) LEFT JOIN losses USING (model)
+    LEFT JOIN turnovers USING (model)"""
 
 MARKET_JOIN = f"""
     SELECT year, month, model, stocks, port_10 AS long_return, port_1 AS short_return,

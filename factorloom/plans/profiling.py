@@ -69,6 +69,8 @@ def resolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested column list matched with the core panel, with each feature's coverage."""
     panel = read_panel(spark, data_dir).selectExpr(*CORE_COLUMNS)
     requests = read_table(spark, data_dir, "requested_columns")
-    features, resolved = boosting.resolve_features(requests, panel, new_run_folder(spark, "features"))
+    features, resolved = boosting.resolve_features(
+        requests, panel, new_run_folder(spark, "features")
+    )
     coverage = feature_lists.feature_coverage(panel, features)
     return resolved.drop("first_line").join(coverage, "column_name", "left")

@@ -1,7 +1,15 @@
 """DuckDB definitions of the profiling queries."""
 
 from factorloom.columns import CORE_COLUMNS, CORE_FACTORS, FACTORS, RETURN
-from factorloom.plans.shared_sql import IDENTIFIED, RATIO_LIKE, RETURN_LIKE, cells, finite, listed, winsorized
+from factorloom.plans.shared_sql import (
+    IDENTIFIED,
+    RATIO_LIKE,
+    RETURN_LIKE,
+    cells,
+    finite,
+    listed,
+    winsorized,
+)
 
 PANEL_PREVIEW = f"""
     SELECT row_number() OVER (ORDER BY date, id, gvkey, iid, excntry, stock_ret)::INT AS position, *
@@ -96,9 +104,11 @@ RESOLVE_FEATURES = rf"""
             WHEN line_no IS NOT NULL AND column_name IN {CORE_FACTORS} AND column_name != 'prc'
                 THEN 'feature'
             WHEN column_name IN {CORE_COLUMNS} THEN 'unused' ELSE 'missing' END AS status
-        FROM wanted FULL JOIN (SELECT unnest({list(CORE_COLUMNS)}) AS column_name) USING (column_name))
+        FROM wanted
+        FULL JOIN (SELECT unnest({list(CORE_COLUMNS)}) AS column_name) USING (column_name))
     SELECT column_name, line_no IS NOT NULL AS requested, status,
-        if(status = 'feature', rank() OVER (PARTITION BY status ORDER BY line_no), NULL)::INT AS position,
+        if(status = 'feature', rank() OVER (PARTITION BY status ORDER BY line_no), NULL)::INT
+            AS position,
         finite_values
     FROM resolved LEFT JOIN (
         SELECT feature, count(x) AS finite_values

@@ -3,13 +3,23 @@
 from collections.abc import Sequence
 
 from factorloom.columns import CORE_FACTORS, FACTORS, RETURN
-from factorloom.plans.shared_sql import SELECTION_ROWS, average_rank, cells, finite, labelled, winsorized
+from factorloom.plans.shared_sql import (
+    SELECTION_ROWS,
+    WITH_RETURN,
+    average_rank,
+    cells,
+    finite,
+    labelled,
+    winsorized,
+)
 
 _FEATURE_MONTH = "feature, year, month"
 
 
 def _ic(table: str, factors: Sequence[str], horizon: int = 1) -> str:
-    rows = labelled(table, horizon) if horizon else f"(SELECT *, {finite(RETURN)} AS label FROM {table})"
+    rows = labelled(
+        table, horizon
+    ) if horizon else f"(SELECT *, {finite(RETURN)} AS label FROM {table})"
     return f"""
         SELECT {_FEATURE_MONTH}, count(*) AS pairs, corr(a, b) AS ic
         FROM (SELECT *, {average_rank("x", _FEATURE_MONTH)} AS a,
@@ -57,7 +67,8 @@ RANK_IC_SUMMARY = _ic_summary("stock_panel")
 RANK_IC_SCREEN = f"""
     WITH summary AS ({_ic_summary(SELECTION_ROWS)})
     SELECT * EXCLUDE (passes),
-        if(passes, row_number() OVER (PARTITION BY passes ORDER BY round(median_ic, 12) DESC, feature),
+        if(passes,
+            row_number() OVER (PARTITION BY passes ORDER BY round(median_ic, 12) DESC, feature),
             NULL)::INT AS position,
         coalesce(position <= 60, false) AS kept
     FROM (SELECT *, round(median_ic, 12) > 0 AND sign_stability >= 0.6 AS passes FROM summary)"""
@@ -81,10 +92,11 @@ FACTOR_LONG_SHORT = f"""
     WITH bucketed AS (
         SELECT *, floor(10 * ({average_rank("x", _FEATURE_MONTH)})
             / (count(x) OVER (PARTITION BY {_FEATURE_MONTH}) + 1)) AS bucket
-        FROM {cells("(FROM stock_panel WHERE isfinite(stock_ret))", FACTORS, "year, month, stock_ret")}),
+        FROM {cells(WITH_RETURN, FACTORS, "year, month, stock_ret")}),
     monthly AS (
         SELECT {_FEATURE_MONTH}, CASE WHEN count(DISTINCT bucket) = 10
-            THEN avg(stock_ret) FILTER (bucket = 9) - avg(stock_ret) FILTER (bucket = 0) END AS spread
+            THEN avg(stock_ret) FILTER (bucket = 9) - avg(stock_ret) FILTER (bucket = 0)
+        END AS spread
         FROM bucketed GROUP BY {_FEATURE_MONTH})
     SELECT feature, count(spread) AS months, avg(spread) AS mean_spread, min(spread) AS max_loss,
         sqrt(12) * avg(spread) / nullif(stddev_samp(spread), 0) AS sharpe

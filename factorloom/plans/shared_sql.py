@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from factorloom.columns import CORE_FACTORS, LEADING, RETURN
+from factorloom.columns import CORE_FACTORS, FORECAST_MODELS, LEADING, RETURN
 
 IDENTIFIED = "gvkey IS NOT NULL AND iid IS NOT NULL AND excntry IS NOT NULL"
 SELECTION_ROWS = "(FROM stock_panel WHERE year * 100 + month BETWEEN 200502 AND 201512)"
+WITH_RETURN = "(FROM stock_panel WHERE isfinite(stock_ret))"
 RETURN_LIKE = "^(stock_ret|ret_|rvol_|rskew_|ivol_|iskew_|coskew_|betadown_)"
 RATIO_LIKE = "_me|_bev|_sale|_at|_be|_ev|_turnover|_var|_ratio|_gr|_chg"
 
@@ -37,7 +38,9 @@ def average_rank(value: str, partition: str) -> str:
 
 def winsorized(value: str, partition: str) -> str:
     """A value clipped to the 1% and 99% quantiles of its partition."""
-    low, high = (f"quantile_cont({value}, {p}) OVER (PARTITION BY {partition})" for p in (0.01, 0.99))
+    low, high = (
+        f"quantile_cont({value}, {p}) OVER (PARTITION BY {partition})" for p in (0.01, 0.99)
+    )
     return f"CASE WHEN {value} IS NOT NULL THEN least(greatest({value}, {low}), {high}) END"
 
 
@@ -64,4 +67,4 @@ FINITE_CORE = listed(
 
 FORECAST_CELLS = f"""(
     SELECT feature AS model, year, month, id, {finite(RETURN)} AS stock_ret, x AS forecast
-    FROM {cells("forecasts", ["model_a", "model_b", "model_c", "model_d"], "year, month, id, stock_ret")})"""
+    FROM {cells("forecasts", FORECAST_MODELS, "year, month, id, stock_ret")})"""

@@ -69,7 +69,9 @@ def stream_score_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows scored by the model that follows the backtest's last year."""
     backtest, output = BoostedBacktest(), new_run_folder(spark, "stream")
     last_year = backtest.schedule.last_test_year
-    model = backtest.live_model(spark, lambda: cleaned_sample(spark, data_dir, last_year), BoostParams(), output)
+    model = backtest.live_model(
+        spark, lambda: cleaned_sample(spark, data_dir, last_year), BoostParams(), output
+    )
     return deliveries.scoring_stream(_deliveries(spark, data_dir), model, output).catch_up()
 
 
@@ -89,4 +91,6 @@ def stream_oos_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly long-short return."""
     output = new_run_folder(spark, "stream")
-    return forecasts.long_short_stream(_forecasts(spark, data_dir), FORECAST_MODELS, output).catch_up()
+    return forecasts.long_short_stream(
+        _forecasts(spark, data_dir), FORECAST_MODELS, output
+    ).catch_up()

@@ -28,7 +28,8 @@ STREAM_DELIVERY_MONITOR = f"""
     SELECT revised_at::DATE AS revised_day, folder_year, folder_month, count(*) AS row_count,
         count(*) FILTER (NOT ({IDENTIFIED})) AS no_identifier,
         count(*) - count({finite(RETURN)}) AS no_return,
-        count(*) FILTER (isfinite(stock_ret) AND (stock_ret < -1 OR stock_ret > 3)) AS extreme_returns
+        count(*) FILTER (isfinite(stock_ret) AND (stock_ret < -1 OR stock_ret > 3))
+            AS extreme_returns
     FROM panel_deliveries GROUP BY ALL"""
 
 STREAM_OOS_R2 = f"""

@@ -74,7 +74,9 @@ def from_block(block: Block) -> pa.Table:
     return block.rows.append_column(PACKED, to_column(block.values))
 
 
-def keyed_table(group: pa.Table, keys: Iterable[str], results: Mapping[str, np.ndarray]) -> pa.Table:
+def keyed_table(
+    group: pa.Table, keys: Iterable[str], results: Mapping[str, np.ndarray]
+) -> pa.Table:
     """Result columns of one group, with the group's key repeated on every row."""
     columns = {name: to_column(values) for name, values in results.items()}
     length = len(next(iter(columns.values())))

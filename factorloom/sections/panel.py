@@ -67,7 +67,9 @@ class CrossSections:
         row_cells = len(names) * growth + len(rows.columns)
         most_rows = max(1, block_cells(rows.sparkSession) // row_cells)
         whole, whole_rows, salted = salt_large_groups(rows, keys, most_rows)
-        return cls(tuple(keys), tuple(names), whole, whole_rows * (len(names) + len(rows.columns)), salted)
+        return cls(
+            tuple(keys), tuple(names), whole, whole_rows * (len(names) + len(rows.columns)), salted
+        )
 
     @property
     def width(self) -> int:
@@ -80,11 +82,15 @@ class CrossSections:
 
     def _map_whole(self, work: Callable[[Block], pa.Table], schema: StructType) -> DataFrame:
         steps = self.steps
-        return map_groups(self.whole, self.keys, self.whole_cells, lambda rows: work(_apply(steps, rows)), schema)
+        return map_groups(
+            self.whole, self.keys, self.whole_cells, lambda rows: work(_apply(steps, rows)), schema
+        )
 
     def transform(self, step: Step, across_blocks: Callable[[Salted], Salted]) -> CrossSections:
         """Replace the values: by `step` in a whole cross-section, else by `across_blocks`."""
-        return replace(self, salted=self.salted and across_blocks(self.salted), steps=(*self.steps, step))
+        return replace(
+            self, salted=self.salted and across_blocks(self.salted), steps=(*self.steps, step)
+        )
 
     def map_rows(self, step: Step, names: Sequence[str]) -> CrossSections:
         """Replace the packed columns by `names`, which `step` computes from each row alone."""
@@ -102,7 +108,10 @@ class CrossSections:
         """
         keys = self.keys
         schema = StructType([*(self.whole.schema[key] for key in keys), *StructType.fromDDL(ddl)])
-        results = self._map_whole(lambda block: keyed_table(block.rows, keys, describe(block)).select(schema.names), schema)
+        results = self._map_whole(
+            lambda block: keyed_table(block.rows, keys, describe(block)).select(schema.names),
+            schema,
+        )
         if self.salted:
             results = results.unionByName(self.salted.with_keys(across_blocks(self.salted)))
         return results

@@ -41,11 +41,13 @@ def _with_boundaries(salted: Salted, width: int) -> Salted:
         return keyed_table(sample.rows, ["section"], {"figures": picked.T.reshape(1, -1)})
 
     chosen = salted.first_blocks().map_blocks(choose, "section int, figures array<double>")
-    return salted.with_figures(chosen, (salted.row_count // range_rows + salted.section_count) * width)
+    return salted.with_figures(
+        chosen, (salted.row_count // range_rows + salted.section_count) * width
+    )
 
 
 def _count_values(block: Block) -> pa.Table:
-    """One row for each column (`slot`) and range: its `rows`, and sorted distinct values with counts."""
+    """For each column (`slot`) and range: its `rows`, and sorted distinct values with counts."""
     values, counts, lengths = [], [], []
     for column, boundaries in zip(block.values.T.copy(), block.figures.T):
         distinct, ties = np.unique(column[~np.isnan(column)], return_counts=True)
@@ -56,7 +58,11 @@ def _count_values(block: Block) -> pa.Table:
     slot, value_range = np.divmod(np.arange(len(lengths)), len(block.figures) + 1)
     rows = np.diff(np.r_[0, counts.cumsum()][np.r_[0, lengths.cumsum()]])
     return (
-        keyed_table(block.rows, ["block", "section"], {"slot": slot, "value_range": value_range, "rows": rows})
+        keyed_table(
+            block.rows,
+            ["block", "section"],
+            {"slot": slot, "value_range": value_range, "rows": rows},
+        )
         .append_column("distinct_values", to_lists(values, lengths))
         .append_column("counts", to_lists(counts, lengths))
     )
@@ -85,7 +91,7 @@ def rank_across_blocks(
 ) -> Salted:
     """Replace the values by `finish(ranks, ranked)`.
 
-    `ranked` counts each column's values in the whole cross-section, or its distinct ones if `dense`.
+    `ranked` counts each column's values (if `dense`, distinct ones) in the whole cross-section.
     """
 
     def rank_range(counted: pa.Table) -> pa.Table:
@@ -112,7 +118,9 @@ def rank_across_blocks(
 
     counted = _value_counts(_with_boundaries(salted, width))
     ddl = f"{_RANGE_DDL}, block int, span double, ranks array<double>"
-    return salted.combine(map_groups(counted, _RANGE, 2 * salted.row_count * width, rank_range, ddl), rank_block)
+    return salted.combine(
+        map_groups(counted, _RANGE, 2 * salted.row_count * width, rank_range, ddl), rank_block
+    )
 
 
 def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float]) -> DataFrame:
@@ -139,7 +147,9 @@ def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float])
     holds_a_position = f"""exists({array(map(double, levels))}, p ->
         ceil(p * (value_count - 1)) >= below AND floor(p * (value_count - 1)) < below + rows)"""
     wanted = (
-        bounded.map_blocks(lambda block: _count_values(block).select([*_RANGE, "rows"]), f"{_RANGE_DDL}, rows long")
+        bounded.map_blocks(
+            lambda block: _count_values(block).select([*_RANGE, "rows"]), f"{_RANGE_DDL}, rows long"
+        )
         .groupBy(*_RANGE)
         .agg(F.sum("rows").alias("rows"))
         .withColumn("below", F.sum("rows").over(column.orderBy("value_range")) - F.col("rows"))
@@ -148,9 +158,14 @@ def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float])
         .drop("rows")
     )
     most_ranges = salted.section_count * width * 2 * len(levels)
-    counted = _value_counts(bounded).join(broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE))
+    counted = _value_counts(bounded).join(
+        broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE)
+    )
     cells = 2 * min(most_ranges * _range_rows(salted), salted.row_count * width)
-    ddl = "section int, slot long, value_count long, level long, fraction double, lower double, upper double"
+    ddl = (
+        "section int, slot long, value_count long, "
+        "level long, fraction double, lower double, upper double"
+    )
     return (
         map_groups(counted, _RANGE, cells, pick, ddl)
         .groupBy("section", "slot", "value_count", "level")

@@ -63,10 +63,12 @@ class Salted:
         return replace(self, steps=(*self.steps, step))
 
     def with_figures(self, figures: DataFrame, numbers: int) -> Salted:
-        """Give each block its section's `figures`, column after column; `numbers` is their total."""
+        """Give each block its section's `figures`, listed by column and `numbers` in all."""
         name = f"figures_{len(self.steps)}"
         lookup = broadcast_if_small(checkpoint(figures.toDF("section", name)), 8 * numbers)
-        return replace(self, blocks=self.blocks.join(lookup, "section", "left"), steps=(*self.steps, name))
+        return replace(
+            self, blocks=self.blocks.join(lookup, "section", "left"), steps=(*self.steps, name)
+        )
 
     def first_blocks(self) -> Salted:
         """One block of each section."""
@@ -91,7 +93,10 @@ class Salted:
             block = _unseal(sealed, steps)
             return _seal(from_block(block._replace(values=step(block, extra))))
 
-        own, other = (side.repartitionById(self.block_count, "block").groupBy("block") for side in (self.blocks, extras))
+        own, other = (
+            side.repartitionById(self.block_count, "block").groupBy("block")
+            for side in (self.blocks, extras)
+        )
         return replace(self, blocks=own.cogroup(other).applyInArrow(run, _SEALED_DDL), steps=())
 
     def rows(self) -> DataFrame:
@@ -138,6 +143,12 @@ def salt_large_groups(
         .withColumn("block", F.expr(f"section + {salt}"))
         .select(*SALT_COLUMNS, *rows.columns)
     )
-    blocks = large.repartitionById(block_count, "block").groupBy("block").applyInArrow(_seal, _SEALED_DDL)
-    small = keyed.join(lookup, "section_key", "left_anti").drop("section_key") if small_rows else rows.limit(0)
-    return small, small_rows, Salted(checkpoint(blocks), large.schema, index, section_count, block_count, large_rows)
+    blocks = large.repartitionById(block_count, "block").groupBy("block").applyInArrow(
+        _seal, _SEALED_DDL
+    )
+    small = keyed.join(
+        lookup, "section_key", "left_anti"
+    ).drop("section_key") if small_rows else rows.limit(0)
+    return small, small_rows, Salted(
+        checkpoint(blocks), large.schema, index, section_count, block_count, large_rows
+    )

@@ -52,7 +52,9 @@ def read_raw_folders(spark: SparkSession, root: str) -> DataFrame | None:
             return None
         raise
     from_path = {
-        folder: F.expr(f"try_cast(regexp_extract(_metadata.file_path, '.*/{key}=([0-9]+)/') AS int)")
+        folder: F.expr(
+            f"try_cast(regexp_extract(_metadata.file_path, '.*/{key}=([0-9]+)/') AS int)"
+        )
         for folder, key in zip(FOLDER, MONTH)
         if folder not in files.columns
     }

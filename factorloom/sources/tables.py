@@ -43,7 +43,9 @@ def read_any_panel(spark: SparkSession, location: str) -> DataFrame:
     if not _is_csv(spark, location):
         return spark.read.parquet(location)
     header = spark.read.csv(location, header=True).columns
-    return scan_csv(spark, location, schema_of(**{n: LEADING_TYPES.get(n, DoubleType()) for n in header}))
+    return scan_csv(
+        spark, location, schema_of(**{n: LEADING_TYPES.get(n, DoubleType()) for n in header})
+    )
 
 
 def stream_parquet(

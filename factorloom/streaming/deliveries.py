@@ -9,7 +9,13 @@ from factorloom.columns import CORE_FACTORS, FOLDER, LEADING, MONTH, PREDICTION,
 from factorloom.frames import no_rows
 from factorloom.functions.values import all_present, double, finite, is_finite
 from factorloom.models.boosting.model import BoostedModel
-from factorloom.operators.cleaning import RETURN_LIMITS, clean, coerce_month_keys, drop_unidentified, with_finite
+from factorloom.operators.cleaning import (
+    RETURN_LIMITS,
+    clean,
+    coerce_month_keys,
+    drop_unidentified,
+    with_finite,
+)
 from factorloom.operators.revisions import REVISION_KEY, filed_by_folder, newest_deliveries
 from factorloom.sources.months import (
     months_of,
@@ -34,7 +40,9 @@ def monitor_stream(deliveries: DataFrame, output: str) -> StreamJob:
     return keep_totals(counts, output)
 
 
-def cleaning_stream(deliveries: DataFrame, output: str, factors: Sequence[str] = CORE_FACTORS) -> StreamJob:
+def cleaning_stream(
+    deliveries: DataFrame, output: str, factors: Sequence[str] = CORE_FACTORS
+) -> StreamJob:
     """Keep in `cleaned` the cleaned rows of each folder's newest delivery.
 
     A late row moves its month's quantiles, so a touched folder is cleaned again from the raw rows
@@ -43,7 +51,9 @@ def cleaning_stream(deliveries: DataFrame, output: str, factors: Sequence[str] =
     location = f"{output}/cleaned"
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        keyed = coerce_month_keys(rows).selectExpr("row_id", "delivery_no", *FOLDER, *LEADING, *factors)
+        keyed = coerce_month_keys(rows).selectExpr(
+            "row_id", "delivery_no", *FOLDER, *LEADING, *factors
+        )
         return clean(keyed, factors, keys=FOLDER + MONTH)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -80,11 +90,17 @@ def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
             location,
             current.schema,
             months_of(changed),
-            lambda stored: stored.join(changed, list(REVISION_KEY), "left_anti").unionByName(changed),
+            lambda stored: stored.join(
+                changed, list(REVISION_KEY), "left_anti"
+            ).unionByName(changed),
         )
 
     writer = current.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(output, {"current": writer}, lambda: read_months(deliveries.sparkSession, location, current.schema))
+    return StreamJob(
+        output,
+        {"current": writer},
+        lambda: read_months(deliveries.sparkSession, location, current.schema),
+    )
 
 
 def scoring_stream(deliveries: DataFrame, model: BoostedModel, output: str) -> StreamJob:
@@ -93,4 +109,6 @@ def scoring_stream(deliveries: DataFrame, model: BoostedModel, output: str) -> S
     score = model.prediction().cast("float").alias(PREDICTION)
     scored = drop_unidentified(deliveries).select("row_id", "id", *FOLDER, score)
     writer = append_to(scored, location, FOLDER)
-    return StreamJob(output, {"predictions": writer}, lambda: read_months(spark, location, scored.schema))
+    return StreamJob(
+        output, {"predictions": writer}, lambda: read_months(spark, location, scored.schema)
+    )

@@ -15,7 +15,10 @@ from factorloom.sources.months import months_of, read_months, write_empty_months
 from factorloom.sources.storage import checkpoint
 from factorloom.streaming.runner import StreamJob, keep_totals, record_batch
 
-_SPREAD_DDL = "model string, year int, month int, stocks long, long_return double, short_return double, spread double"
+_SPREAD_DDL = (
+    "model string, year int, month int, stocks long, "
+    "long_return double, short_return double, spread double"
+)
 _OUTCOME_DDL = (
     "gvkey long, iid string, excntry string, year int, month int, "
     "id long, stock_ret double, score float, error double"
@@ -42,7 +45,11 @@ def long_short_stream(forecasts: DataFrame, models: Sequence[str], output: str)
         write_empty_months(spreads, location, set(touched) - set(months_of(spreads)))
 
     writer = forecasts.writeStream.foreachBatch(refresh)
-    return StreamJob(output, {"spreads": writer}, lambda: read_months(spark, location, StructType.fromDDL(_SPREAD_DDL)))
+    return StreamJob(
+        output,
+        {"spreads": writer},
+        lambda: read_months(spark, location, StructType.fromDDL(_SPREAD_DDL)),
+    )
 
 
 def outcome_stream(scores: DataFrame, panel: DataFrame, output: str) -> StreamJob:

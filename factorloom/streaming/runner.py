@@ -13,7 +13,7 @@ from factorloom.sources.months import in_months, months_of, read_months
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Named stream writers that keep their progress under `output`, and a reader of their result."""
+    """Named stream writers with their progress under `output`, and a reader of their result."""
 
     output: str
     writers: Mapping[str, DataStreamWriter]
@@ -49,7 +49,11 @@ def keep_totals(totals: DataFrame, output: str) -> StreamJob:
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _: batch.write.parquet(location, mode="overwrite")
     )
-    return StreamJob(output, {"totals": writer}, lambda: read_months(totals.sparkSession, location, totals.schema))
+    return StreamJob(
+        output,
+        {"totals": writer},
+        lambda: read_months(totals.sparkSession, location, totals.schema),
+    )
 
 
 def record_batch(
@@ -63,5 +67,7 @@ def record_batch(
     spark, folder = batch.sparkSession, f"{location}/batch_id={batch_id}"
     batch.sortWithinPartitions(*keys).write.partitionBy(keys[0]).parquet(folder, mode="overwrite")
     touched = months_of(read_months(spark, folder, batch.schema), keys)
-    seen = read_months(spark, location, StructType([*batch.schema, *schema_of(batch_id=LongType())]))
+    seen = read_months(
+        spark, location, StructType([*batch.schema, *schema_of(batch_id=LongType())])
+    )
     return seen.where(in_months(touched, keys)), touched

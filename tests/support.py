@@ -67,7 +67,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def _as_arrow(table: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(table, DataFrame):
         return table.toArrow()
-    return pa.Table.from_pandas(table, preserve_index=False) if isinstance(table, pd.DataFrame) else table
+    return pa.Table.from_pandas(table, preserve_index=False) if isinstance(
+        table, pd.DataFrame
+    ) else table
 
 
 def assert_same_rows(
@@ -86,7 +88,9 @@ def assert_same_rows(
     for name in inexact:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         rtol = 1e-6 if pa.types.is_float32(actual[name].type) else 1e-9
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol, atol, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name].to_numpy(), expected[name].to_numpy(), rtol, atol, err_msg=name
+        )
 
 
 def final_plan(table: DataFrame) -> str:

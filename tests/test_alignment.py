@@ -10,7 +10,9 @@ from tests.support import NAN, month_keys, panel_of, panel_row, tuples
 
 def test_a_next_return_never_jumps_a_gap(spark):
     returns = {201511: 1.0, 201512: 2.0, 201601: 3.0, 201603: 4.0}
-    panel = panel_of(spark, [panel_row(1, month, stock_ret=value) for month, value in returns.items()])
+    panel = panel_of(
+        spark, [panel_row(1, month, stock_ret=value) for month, value in returns.items()]
+    )
     labelled = alignment.with_next_return(panel)
     assert tuples(labelled, "stock_ret", "stock_ret_t1") == [(1, 2), (2, 3), (3, None), (4, None)]
 
@@ -18,7 +20,10 @@ def test_a_next_return_never_jumps_a_gap(spark):
 def test_repeats_null_identifiers_and_broken_returns_give_no_label(spark, tmp_path, caplog):
     february = [(1, {}), (1, {}), (2, {"iid": None}), (3, {"stock_ret": NAN}), (4, {"iid": "1"})]
     rows = [panel_row(security, 202002, stock_ret=0.1) | change for security, change in february]
-    rows += [panel_row(security, 202001, iid=None if security == 2 else "01") for security in (1, 2, 3, 4)]
+    rows += [
+        panel_row(security, 202001, iid=None if security == 2 else "01")
+        for security in (1, 2, 3, 4)
+    ]
     panel = panel_of(spark, rows)
     assert tuples(alignment.with_next_return(panel), "stock_ret_t1") == [(None,)] * 9
     exports.report_repeated_keys(panel, str(tmp_path))
@@ -26,13 +31,19 @@ def test_repeats_null_identifiers_and_broken_returns_give_no_label(spark, tmp_pa
 
 
 def test_shifted_ratios_come_from_the_past_and_keep_the_day(spark):
-    panel = panel_of(spark, [panel_row(1, m, gp_at=m % 100) for m in month_keys(2015, 2015, range(2, 8))], "gp_at")
+    panel = panel_of(
+        spark,
+        [panel_row(1, m, gp_at=m % 100) for m in month_keys(2015, 2015, range(2, 8))],
+        "gp_at",
+    )
 
     def matches(widened):
         return tuples(widened.dropna(subset="gp_at_lead4"), "month", "gp_at_lead4")
 
     assert matches(alignment.with_shifted_ratios(panel, ["gp_at"])) == [(5, 2), (7, 4)]
-    assert matches(alignment.with_shifted_ratios(panel, ["gp_at"], align_month_end=True)) == [(5, 2), (6, 3), (7, 4)]
+    assert matches(
+        alignment.with_shifted_ratios(panel, ["gp_at"], align_month_end=True)
+    ) == [(5, 2), (6, 3), (7, 4)]
     assert matches(alignment.with_future_ratios(panel.union(panel), ["gp_at"])) == [(2, 7)] * 4
     assert matches(alignment.with_ratio_targets(panel.union(panel), ["gp_at"])) == [(2, 7)] * 2
 
@@ -57,7 +68,9 @@ def test_the_link_in_force_is_the_latest_and_then_the_highest(spark):
         ],
         "link_id long, gvkey long, cik long, firm_name string, valid_from date",
     )
-    rows = [panel_row(1, 202000 + month) for month in (1, 2, 3, 4)] + [panel_row(1, 202005, gvkey=None)]
+    rows = [panel_row(1, 202000 + month) for month in (1, 2, 3, 4)] + [
+        panel_row(1, 202005, gvkey=None)
+    ]
     linked = alignment.with_firm_links(panel_of(spark, rows), links)
     assert tuples(linked, "month", "link_id", "cik") == [
         (1, None, None),

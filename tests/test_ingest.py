@@ -23,15 +23,40 @@ def record(**fields):
 @pytest.mark.parametrize(
     ("reader", "cases"),
     [
-        (parse_whole, {"007": 7, "7.0": 7, "7.00": None, "-7": None, "7\n": None, "９": None, "9" * 19: None}),
-        (parse_decimal, {"1.2E+05": 1.2e5, "+.5": 0.5, "5.": 5, "-INF": -INF, "nan": None, "1d": None, ".": None}),
+        (
+            parse_whole,
+            {"007": 7, "7.0": 7, "7.00": None, "-7": None, "7\n": None, "９": None, "9" * 19: None},
+        ),
+        (
+            parse_decimal,
+            {
+                "1.2E+05": 1.2e5,
+                "+.5": 0.5,
+                "5.": 5,
+                "-INF": -INF,
+                "nan": None,
+                "1d": None,
+                ".": None,
+            },
+        ),
         (
             parse_date,
-            {"20240229": date(2024, 2, 29), "2024-02-29": date(2024, 2, 29), "20230229": None, "2024": None},
+            {
+                "20240229": date(2024, 2, 29),
+                "2024-02-29": date(2024, 2, 29),
+                "20230229": None,
+                "2024": None,
+            },
         ),
         (
             value_class,
-            {"": "empty", "2024-02-29": "date", "2023-02-29": "other", "-3": "whole", "9" * 19: "decimal"},
+            {
+                "": "empty",
+                "2024-02-29": "date",
+                "2023-02-29": "other",
+                "-3": "whole",
+                "9" * 19: "decimal",
+            },
         ),
         (month_start_before, {"2015-03-01": date(2015, 2, 1), "2015-03-31": date(2015, 3, 1)}),
     ],
@@ -56,15 +81,24 @@ def test_every_line_is_stored_or_quarantined_and_a_rerun_adds_nothing(spark, tmp
     lines = small_table(spark, numbered, "file_id long, line_no long, line string")
     ingest_lines(lines, str(tmp_path))
     stored = ingest_lines(lines, str(tmp_path))
-    assert tuples(stored, "id", "iid", "stock_ret", "me", "date") == [(5, "01", None, INF, None)] * 2
+    assert tuples(stored, "id", "iid", "stock_ret", "me", "date") == [
+        (5, "01", None, INF, None)
+    ] * 2
     assert (tmp_path / "panel" / "year=2024" / "month=7").is_dir()
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert tuples(quarantine, "line_no", "line", "reason") == [(n, *f) for n, f in enumerate(faults.items(), 4)]
+    assert tuples(quarantine, "line_no", "line", "reason") == [
+        (n, *f) for n, f in enumerate(faults.items(), 4)
+    ]
 
 
 @pytest.mark.parametrize(
     ("name", "expected"),
-    [("ret_12_1", "winsorize_clip"), ("ebitda_mev", "winsorize"), ("qmj_growth", "winsorize"), ("me", "none")],
+    [
+        ("ret_12_1", "winsorize_clip"),
+        ("ebitda_mev", "winsorize"),
+        ("qmj_growth", "winsorize"),
+        ("me", "none"),
+    ],
 )
 def test_names_select_the_treatment(name, expected):
     assert cleaning.treatment(name) == expected
@@ -85,7 +119,9 @@ def test_cleaning_reads_all_files_and_takes_missing_keys_from_the_folder(spark,
     folder = str(tmp_path / "raw" / "year=2020" / "month=3")
     small_table(spark, [(1, "01", "XAA", 0.5, 1.0)], RAW_DDL).write.parquet(folder)
     keyed = [(2, "01", "XAA", 0.5, 2.0, "2019.0", " 7 "), (3, "01", "XAA", 0.5, 3.0, "n/a", "13")]
-    small_table(spark, keyed, f"{RAW_DDL}, year string, month string").write.parquet(folder, mode="append")
+    small_table(
+        spark, keyed, f"{RAW_DDL}, year string, month string"
+    ).write.parquet(folder, mode="append")
     cleaned = clean_dataset(spark, str(tmp_path / "raw"), str(tmp_path))
     assert tuples(cleaned, "gvkey", "year", "month") == [(1, 2020, 3), (2, 2019, 7), (3, 2020, 3)]
     assert {("gvkey", "bigint"), ("me", "float"), ("year", "int")} <= set(cleaned.dtypes)

@@ -18,8 +18,13 @@ def executed(table):
 
 
 def test_only_the_folders_and_columns_of_a_window_are_read(spark, tmp_path):
-    stored = store_months(panel_of(spark, [panel_row(1, m) for m in month_keys(2019, 2020, (1, 2, 3))]), str(tmp_path))
-    for rows in (MonthWindow(201903, 202001).rows(stored), stored.where(in_months([201903, 202001]))):
+    stored = store_months(
+        panel_of(spark, [panel_row(1, m) for m in month_keys(2019, 2020, (1, 2, 3))]), str(tmp_path)
+    )
+    for rows in (
+        MonthWindow(201903, 202001).rows(stored),
+        stored.where(in_months([201903, 202001])),
+    ):
         plan = executed(rows.select("id"))
         assert rows.count() == 2
         assert "Filter (" not in plan and "ReadSchema: struct<id:bigint>" in plan
@@ -27,7 +32,11 @@ def test_only_the_folders_and_columns_of_a_window_are_read(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
-    [(factors.winsorize_zscore, 1), (factors.dense_rank_scale, 1), (screening.mean_abs_correlation, 2)],
+    [
+        (factors.winsorize_zscore, 1),
+        (factors.dense_rank_scale, 1),
+        (screening.mean_abs_correlation, 2),
+    ],
 )
 def test_chained_transforms_share_one_shuffle_of_the_rows(spark, tiny_data, query, shuffles):
     plan = executed(query(spark, tiny_data))
@@ -36,17 +45,27 @@ def test_chained_transforms_share_one_shuffle_of_the_rows(spark, tiny_data, quer
 
 
 def test_top_portfolios_are_trimmed_before_the_shuffle(spark, tiny_data):
-    assert len(re.findall("WindowGroupLimit.*Partial", executed(portfolios.top_n_portfolio(spark, tiny_data)))) == 2
+    assert len(
+        re.findall(
+            "WindowGroupLimit.*Partial", executed(portfolios.top_n_portfolio(spark, tiny_data))
+        )
+    ) == 2
 
 
 def revise(panel):
-    stored = panel.selectExpr(*CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id")
-    delivered = stored.selectExpr("*", "year AS folder_year", "month AS folder_month").where("id % 5 = 1")
+    stored = panel.selectExpr(
+        *CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id"
+    )
+    delivered = stored.selectExpr(
+        "*", "year AS folder_year", "month AS folder_month"
+    ).where("id % 5 = 1")
     return revisions.merge_revisions(stored, delivered, CORE_COLUMNS)
 
 
 def link(panel):
-    links = panel.selectExpr("id AS link_id", "gvkey", "id AS cik", "iid AS firm_name", "date AS valid_from")
+    links = panel.selectExpr(
+        "id AS link_id", "gvkey", "id AS cik", "iid AS firm_name", "date AS valid_from"
+    )
     return alignment.with_firm_links(panel, links)
 
 
@@ -70,7 +89,10 @@ def test_a_key_that_holds_a_third_of_the_rows_is_split(spark, configure, join):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     panel = spark.range(0, 9_000, 1, 6).selectExpr(
         *(f"if(id % 3 = 0, 0, id) AS {name}" for name in ("id", "gvkey")),
-        *(f"date_add(DATE '2020-01-20', int(id % 3)) AS {name}" for name in ("date", "ret_eom", "char_date", "char_eom")),
+        *(
+            f"date_add(DATE '2020-01-20', int(id % 3)) AS {name}"
+            for name in ("date", "ret_eom", "char_date", "char_eom")
+        ),
         *(f"sin(id + {slot}) AS {name}" for slot, name in enumerate(("stock_ret", *CORE_FACTORS))),
         "'01' AS iid",
         "'XAA' AS excntry",

@@ -42,11 +42,15 @@ def damaged_data(tiny_data, tmp_path_factory):
             rows = np.append(rows, random.choice(rows, len(rows) // 10))
             if "year" in table.column_names:
                 month = table["year"].to_numpy() * 100 + table["month"].to_numpy()
-                rows = np.append(rows, random.choice(np.flatnonzero(month == 201512), len(rows) // 2))
+                rows = np.append(
+                    rows, random.choice(np.flatnonzero(month == 201512), len(rows) // 2)
+                )
         table = table.take(random.permutation(rows))
         for position, field in enumerate(table.schema):
             if pa.types.is_floating(field.type):
-                junk = pa.array(random.choice([None, NAN, INF, -INF, 0.0], len(table)).tolist(), field.type)
+                junk = pa.array(
+                    random.choice([None, NAN, INF, -INF, 0.0], len(table)).tolist(), field.type
+                )
                 column = pc.if_else(random.random(len(table)) < 0.004, junk, table[position])
                 table = table.set_column(position, field, column)
         pq.write_table(table, folder / f"{name}.parquet")
@@ -59,6 +63,8 @@ def test_on_the_sample_tables(spark, small_data, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_damaged_tables_with_a_month_too_large_for_a_task(spark, configure, damaged_data, query, sql):
+def test_on_damaged_tables_with_a_month_too_large_for_a_task(
+    spark, configure, damaged_data, query, sql
+):
     configure(BLOCK_CELLS_SETTING, 1_500 if "forecasts" in sql else 12_000)
     assert_same_rows(query(spark, damaged_data), run_sql(sql, damaged_data))

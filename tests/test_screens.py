@@ -17,10 +17,20 @@ from tests.support import INF, NAN, panel_of, panel_row, tuples
 
 def test_pruning_is_greedy_and_prefers_simple_names(spark):
     features = ["aa", "bbb", "cccc", "dd", "ee", "f%", "long_name"]
-    pairs = [("bbb", "cccc", 0.95), ("aa", "bbb", 0.99), ("dd", "ee", 0.9), ("aa", "ee", 0.89), ("f%", "long_name", 1)]
+    pairs = [
+        ("bbb", "cccc", 0.95),
+        ("aa", "bbb", 0.99),
+        ("dd", "ee", 0.9),
+        ("aa", "ee", 0.89),
+        ("f%", "long_name", 1),
+    ]
     correlations = small_table(spark, pairs, "f1 string, f2 string, mean_abs_corr double")
     dropped = screens.prune_redundant(correlations, features).where("NOT kept")
-    assert tuples(dropped, "feature", "dropped_for") == [("bbb", "aa"), ("dd", "ee"), ("f%", "long_name")]
+    assert tuples(dropped, "feature", "dropped_for") == [
+        ("bbb", "aa"),
+        ("dd", "ee"),
+        ("f%", "long_name"),
+    ]
 
 
 def test_no_two_kept_factors_are_near_copies(spark, small_data):
@@ -38,8 +48,18 @@ def test_no_two_kept_factors_are_near_copies(spark, small_data):
 
 
 def test_a_factor_that_is_constant_on_a_pairs_rows_has_no_correlation(spark):
-    values = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (7.0, None), (8.3, None), (9.0, None), (9.5, None)]
-    panel = panel_of(spark, [panel_row(i, 202001, a=a, b=b) for i, (a, b) in enumerate(values)], "a", "b")
+    values = [
+        (0.1, 1.0),
+        (0.1, 2.0),
+        (0.1, 4.0),
+        (7.0, None),
+        (8.3, None),
+        (9.0, None),
+        (9.5, None),
+    ]
+    panel = panel_of(
+        spark, [panel_row(i, 202001, a=a, b=b) for i, (a, b) in enumerate(values)], "a", "b"
+    )
     assert screens.mean_abs_correlation(CrossSections.of(panel, ["a", "b"])).isEmpty()
 
 
@@ -51,12 +71,17 @@ def test_an_ic_needs_ten_pairs_and_variation_and_ignores_monotone_changes(spark)
     names = ["plain", "cubed", "short", "flat"]
     ic = rank_ic.monthly_rank_ic(panel_of(spark, rows, *names), names, "stock_ret")
     expected = pytest.approx(pd.DataFrame(rows)[["plain", "stock_ret"]].rank().corr().iat[0, 1])
-    assert tuples(ic, "feature", "pairs", "ic") == [("cubed", 10, expected), ("plain", 10, expected)]
+    assert tuples(ic, "feature", "pairs", "ic") == [
+        ("cubed", 10, expected),
+        ("plain", 10, expected),
+    ]
 
 
 def test_missing_months_count_against_stability_and_negative_factors_fail(spark):
     ics = {"patchy": [0.1, None, -0.05, 0.2], "steady": [0.01] * 4, "inverse": [-0.9] * 4}
-    rows = [(name, 2020, m, ic) for name, values in ics.items() for m, ic in enumerate(values, 1) if ic]
+    rows = [
+        (name, 2020, m, ic) for name, values in ics.items() for m, ic in enumerate(values, 1) if ic
+    ]
     monthly = small_table(spark, rows, "feature string, year int, month int, ic double")
     screened = rank_ic.rank_ic_screen(rank_ic.summarize_rank_ic(monthly))
     assert tuples(screened, "feature", "median_ic", "sign_stability", "position", "kept") == [
@@ -67,7 +92,9 @@ def test_missing_months_count_against_stability_and_negative_factors_fail(spark)
 
 
 def test_folds_expand_and_shrink_in_number_with_few_months():
-    assert [fold.validation for fold in splits.expanding_folds(range(14))] == [(s, s + 1) for s in (4, 6, 8, 10, 12)]
+    assert [fold.validation for fold in splits.expanding_folds(range(14))] == [
+        (s, s + 1) for s in (4, 6, 8, 10, 12)
+    ]
     assert splits.expanding_folds([3, 1, 2]) == [((1,), (2,)), ((1, 2), (3,))]
     with pytest.raises(ValueError, match="three months"):
         splits.expanding_folds([1, 2])
@@ -75,7 +102,9 @@ def test_folds_expand_and_shrink_in_number_with_few_months():
 
 def test_an_empty_window_is_refused(spark):
     with pytest.raises(ValueError, match="no months from 200502 to 201512"):
-        splits.SELECTION_WINDOW.required_rows(panel_of(spark, [panel_row(1, 200501), panel_row(1, 201601)]))
+        splits.SELECTION_WINDOW.required_rows(
+            panel_of(spark, [panel_row(1, 200501), panel_row(1, 201601)])
+        )
 
 
 def test_resamples_draw_with_replacement_whatever_the_layout(spark, small_data):
@@ -86,5 +115,7 @@ def test_resamples_draw_with_replacement_whatever_the_layout(spark, small_data):
     assert (draws.groupby("replicate").draws.sum() == months).all()
     assert (draws.kept_rows == np.where(draws.draws > 0, draws.month_rows, 0)).all()
     assert 0.6 < (draws.draws > 0).mean() < 0.67
-    assert len(draws.pivot(index="replicate", columns=["year", "month"], values="draws").drop_duplicates()) == 20
+    assert len(
+        draws.pivot(index="replicate", columns=["year", "month"], values="draws").drop_duplicates()
+    ) == 20
     assert tuples(splits.resample_months(window.repartition(5))) == tuples(resampled)

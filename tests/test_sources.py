@@ -14,7 +14,21 @@ MONTHLY = "id long, year int, month int"
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", " a ", "01", 'say "x", y', '""', "back\\slash", "#x", "ñłü", "a\nb", "a\r\nb", "a\r"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "01",
+        'say "x", y',
+        '""',
+        "back\\slash",
+        "#x",
+        "ñłü",
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+    ]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308, INF, -INF]
     rows = [(text, i, numbers[i % 6], date(1500 + i, 2, 28), text) for i, text in enumerate(texts)]
     table = small_table(spark, rows, "first string, id long, x double, day date, last string")
@@ -24,7 +38,9 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
 
 def test_csv_is_ordered_across_the_files_of_each_folder(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    table = spark.range(0, 900, 1, 6).selectExpr("id % 2 AS kind", "if(id % 3 = 0, 5, id * 37 % 101) AS x")
+    table = spark.range(0, 900, 1, 6).selectExpr(
+        "id % 2 AS kind", "if(id % 3 = 0, 5, id * 37 % 101) AS x"
+    )
     csv_files.write_csv(table, str(tmp_path / "out"), order_by=["x"], folders=["kind"])
     for kind in (0, 1):
         files = sorted((tmp_path / "out" / f"kind={kind}").glob("*.csv"))
@@ -54,7 +70,9 @@ def test_lines_are_numbered_through_all_splits_of_a_file(spark, configure, tmp_p
     assert later and all(row.line == f"{row.file_id[-1]}{row.line_no}" for row in later)
 
 
-@pytest.mark.parametrize("content", ["note,Variable\nx, gp_at\ny,be_me\nz,gp_at\n", "\tgp_at \n\nbe_me\n"])
+@pytest.mark.parametrize(
+    "content", ["note,Variable\nx, gp_at\ny,be_me\nz,gp_at\n", "\tgp_at \n\nbe_me\n"]
+)
 def test_name_lists_come_as_csv_or_text(spark, tmp_path, content):
     (tmp_path / "names").write_text(content)
     assert name_lists.read_names(spark, str(tmp_path / "names")) == ["gp_at", "be_me"]
@@ -62,7 +80,9 @@ def test_name_lists_come_as_csv_or_text(spark, tmp_path, content):
 
 def test_writing_months_replaces_only_those_months(spark, tmp_path):
     root = str(tmp_path / "panel")
-    months.write_months(small_table(spark, [(1, 2020, 1), (2, 2020, 2), (3, 2020, 3)], MONTHLY), root)
+    months.write_months(
+        small_table(spark, [(1, 2020, 1), (2, 2020, 2), (3, 2020, 3)], MONTHLY), root
+    )
     restated = small_table(spark, [(9, 2020, 2)], MONTHLY)
     months.write_empty_months(restated, root, [202003, 202004])
     assert tuples(months.store_months(restated, root)) == [(1, 2020, 1), (9, 2020, 2)]
@@ -78,8 +98,12 @@ def test_an_update_that_stops_while_swapping_folders_loses_no_month(spark, tmp_p
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(months, "write_months", lose_a_month)
-        months.update_months(spark, root, rows.schema, [202001], lambda stored: stored.replace(1, 5, "id"))
-    months.update_months(spark, root, rows.schema, [202002], lambda stored: stored.replace(2, 6, "id"))
+        months.update_months(
+            spark, root, rows.schema, [202001], lambda stored: stored.replace(1, 5, "id")
+        )
+    months.update_months(
+        spark, root, rows.schema, [202002], lambda stored: stored.replace(2, 6, "id")
+    )
     assert tuples(months.read_months(spark, root, rows.schema)) == [(5, 2020, 1), (6, 2020, 2)]
 
 

@@ -46,7 +46,9 @@ def feed(spark, data_dir, folder, tables, build):
     thirds = {}
     for name in tables:
         table = pq.read_table(Path(data_dir, f"{name}.parquet"))
-        thirds[name] = [table.take(rows) for rows in np.array_split(random.permutation(len(table)), 3)]
+        thirds[name] = [
+            table.take(rows) for rows in np.array_split(random.permutation(len(table)), 3)
+        ]
         (folder / name).mkdir()
 
     def deliver(*parts):
@@ -70,10 +72,18 @@ def for_all_models(job):
     [
         (["panel_deliveries"], deliveries.monitor_stream, streams_sql.STREAM_DELIVERY_MONITOR),
         (["panel_deliveries"], deliveries.cleaning_stream, streams_sql.STREAM_CLEAN_MONTHS),
-        (["panel_deliveries"], deliveries.latest_revision_stream, streams_sql.STREAM_LATEST_REVISION),
+        (
+            ["panel_deliveries"],
+            deliveries.latest_revision_stream,
+            streams_sql.STREAM_LATEST_REVISION,
+        ),
         (["forecasts"], for_all_models(forecasts.r2_stream), streams_sql.STREAM_OOS_R2),
         (["forecasts"], for_all_models(forecasts.long_short_stream), streams_sql.STREAM_LONG_SHORT),
-        (["raw_scores", "stock_panel"], forecasts.outcome_stream, streams_sql.STREAM_SCORE_OUTCOMES),
+        (
+            ["raw_scores", "stock_panel"],
+            forecasts.outcome_stream,
+            streams_sql.STREAM_SCORE_OUTCOMES,
+        ),
     ],
     ids=["monitor", "cleaning", "revisions", "r2", "long_short", "outcomes"],
 )
@@ -111,9 +121,13 @@ def arrive(spark, folder, rows, schema):
 def test_a_late_row_without_a_return_withdraws_only_its_month(spark, tmp_path):
     def publish(rows):
         stream = arrive(spark, tmp_path, rows, forecast_schema(["m"]))
-        return tuples(forecasts.long_short_stream(stream, ["m"], str(tmp_path)).catch_up(), "month", "spread")
+        return tuples(
+            forecasts.long_short_stream(stream, ["m"], str(tmp_path)).catch_up(), "month", "spread"
+        )
 
-    assert publish([panel_row(i, m, m=i, stock_ret=i) for i in range(10) for m in (202001, 202002)]) == [(1, 9), (2, 9)]
+    assert publish(
+        [panel_row(i, m, m=i, stock_ret=i) for i in range(10) for m in (202001, 202002)]
+    ) == [(1, 9), (2, 9)]
     january = set(tmp_path.glob("spreads/year=2020/month=1/*"))
     assert publish([panel_row(10, 202002, m=4.5)]) == [(1, 9)]
     assert set(tmp_path.glob("spreads/year=2020/month=1/*")) == january
@@ -121,8 +135,12 @@ def test_a_late_row_without_a_return_withdraws_only_its_month(spark, tmp_path):
 
 def test_a_delivery_without_usable_rows_empties_its_month(spark, tmp_path):
     def deliver(number, **values):
-        row = panel_row(1, 202001, year=None, month=None, row_id=number, delivery_no=number, **values)
-        stream = arrive(spark, tmp_path, [row | {"folder_year": 2020, "folder_month": 1}], DELIVERY_SCHEMA)
+        row = panel_row(
+            1, 202001, year=None, month=None, row_id=number, delivery_no=number, **values
+        )
+        stream = arrive(
+            spark, tmp_path, [row | {"folder_year": 2020, "folder_month": 1}], DELIVERY_SCHEMA
+        )
         return tuples(deliveries.cleaning_stream(stream, str(tmp_path)).catch_up(), "row_id")
 
     assert deliver(1, stock_ret=0.1) == [(1,)]
