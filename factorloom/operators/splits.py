@@ -103,6 +103,16 @@ def resample_months(
     )
 
 
+def drawn_months(panel: DataFrame, resamples: int = RESAMPLES) -> list[list[int]]:
+    """The yyyyMM months that each replicate of `resample_months` keeps."""
+    if not resamples:
+        return []
+    drawn = resample_months(panel, resamples).where("draws > 0").groupBy("replicate")
+    return [
+        months for _, months in sorted(drawn.agg(F.collect_list(F.expr(month_key()))).collect())
+    ]
+
+
 @dataclass(frozen=True)
 class WalkForward:
     """Expanding windows: each test year follows its validation years, which follow training."""
