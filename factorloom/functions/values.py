@@ -26,6 +26,14 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def unpacked(values: str, name: str) -> str:
+    """One row for each element of a non-empty array: its position `slot` and the element.
+
+    The inner `posexplode` would make Spark build the array twice, first to test it for emptiness.
+    """
+    return f"posexplode_outer({values}) AS (slot, {name})"
+
+
 def is_finite(value: str) -> str:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return f"(abs({value}) < double('inf'))"

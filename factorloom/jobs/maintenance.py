@@ -51,6 +51,8 @@ def upsert_rows(deliveries: DataFrame, dataset: str) -> DataFrame:
         return merge_revisions(stored.fillna(never_revised), deliveries, CORE_COLUMNS)
 
     update_months(spark, dataset, REVISED_SCHEMA, months_of(deliveries, FOLDER), merge)
-    return read_months(spark, dataset, REVISED_SCHEMA).fillna(never_revised).drop(
-        "revised_at", "row_id"
+    return (
+        read_months(spark, dataset, REVISED_SCHEMA)
+        .fillna(never_revised)
+        .drop("revised_at", "row_id")
     )

@@ -95,15 +95,17 @@ def best_model_by_year(
 
 def mean_scores(scores: DataFrame, score: str) -> DataFrame:
     """One row a security-month: its number of `copies` and the mean of its finite scores."""
-    return scores.groupBy(*SECURITY_MONTH).agg(
-        F.expr("count(*) AS copies"), F.expr(f"avg({finite(score)}) AS {score}")
+    return (
+        scores.groupBy(*SECURITY_MONTH)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"avg({finite(score)}) AS {score}"))
     )
 
 
 def dedupe_predictions(scores: DataFrame, score: str) -> DataFrame:
     """`mean_scores` in its stored form, the 32-bit `pred_ret_t1`."""
-    return mean_scores(scores, score).selectExpr(
-        *SECURITY_MONTH, "copies", f"float({score}) AS {PREDICTION}"
+    return (
+        mean_scores(scores, score)
+        .selectExpr(*SECURITY_MONTH, "copies", f"float({score}) AS {PREDICTION}")
     )
 
 

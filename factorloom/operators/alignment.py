@@ -134,6 +134,7 @@ def with_firm_links(panel: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.max("link").alias("link"))
         .withColumn("link", in_force)
     )
-    return panel.join(timeline, issuer_day, "left").selectExpr(
-        *map(quoted, panel.columns), "link.*"
+    return (
+        panel.join(timeline, issuer_day, "left")
+        .selectExpr(*map(quoted, panel.columns), "link.*")
     )

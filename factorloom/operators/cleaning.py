@@ -152,11 +152,9 @@ def clip_audit(panel: DataFrame, names: Sequence[str]) -> DataFrame:
     with_originals = CrossSections.of(drop_unidentified(panel), names, growth=2).map_rows(
         lambda block: np.tile(block.values, 2), [*names, *(f"original {name}" for name in names)]
     )
-    monthly = winsorize(
-        with_originals, only={n for n in names if treatment(n) != "none"}
-    ).aggregate(
-        count_changes, by_column, "column_name string, " + ", ".join(f"{n} long" for n in figures)
-    )
+    clipped = winsorize(with_originals, only={name for name in names if treatment(name) != "none"})
+    ddl = ", ".join(["column_name string", *(f"{figure} long" for figure in figures)])
+    monthly = clipped.aggregate(count_changes, by_column, ddl)
     totals = monthly.groupBy("column_name").agg(*(F.expr(f"sum({n}) AS {n}") for n in figures))
     rules = [(name, treatment(name)) for name in names]
     listed = small_table(panel.sparkSession, rules, "column_name string, treatment string")

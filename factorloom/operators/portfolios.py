@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH, PREDICTION, RETURN, SECURITY_MONTH
 from factorloom.functions.calendar import month_index
-from factorloom.functions.values import ALL_ROWS, complete_mean, finite
+from factorloom.functions.values import ALL_ROWS, complete_mean, finite, unpacked
 from factorloom.operators.accuracy import by_model
 from factorloom.operators.cleaning import with_finite
 from factorloom.operators.ranking import DECILES, average_ranks, rank_buckets
@@ -25,19 +25,20 @@ def _ranked(sections: CrossSections, carry: Sequence[str]) -> DataFrame:
     """Every `forecast` of every model (`slot`) with its `avg_rank` among the month's `stocks`."""
     in_order = "PARTITION BY slot, year, month ORDER BY forecast NULLS LAST"
     tie_centre = f"(rank() OVER ({in_order}) + count(*) OVER ({in_order})) / 2"
-    ranked = sections.whole.selectExpr(
-        *carry, f"posexplode({PACKED}) AS (slot, forecast)"
-    ).selectExpr(
-        "*",
-        f"if(forecast IS NULL, NULL, {tie_centre}) AS avg_rank",
-        f"count(*) OVER ({in_order} {ALL_ROWS}) AS stocks",
+    ranked = (
+        sections.whole.selectExpr(*carry, unpacked(PACKED, "forecast"))
+        .selectExpr(
+            "*",
+            f"if(forecast IS NULL, NULL, {tie_centre}) AS avg_rank",
+            f"count(*) OVER ({in_order} {ALL_ROWS}) AS stocks",
+        )
     )
     if not sections.salted:
         return ranked
     large_months = (
         average_ranks(sections)
         .salted.rows()
-        .selectExpr("*", f"posexplode({PACKED}) AS (slot, avg_rank)")
+        .selectExpr("*", unpacked(PACKED, "avg_rank"))
         .selectExpr(
             *carry, "slot", "forecasts[slot] AS forecast", "avg_rank", "section_rows AS stocks"
         )
@@ -155,16 +156,19 @@ def top_n_portfolios(forecasts: DataFrame, models: Sequence[str], size: int = 50
             .agg(F.expr("int(count(*)) AS leg_size"), F.expr(f"{complete_mean(RETURN)} AS {name}"))
         )
 
-    both = leg("long_return", F.desc_nulls_first).join(
-        leg("short_return", F.asc_nulls_last).drop("leg_size"), list(MODEL_MONTH)
+    both = (
+        leg("long_return", F.desc_nulls_first)
+        .join(leg("short_return", F.asc_nulls_last).drop("leg_size"), list(MODEL_MONTH))
     )
     return both.selectExpr("*", "long_return - short_return AS spread")
 
 
 def with_realized_returns(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """Stored predictions as portfolio input: with the security-month's mean return and an `id`."""
-    realized = with_finite(panel).groupBy(*SECURITY_MONTH).agg(
-        F.expr("min(id) AS id"), F.expr(f"avg({RETURN}) AS {RETURN}")
+    realized = (
+        with_finite(panel)
+        .groupBy(*SECURITY_MONTH)
+        .agg(F.expr("min(id) AS id"), F.expr(f"avg({RETURN}) AS {RETURN}"))
     )
     return predictions.where(f"{PREDICTION} IS NOT NULL").join(realized, list(SECURITY_MONTH))
 

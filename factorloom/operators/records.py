@@ -93,6 +93,8 @@ def profile_fields(lines: DataFrame, layout: StructType = PANEL_SCHEMA) -> DataF
     positions = small_table(
         lines.sparkSession, enumerate(layout.names, 1), "position int, column_name string"
     )
-    return positions.join(counts, "position", "left").fillna(0).withColumn(
-        "inferred_type", F.expr(inferred_type)
+    return (
+        positions.join(counts, "position", "left")
+        .fillna(0)
+        .withColumn("inferred_type", F.expr(inferred_type))
     )

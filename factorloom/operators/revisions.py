@@ -55,8 +55,11 @@ def merge_revisions(stored: DataFrame, deliveries: DataFrame, columns: Sequence[
     # Spark keeps only each task's best row of a key before this window's shuffle.
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*newest_first()))
     winners = candidates.withColumn("place", place).where("place = 1").drop("place")
-    known = stored.where("origin != 'inserted'").select(*key).distinct().withColumn(
-        "origin", F.lit("updated")
+    known = (
+        stored.where("origin != 'inserted'")
+        .select(*key)
+        .distinct()
+        .withColumn("origin", F.lit("updated"))
     )
     revised = winners.join(known, key, "left").fillna({"origin": "inserted"})
     revised_keys = one_row_a_key(candidates, key, ["count(*) AS revisions"])

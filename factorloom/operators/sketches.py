@@ -45,8 +45,10 @@ def approx_quantiles(
             'quantiles', {_sketched(quoted(name), levels, rank_error)})"""
         for name in names
     )
-    by_month = _finite_columns(panel, names).groupBy(*MONTH).agg(
-        F.expr(f"{summaries} AS summaries")
+    by_month = (
+        _finite_columns(panel, names)
+        .groupBy(*MONTH)
+        .agg(F.expr(f"{summaries} AS summaries"))
     )
     return by_month.selectExpr(*MONTH, "inline(summaries)")
 

@@ -34,8 +34,9 @@ def csv_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_month_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row's integer month keys, and whether its folder had to supply them."""
     delivered = read_raw_folders(spark, table_path(data_dir, "panel_deliveries"))
-    return cleaning.coerce_month_keys(delivered).select(
-        "row_id", "id", *MONTH, "year_from_folder", "month_from_folder", "misfiled"
+    return (
+        cleaning.coerce_month_keys(delivered)
+        .select("row_id", "id", *MONTH, "year_from_folder", "month_from_folder", "misfiled")
     )
 
 

@@ -68,8 +68,9 @@ def rank_ic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each factor would have earned alone, as top decile minus bottom decile."""
     spreads = portfolios.factor_spreads(read_panel(spark, data_dir), FACTORS)
-    return performance.return_statistics(spreads, ["feature"], "spread").selectExpr(
-        "feature", "months", "mean_return AS mean_spread", "max_loss", "sharpe"
+    return (
+        performance.return_statistics(spreads, ["feature"], "spread")
+        .selectExpr("feature", "months", "mean_return AS mean_spread", "max_loss", "sharpe")
     )
 
 

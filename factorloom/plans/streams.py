@@ -91,6 +91,7 @@ def stream_oos_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly long-short return."""
     output = new_run_folder(spark, "stream")
-    return forecasts.long_short_stream(
-        _forecasts(spark, data_dir), FORECAST_MODELS, output
-    ).catch_up()
+    return (
+        forecasts.long_short_stream(_forecasts(spark, data_dir), FORECAST_MODELS, output)
+        .catch_up()
+    )

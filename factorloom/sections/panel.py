@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.columns import MONTH
-from factorloom.functions.values import array, quoted, text
+from factorloom.functions.values import array, quoted, text, unpacked
 from factorloom.sections.arrays import PACKED, Block, Step, from_block, keyed_table, pack, to_block
 from factorloom.sections.grouping import map_groups
 from factorloom.sections.salting import SALT_COLUMNS, Salted, salt_large_groups
@@ -152,8 +152,9 @@ class CrossSections:
 
     def long(self, name: str, value: str) -> DataFrame:
         """One row for each row and packed column, with the column's name and its value."""
-        cells = self.packed().selectExpr(
-            f"* EXCEPT ({PACKED})", f"posexplode({PACKED}) AS (slot, cell)"
+        cells = (
+            self.packed()
+            .selectExpr(f"* EXCEPT ({PACKED})", unpacked(PACKED, "cell"))
         )
         return cells.selectExpr(
             "* EXCEPT (slot, cell)", f"{self.name_of()} AS {name}", f"cell AS {value}"

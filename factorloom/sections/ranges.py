@@ -158,8 +158,9 @@ def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float])
         .drop("rows")
     )
     most_ranges = salted.section_count * width * 2 * len(levels)
-    counted = _value_counts(bounded).join(
-        broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE)
+    counted = (
+        _value_counts(bounded)
+        .join(broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE))
     )
     cells = 2 * min(most_ranges * _range_rows(salted), salted.row_count * width)
     ddl = (

@@ -123,12 +123,15 @@ def salt_large_groups(
         F.expr("count(*) AS section_rows"),
         F.expr(f"if(count(*) > {most_rows}, ceil(2 * count(*) / {most_rows}), NULL) AS blocks"),
     )
-    small_rows, large_rows, section_count, block_count = sizes.selectExpr(
-        "coalesce(sum(section_rows) FILTER (WHERE blocks IS NULL), 0)",
-        "sum(section_rows) FILTER (WHERE blocks IS NOT NULL)",
-        "count(blocks)",
-        "sum(blocks)",
-    ).first()
+    small_rows, large_rows, section_count, block_count = (
+        sizes.selectExpr(
+            "coalesce(sum(section_rows) FILTER (WHERE blocks IS NULL), 0)",
+            "sum(section_rows) FILTER (WHERE blocks IS NOT NULL)",
+            "count(blocks)",
+            "sum(blocks)",
+        )
+        .first()
+    )
     if not section_count:
         return rows, small_rows, None
 
@@ -143,12 +146,12 @@ def salt_large_groups(
         .withColumn("block", F.expr(f"section + {salt}"))
         .select(*SALT_COLUMNS, *rows.columns)
     )
-    blocks = large.repartitionById(block_count, "block").groupBy("block").applyInArrow(
-        _seal, _SEALED_DDL
-    )
-    small = keyed.join(
-        lookup, "section_key", "left_anti"
-    ).drop("section_key") if small_rows else rows.limit(0)
-    return small, small_rows, Salted(
-        checkpoint(blocks), large.schema, index, section_count, block_count, large_rows
+    blocks = (
+        large.repartitionById(block_count, "block")
+        .groupBy("block")
+        .applyInArrow(_seal, _SEALED_DDL)
     )
+    salted = Salted(checkpoint(blocks), large.schema, index, section_count, block_count, large_rows)
+    if not small_rows:
+        return rows.limit(0), 0, salted
+    return keyed.join(lookup, "section_key", "left_anti").drop("section_key"), small_rows, salted

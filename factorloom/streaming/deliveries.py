@@ -51,8 +51,9 @@ def cleaning_stream(
     location = f"{output}/cleaned"
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        keyed = coerce_month_keys(rows).selectExpr(
-            "row_id", "delivery_no", *FOLDER, *LEADING, *factors
+        keyed = (
+            coerce_month_keys(rows)
+            .selectExpr("row_id", "delivery_no", *FOLDER, *LEADING, *factors)
         )
         return clean(keyed, factors, keys=FOLDER + MONTH)
 
@@ -73,7 +74,7 @@ def cleaning_stream(
 
 def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
     """Keep in `current` each security-month's latest return and its number of revisions."""
-    location = f"{output}/current"
+    spark, location = deliveries.sparkSession, f"{output}/current"
     revision = f"struct(revised_at, row_id, delivery_no, {finite(RETURN)} AS {RETURN})"
     current = (
         filed_by_folder(deliveries)
@@ -85,22 +86,15 @@ def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
 
     def upsert(batch: DataFrame, _: int) -> None:
         changed = checkpoint(batch)
-        update_months(
-            batch.sparkSession,
-            location,
-            current.schema,
-            months_of(changed),
-            lambda stored: stored.join(
-                changed, list(REVISION_KEY), "left_anti"
-            ).unionByName(changed),
-        )
 
-    writer = current.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(
-        output,
-        {"current": writer},
-        lambda: read_months(deliveries.sparkSession, location, current.schema),
-    )
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, list(REVISION_KEY), "left_anti").unionByName(changed)
+
+        # The batch's own session runs without adaptive execution and would not split a hot month.
+        update_months(spark, location, current.schema, months_of(changed), merge)
+
+    writers = {"current": current.writeStream.outputMode("update").foreachBatch(upsert)}
+    return StreamJob(output, writers, lambda: read_months(spark, location, current.schema))
 
 
 def scoring_stream(deliveries: DataFrame, model: BoostedModel, output: str) -> StreamJob:

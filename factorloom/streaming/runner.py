@@ -46,8 +46,9 @@ def append_to(rows: DataFrame, location: str, folders: Sequence[str] = ()) -> Da
 def keep_totals(totals: DataFrame, output: str) -> StreamJob:
     """Keep a streaming aggregate whose size the calendar bounds stored in `totals`."""
     location = f"{output}/totals"
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: batch.write.parquet(location, mode="overwrite")
+    writer = (
+        totals.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, _: batch.write.parquet(location, mode="overwrite"))
     )
     return StreamJob(
         output,

@@ -67,9 +67,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def _as_arrow(table: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(table, DataFrame):
         return table.toArrow()
-    return pa.Table.from_pandas(table, preserve_index=False) if isinstance(
-        table, pd.DataFrame
-    ) else table
+    return (
+        pa.Table.from_pandas(table, preserve_index=False)
+        if isinstance(table, pd.DataFrame)
+        else table
+    )
 
 
 def assert_same_rows(

@@ -56,9 +56,10 @@ def revise(panel):
     stored = panel.selectExpr(
         *CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id"
     )
-    delivered = stored.selectExpr(
-        "*", "year AS folder_year", "month AS folder_month"
-    ).where("id % 5 = 1")
+    delivered = (
+        stored.selectExpr("*", "year AS folder_year", "month AS folder_month")
+        .where("id % 5 = 1")
+    )
     return revisions.merge_revisions(stored, delivered, CORE_COLUMNS)
 
 

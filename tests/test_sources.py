@@ -38,8 +38,9 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
 
 def test_csv_is_ordered_across_the_files_of_each_folder(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    table = spark.range(0, 900, 1, 6).selectExpr(
-        "id % 2 AS kind", "if(id % 3 = 0, 5, id * 37 % 101) AS x"
+    table = (
+        spark.range(0, 900, 1, 6)
+        .selectExpr("id % 2 AS kind", "if(id % 3 = 0, 5, id * 37 % 101) AS x")
     )
     csv_files.write_csv(table, str(tmp_path / "out"), order_by=["x"], folders=["kind"])
     for kind in (0, 1):
