@@ -105,6 +105,11 @@ DELIVERY_SCHEMA = schema_of(
 )
 
 
+def panel_schema(names: Iterable[str]) -> StructType:
+    """The schema of a panel with these columns: all but the leading ones are factors."""
+    return schema_of(**{name: LEADING_TYPES.get(name, DoubleType()) for name in names})
+
+
 def forecast_schema(models: Iterable[str] = FORECAST_MODELS) -> StructType:
     """What portfolio evaluation reads: security, month, realized return and one column a model."""
     return schema_of(id=LongType(), **_MONTH_TYPES, **doubles([RETURN, *models]))

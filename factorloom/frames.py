@@ -28,11 +28,11 @@ def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
 def one_row_a_key(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
     """Aggregate by `keys` to make the lookup side of a join whose other side may have a hot key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
-    plain `groupBy` would feed its partitioning into the join; grouping by a struct does not.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. The
+    `coalesce` moves nothing, but it keeps the aggregate's partitioning from feeding into the join.
     """
-    grouped = rows.groupBy(F.struct(*keys).alias("lookup_key")).agg(*map(F.expr, aggregates))
-    return grouped.selectExpr("lookup_key.*", "* EXCEPT (lookup_key)")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates)).coalesce(partitions)
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.columns import NEXT_RETURN, RETURN, SECURITY, SECURITY_MONTH
+from factorloom.columns import NEXT_RETURN, RETURN, SECURITY
 from factorloom.frames import one_row_a_key, stack
 from factorloom.functions.calendar import date_month_index, month_index
 from factorloom.functions.values import array, finite, quoted, text
@@ -24,24 +24,20 @@ def with_later_returns(panel: DataFrame, horizons: Mapping[str, int]) -> DataFra
     A gap is never jumped, and a month in which the security has several rows gives no return.
     All horizons are gathered on the narrow side, so the panel's rows are joined only once.
     """
-    later = (
+    on = [*SECURITY, "seen_from"]
+    outcomes = (
         drop_unidentified(panel)
-        .groupBy(*SECURITY_MONTH)
-        .agg(F.expr(f"if(count(*) = 1, max({finite(RETURN)}), NULL) AS outcome"))
-        .where("outcome IS NOT NULL")
-        .selectExpr("*", f"explode({array(map(str, set(horizons.values())))}) AS horizon")
-        .selectExpr(*SECURITY, f"{month_index()} - horizon AS seen_from", "horizon", "outcome")
+        .withColumn("horizon", F.explode(F.lit(sorted(set(horizons.values())))))
+        .withColumn("seen_from", F.expr(f"{month_index()} - horizon"))
     )
-    labels = {name: f"if(horizon = {months}, outcome, NULL)" for name, months in horizons.items()}
-    on = [*SECURITY, "seen_from"]
-    if len(horizons) == 1:
-        later = later.selectExpr(*on, *(f"{label} AS {name}" for name, label in labels.items()))
-    else:
-        later = one_row_a_key(
-            later, on, [f"max({label}) AS {name}" for name, label in labels.items()]
-        )
-    joined = panel.withColumn("seen_from", F.expr(month_index())).join(later, on, "left")
-    return joined.selectExpr(*map(quoted, [*panel.columns, *labels]))
+    labels = [
+        f"""if(count_if(horizon = {months}) = 1,
+            max(if(horizon = {months}, {finite(RETURN)}, NULL)), NULL) AS {quoted(name)}"""
+        for name, months in horizons.items()
+    ]
+    keyed = panel.withColumn("seen_from", F.expr(month_index()))
+    joined = keyed.join(one_row_a_key(outcomes, on, labels), on, "left")
+    return joined.selectExpr(*map(quoted, [*panel.columns, *horizons]))
 
 
 def with_next_return(panel: DataFrame, horizon: int = 1) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.columns import CORE_COLUMNS, PANEL_SCHEMA
+from factorloom.columns import CORE_COLUMNS, PANEL_SCHEMA, panel_schema
 from factorloom.frames import small_table
 from factorloom.functions.parsing import parse_as, parse_month, parse_whole, parse_year, value_class
 from factorloom.functions.values import quoted, text
@@ -41,6 +41,14 @@ def _rejection_reason(layout: StructType) -> str:
     END"""
 
 
+def header_layout(lines: DataFrame) -> StructType:
+    """The layout that the files' header declares; fails unless all files have the same one."""
+    headers = lines.where("line_no = 1").select("line").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError("Expected CSV files that all begin with the same header")
+    return panel_schema(name.strip() for name in headers[0].line.split(","))
+
+
 def accepted_records(
     lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS, layout: StructType = PANEL_SCHEMA
 ) -> DataFrame:

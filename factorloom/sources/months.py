@@ -62,20 +62,23 @@ def read_raw_folders(spark: SparkSession, root: str) -> DataFrame | None:
     return files.withColumns(from_path | absent)
 
 
-def write_months(rows: DataFrame, root: str, keys: Sequence[str] = MONTH) -> None:
+def write_months(
+    rows: DataFrame, root: str, keys: Sequence[str] = MONTH, grouped: bool = False
+) -> None:
     """Replace the folders of the months in `rows` and leave all other months alone.
 
-    Rebalancing gives a small month one file and splits a large one across tasks. Small months cost
-    by the file and not by the byte, so they are not merged into fewer tasks than there are cores.
+    Unless the rows are `grouped` by month already, rebalancing gives a small month one file and
+    splits a large one across tasks. Small months cost by the file and not by the byte, so they are
+    not merged into fewer tasks than there are cores.
     """
-    writer = rows.hint("rebalance", *keys).write.partitionBy(*keys)
+    writer = (rows if grouped else rows.hint("rebalance", *keys)).write.partitionBy(*keys)
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
         writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
 
 
-def store_months(rows: DataFrame, root: str) -> DataFrame:
+def store_months(rows: DataFrame, root: str, grouped: bool = False) -> DataFrame:
     """Write the months in `rows` and return the dataset as it is then stored."""
-    write_months(rows, root)
+    write_months(rows, root, grouped=grouped)
     return read_months(rows.sparkSession, root, rows.schema)
 
 

@@ -1,9 +1,9 @@
 """Input tables: by name from a data folder (`<name>.parquet`), or from any location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from factorloom.columns import LEADING_TYPES, schema_of
+from factorloom.columns import panel_schema
 from factorloom.frames import require_columns
 from factorloom.functions.values import quoted
 from factorloom.sources.csv_files import scan_csv
@@ -42,10 +42,7 @@ def read_any_panel(spark: SparkSession, location: str) -> DataFrame:
     """A panel with whatever factors it has, from headered CSV or from Parquet."""
     if not _is_csv(spark, location):
         return spark.read.parquet(location)
-    header = spark.read.csv(location, header=True).columns
-    return scan_csv(
-        spark, location, schema_of(**{n: LEADING_TYPES.get(n, DoubleType()) for n in header})
-    )
+    return scan_csv(spark, location, panel_schema(spark.read.csv(location, header=True).columns))
 
 
 def stream_parquet(

@@ -62,7 +62,7 @@ def cleaning_stream(
         current = newest_deliveries(seen)
         filled = months_of(with_finite(drop_unidentified(current)), FOLDER)
         rows = cleaned(current)
-        write_months(rows, location, FOLDER)
+        write_months(rows, location, FOLDER, grouped=True)
         write_empty_months(rows, location, set(touched) - set(filled), FOLDER)
 
     def result() -> DataFrame:

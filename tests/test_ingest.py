@@ -8,7 +8,7 @@ from factorloom.columns import PANEL_SCHEMA
 from factorloom.frames import small_table
 from factorloom.functions.calendar import month_start_before
 from factorloom.functions.parsing import parse_date, parse_decimal, parse_whole, value_class
-from factorloom.jobs.ingest import clean_dataset, ingest_lines
+from factorloom.jobs.ingest import clean_dataset, ingest_files, ingest_lines
 from factorloom.operators import cleaning
 from tests.support import INF, NAN, panel_of, panel_row, tuples
 
@@ -91,6 +91,21 @@ def test_every_line_is_stored_or_quarantined_and_a_rerun_adds_nothing(spark, tmp
     ]
 
 
+def test_files_are_read_in_the_order_of_their_common_header(spark, tmp_path):
+    source = tmp_path / "exports"
+    source.mkdir()
+    (source / "a.csv").write_text("month,mood,year,id\n7,0.5,2024,1\nmonth,mood,year,id\n")
+    stored = ingest_files(spark, str(source), str(tmp_path), all_columns=True)
+    assert tuples(stored, "id", "year", "month", "mood") == [(1, 2024, 7, 0.5)]
+    (rejected,) = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert rejected.file_id.endswith("a.csv") and rejected.line_no == 3
+    with pytest.raises(ValueError, match="gvkey"):
+        ingest_files(spark, str(source), str(tmp_path))
+    (source / "b.csv").write_text("id,year,month,mood\n")
+    with pytest.raises(ValueError, match="same header"):
+        ingest_files(spark, str(source), str(tmp_path), all_columns=True)
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
