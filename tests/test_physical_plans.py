@@ -41,7 +41,7 @@ def test_only_the_folders_and_columns_of_a_window_are_read(spark, tmp_path):
 def test_chained_transforms_share_one_shuffle_of_the_rows(spark, tiny_data, query, shuffles):
     plan = executed(query(spark, tiny_data))
     assert len(re.findall(r"Exchange \w+partitioning", plan)) == shuffles
-    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert plan.count("InArrow") == 1
 
 
 def test_top_portfolios_are_trimmed_before_the_shuffle(spark, tiny_data):
