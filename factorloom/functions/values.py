@@ -59,6 +59,11 @@ def complete_mean(value: str) -> str:
     return f"if(count({value}) = count(*), avg({value}), NULL)"
 
 
+def varies(returns: str, window: str = "") -> str:
+    """An aggregate: whether returns differ by more than the rounding of the means that they are."""
+    return f"(max({returns}) {window} - min({returns}) {window} > 1e-14)"
+
+
 def ordered_list(position: str, value: str) -> str:
     """An aggregate: a group's values, nulls included, in order of `position`."""
     entry = f"named_struct('position', {position}, 'item', {value})"

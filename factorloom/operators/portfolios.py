@@ -1,9 +1,9 @@
 """Sort stocks into monthly portfolios by a forecast, and follow what those earn and hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH, PREDICTION, RETURN, SECURITY_MONTH
@@ -145,7 +145,7 @@ def top_n_portfolios(forecasts: DataFrame, models: Sequence[str], size: int = 50
     rows = rows.where("forecast IS NOT NULL")
     month = Window.partitionBy(*MODEL_MONTH)
 
-    def leg(name: str, direction) -> DataFrame:
+    def leg(name: str, direction: Callable[[str], Column]) -> DataFrame:
         order = [direction(column) for column in ("forecast", "id", RETURN)]
         return (
             rows.withColumn("place", F.row_number().over(month.orderBy(*order)))

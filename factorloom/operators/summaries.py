@@ -103,7 +103,7 @@ def column_moments(sections: CrossSections) -> DataFrame:
 
 
 def column_deviations(sections: CrossSections) -> DataFrame:
-    """Keys, `column_name` and population `deviation`, which unlike the median needs no sorting."""
+    """Keys, `column_name` and population `deviation`, which needs no exchange of values."""
 
     def describe(block: Block) -> Results:
         deviation = matrix_moments(block.values)["deviation"]

@@ -20,6 +20,7 @@ SALT_COLUMNS = ("section", "section_rows", "block")
 
 _SEALED_DDL = "section int, block int, payload binary"
 _INDEX_ENTRY_BYTES = 256
+_RUNS_A_BLOCK = 64
 
 
 def _seal(rows: pa.Table) -> pa.Table:
@@ -42,7 +43,7 @@ def _unseal(sealed: pa.Table | pa.RecordBatch, steps: Sequence[Step | str]) -> B
 
 @dataclass(frozen=True)
 class Salted:
-    """The oversized groups of a table, as checkpointed blocks that each are a uniform sample.
+    """The oversized groups of a table, as checkpointed blocks of bounded size.
 
     `blocks` has one row, and one partition, for each block; the rows sealed in it have `schema`.
     Blocks are numbered throughout, and a group's `section` is the number of its first block.
@@ -71,7 +72,7 @@ class Salted:
         )
 
     def first_blocks(self) -> Salted:
-        """One block of each section."""
+        """The first block of each section, which is a uniform sample of its rows."""
         return replace(self, blocks=self.blocks.where("block = section"))
 
     def map_blocks(self, work: Callable[[Block], pa.Table], schema: StructType | str) -> DataFrame:
@@ -110,13 +111,30 @@ class Salted:
         return results.join(index, "section").drop("section")
 
 
+def _salt(large: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
+    """Give each row of the large groups one of its section's `blocks`.
+
+    Salts follow a row's position and not its content, so copies of one row spread too; sorting
+    first makes a retried task see the same positions. The first block takes evenly spaced rows of
+    every task. The others take whole runs, which keeps the pieces of the shuffle large.
+    """
+    content = [F.expr(quoted(name)) for name in columns]
+    run = max(1, block_rows // _RUNS_A_BLOCK)
+    salt = f"if(turn % blocks = 0, 0, 1 + pmod(turn DIV {run}, blocks - 1))"
+    return (
+        large.sortWithinPartitions("section", F.xxhash64(*content), *content)
+        .withColumn("turn", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
+        .withColumn("block", F.expr(f"section + int({salt})"))
+        .select(*SALT_COLUMNS, *content)
+    )
+
+
 def salt_large_groups(
     rows: DataFrame, keys: Sequence[str], most_rows: int
 ) -> tuple[DataFrame, int, Salted | None]:
     """The rows of the groups of at most `most_rows`, their number, and the larger groups.
 
-    Measuring reads only the key columns. Each task deals a large group's rows out in turn, so that
-    copies of one row spread too; it sorts them first so that a retry deals them the same way.
+    Measuring reads only the key columns. Blocks aim at half the limit, to leave room for chance.
     """
     keyed = rows.withColumn("section_key", F.struct(*keys))
     sizes = keyed.groupBy("section_key").agg(
@@ -138,14 +156,7 @@ def salt_large_groups(
     first_block = "int(sum(blocks) OVER (ORDER BY section_key) - blocks) AS section"
     index = checkpoint(sizes.where("blocks IS NOT NULL").selectExpr("*", first_block))
     lookup = broadcast_if_small(index, section_count * _INDEX_ENTRY_BYTES)
-    content = [F.expr(quoted(name)) for name in rows.columns]
-    salt = "int(pmod(monotonically_increasing_id() + hash(spark_partition_id()), blocks))"
-    large = (
-        keyed.join(lookup, "section_key")
-        .sortWithinPartitions("section", F.xxhash64(*content), *content)
-        .withColumn("block", F.expr(f"section + {salt}"))
-        .select(*SALT_COLUMNS, *rows.columns)
-    )
+    large = _salt(keyed.join(lookup, "section_key"), rows.columns, most_rows // 2)
     blocks = (
         large.repartitionById(block_count, "block")
         .groupBy("block")

@@ -97,6 +97,17 @@ def test_large_months_and_copies_are_spread_over_bounded_blocks(salted):
     assert max(sizes) <= BLOCK_ROWS
 
 
+@pytest.mark.parametrize("tasks", [1, 40])
+def test_sorted_input_gives_even_blocks_and_a_first_block_that_spans_it(spark, configure, tasks):
+    configure(BLOCK_CELLS_SETTING, 20_000)
+    ascending = spark.range(0, 40_000, 1, tasks).selectExpr("2020 AS year", "1 AS month", "id AS x")
+    rows = CrossSections.of(ascending, ["x"]).salted.rows()
+    placed = rows.selectExpr("block", "packed[0] AS x").toPandas()
+    assert placed.block.value_counts().between(1_500, 3_500).all()
+    tenths = np.bincount((placed.x[placed.block == 0] // 4_000).astype(int), minlength=10)
+    assert tenths.min() > 0.75 * tenths.mean()
+
+
 def clip_to_quantiles(column):
     return column.clip(*column.quantile([0.01, 0.99]))
 
