@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import CORE_FACTORS, FOLDER, LEADING, MONTH, PREDICTION, RETURN, SECURITY
 from factorloom.frames import no_rows
-from factorloom.functions.values import all_present, double, finite, is_finite
+from factorloom.functions.values import all_present, double, finite, is_finite, quoted
 from factorloom.models.boosting.model import BoostedModel
 from factorloom.operators.cleaning import (
     RETURN_LIMITS,
@@ -98,10 +98,17 @@ def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
 
 
 def scoring_stream(deliveries: DataFrame, model: BoostedModel, output: str) -> StreamJob:
-    """Append a model's score of every identified row to `predictions`, by delivery folder."""
+    """Append a model's score of every identified row to `predictions`, by delivery folder.
+
+    Values are not clipped, since their month is still arriving. They are only rounded to the
+    32 bits of the cleaned panel, so that a value on a bin edge falls where it did in training.
+    """
     spark, location = deliveries.sparkSession, f"{output}/predictions"
     score = model.prediction().cast("float").alias(PREDICTION)
-    scored = drop_unidentified(deliveries).select("row_id", "id", *FOLDER, score)
+    rounded = {name: F.expr(f"float({quoted(name)})") for name in model.features}
+    scored = drop_unidentified(deliveries).withColumns(rounded).select(
+        "row_id", "id", *FOLDER, score
+    )
     writer = append_to(scored, location, FOLDER)
     return StreamJob(
         output, {"predictions": writer}, lambda: read_months(spark, location, scored.schema)

@@ -10,6 +10,7 @@ from factorloom.functions.calendar import month_start_before
 from factorloom.functions.parsing import parse_date, parse_decimal, parse_whole, value_class
 from factorloom.jobs.ingest import clean_dataset, ingest_files, ingest_lines
 from factorloom.operators import cleaning
+from factorloom.plans.ingest import project_by_list
 from tests.support import INF, NAN, panel_of, panel_row, tuples
 
 RAW_DDL = "gvkey int, iid string, excntry string, stock_ret double, me double"
@@ -119,6 +120,18 @@ def test_names_select_the_treatment(name, expected):
     assert cleaning.treatment(name) == expected
 
 
+def test_a_hand_kept_list_selects_only_the_factors_that_it_names(spark, tmp_path):
+    panel = panel_of(spark, [panel_row(1, 202001, a=1.0, b=2.0, c=INF)], "a", "b", "c")
+    listed = small_table(
+        spark, [(" c ",), ("a",), ("a",), ("B",), ("id",), (None,)], "variable string"
+    )
+    panel.write.parquet(str(tmp_path / "stock_panel.parquet"))
+    listed.write.parquet(str(tmp_path / "ratio_list.parquet"))
+    assert tuples(project_by_list(spark, str(tmp_path))) == [
+        (1, 2020, 1, date(2019, 12, 31), 1.0, None)
+    ]
+
+
 def test_rows_without_a_return_shape_quantiles_but_unidentified_rows_do_not(spark):
     rows = [
         panel_row(1, 202001, stock_ret=-2.0, gp_at=0.0, me=INF),

@@ -12,6 +12,7 @@ from factorloom.columns import (
     LINE_SCHEMA,
     PANEL_SCHEMA,
     SCORE_SCHEMA,
+    TREE_FEATURES,
     forecast_schema,
 )
 from factorloom.jobs.boosting import BoostedBacktest
@@ -110,6 +111,9 @@ def test_each_row_is_scored_once_by_the_model_saved_at_first(spark, tiny_data, t
     scored = feed(spark, tiny_data, tmp_path, ["panel_deliveries"], build)
     score = saved_model(str(tmp_path / "out")).prediction().cast("float")
     delivered = drop_unidentified(read_table(spark, tiny_data, "panel_deliveries"))
+    delivered = delivered.withColumns(
+        {name: delivered[name].cast("float") for name in TREE_FEATURES}
+    )
     assert_same_rows(scored, delivered.withColumn("pred_ret_t1", score).select(scored.columns))
 
 
