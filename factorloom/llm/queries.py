@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.llm.embedding_dedup import CollisionSearch, find_similar_vectors
 from factorloom.llm.exact_dedup import mark_exact_duplicates
+from factorloom.llm.mixing import DomainClassifier, plan_mixture
+from factorloom.llm.near_dedup import Similarity, find_near_duplicates
+from factorloom.llm.pieces import PieceTokenizer, decode_pieces, encode_pieces
 from factorloom.llm.quality import resample_by_importance
 from factorloom.llm.sharding import shuffle_into_shards
 from factorloom.sources.tables import read_table
 
 SHARDS = 24
 ID_BYTES = 8
+# Each language's share of the tokens in the training mixture.
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +48,42 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     marked = mark_exact_duplicates(docs, keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they connect."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return find_similar_vectors(embeddings, CollisionSearch(threshold=0.9))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by 80% of their two-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = find_near_duplicates(docs, Similarity(words=2, percent=80))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and whether decoding them gives its text back."""
+    tokenizer = PieceTokenizer.load()
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer)
+    return decode_pieces(encoded, tokenizer, output_col="decoded").select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").alias("n_tokens"),
+        F.expr("decoded <=> text").alias("round_trips"),
+    )
+
+
+def plan_language_mixture(docs: DataFrame) -> DataFrame:
+    """The largest mixture with LANGUAGE_WEIGHTS that repeats no document.
+
+    Rows with a `lang` teach the classifier, which then judges every row by its text alone.
+    """
+    classifier = DomainClassifier.fit(docs, "lang", list(LANGUAGE_WEIGHTS))
+    return plan_mixture(docs, classifier, LANGUAGE_WEIGHTS)
+
+
+def soft_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posterior, and its rate and copies in the training mixture."""
+    return plan_language_mixture(read_table(spark, data_dir, "documents")).drop("row_key")

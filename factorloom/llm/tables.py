@@ -1,7 +1,7 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on an executor."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.frames import broadcast_if_small
 from factorloom.functions.values import quoted
-from factorloom.sources.storage import checkpoint
+from factorloom.sources.storage import checkpoint, new_run_folder
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 128
@@ -53,8 +53,13 @@ def uniform(key: Column | str, purpose: str, seed: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: Column | str, size: int, seed: int = 0) -> DataFrame:
-    """At most `size` rows, drawn uniformly by a hash of `key` and so the same on every run."""
-    return rows.orderBy(uniform(key, "sample", seed), row_hash(rows)).limit(size)
+    """At most `size` rows, drawn uniformly by a hash of `key` and so the same on every run.
+
+    The tasks first thin their rows to a few more than `size` in all, and only those are sorted.
+    """
+    draw = uniform(key, "sample", seed)
+    share = (size + 10 * size**0.5) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw, row_hash(rows)).limit(size)
 
 
 def measured(narrow: DataFrame) -> DataFrame:
@@ -83,3 +88,23 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     within = F.col(name).bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
     return numbered.withColumn(name, F.get(constant(list(starts), "array<bigint>"), part) + within)
+
+
+def repeat_until(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until `done`, writing each round to the shared folder in place of the last.
+
+    A checkpoint would cut the lineage too, but would carry on the optimizer's size estimate, which
+    every self-join squares.
+    """
+    spark, earlier = state.sparkSession, None
+    while True:
+        folder = new_run_folder(spark, "round")
+        state.write.parquet(folder)
+        if earlier is not None:
+            earlier.getFileSystem(spark._jsc.hadoopConfiguration()).delete(earlier, True)
+        state = spark.read.schema(state.schema).parquet(folder)
+        if done(state):
+            return state
+        state, earlier = step(state), spark._jvm.org.apache.hadoop.fs.Path(folder)

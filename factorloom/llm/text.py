@@ -177,25 +177,36 @@ def text_function(
     return F.arrow_udf(apply, data_type).asNondeterministic()
 
 
-def bucket_counts(
-    rows: DataFrame, features: Callable[[pa.Array], list[Hashes]], classes: int, buckets: int
+def sum_batches(
+    rows: DataFrame, tally: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """How often each bucket occurs in each class, over all rows of (text, class from 0).
+    """The sum of an array of fixed shape over all batches of a table.
 
-    Each task sends one table of counts into the shuffle, and `classes * buckets` sums come back.
+    Each task sends one array into the shuffle, cell by cell, and only the total is collected.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(tally, batches), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total[cells]})
+
+    sums = rows.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    total = np.zeros(shape)
+    total.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
+    return total
+
+
+def bucket_counts(
+    rows: DataFrame, features: Callable[[pa.Array], list[Hashes]], classes: int, buckets: int
+) -> np.ndarray:
+    """How often each bucket occurs in each class, over all rows of (text, class from 0)."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros(classes * buckets, np.int64)
-        for batch in batches:
-            texts, first_cell = batch.column(0), batch.column(1).to_numpy() * buckets
-            for run in text_runs(texts):
-                for found in features(texts[run]):
-                    np.add.at(counts, np.repeat(first_cell[run], found.sizes) + found.values, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts[cells]})
-
-    sums = rows.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(classes * buckets, np.int64)
-    counts[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return counts.reshape(classes, buckets)
+        texts, first_cell = batch.column(0), batch.column(1).to_numpy() * buckets
+        for run in text_runs(texts):
+            for found in features(texts[run]):
+                np.add.at(counts, np.repeat(first_cell[run], found.sizes) + found.values, 1)
+        return counts.reshape(classes, buckets)
+
+    return sum_batches(rows, count, (classes, buckets))
