@@ -7,13 +7,20 @@ from factorloom.llm.embedding_dedup import CollisionSearch, find_similar_vectors
 from factorloom.llm.exact_dedup import mark_exact_duplicates
 from factorloom.llm.mixing import DomainClassifier, plan_mixture
 from factorloom.llm.near_dedup import Similarity, find_near_duplicates
+from factorloom.llm.pages import extract_main_text, fit_extractor, in_other_layouts, label_by_markup
 from factorloom.llm.pieces import PieceTokenizer, decode_pieces, encode_pieces
 from factorloom.llm.quality import resample_by_importance
+from factorloom.llm.quotations import format_chats, thread_messages
 from factorloom.llm.sharding import shuffle_into_shards
+from factorloom.llm.tables import bounded_sample
+from factorloom.llm.toxicity import fit_toxicity, score_toxicity
+from factorloom.sources.storage import checkpoint
 from factorloom.sources.tables import read_table
 
 SHARDS = 24
 ID_BYTES = 8
+TRAINING_PAGES = 500
+FOLDS = 5
 # Each language's share of the tokens in the training mixture.
 LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
 
@@ -50,6 +57,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page.
+
+    The model is trained on a sample of the pages, labelled by their own markup, and on their texts
+    in other layouts.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    sample = checkpoint(bounded_sample(pages.select("page_id", "html"), "page_id", TRAINING_PAGES))
+    model = fit_extractor(label_by_markup(sample).unionByName(in_other_layouts(sample)))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, model).select("page_id", "url", "text", n_chars)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group that they connect."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -87,3 +107,16 @@ def plan_language_mixture(docs: DataFrame) -> DataFrame:
 def soft_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language posterior, and its rate and copies in the training mixture."""
     return plan_language_mixture(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+def threaded_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a chat transcript in reply order, without its quotations."""
+    return format_chats(thread_messages(read_table(spark, data_dir, "conversations")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of one fold in five are held out, to judge the model."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
