@@ -1,10 +1,11 @@
 """Small DataFrame helpers that every layer uses."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,10 +36,10 @@ def one_row_a_key(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates)).coalesce(partitions)
 
 
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread an input of a few file splits before costly per-row work; leave a large one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +54,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested list as one literal, which is far cheaper to plan than an array of literals."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from factorloom.functions.values import ordered_list
 from factorloom.operators.summaries import matrix_moments, matrix_quantiles, moments_across_blocks
 from factorloom.sections.arrays import Block
+from factorloom.sections.brackets import quantiles_across_blocks
 from factorloom.sections.panel import CrossSections
-from factorloom.sections.ranges import quantiles_across_blocks
 from factorloom.sections.salting import Salted
 
 WINSOR_LEVELS = (0.01, 0.99)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH
-from factorloom.frames import broadcast_if_small, use_all_cores
+from factorloom.frames import broadcast_if_small
 from factorloom.functions.values import array, clip, double, finite, quoted, text
 from factorloom.operators.accuracy import by_model
 from factorloom.operators.ranking import DECILES
@@ -33,7 +33,7 @@ def _with_monthly(
 
 def _finite_columns(panel: DataFrame, names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     values = (f"{finite(quoted(name))} AS {quoted(name)}" for name in names)
-    return use_all_cores(panel.selectExpr(*carry, *MONTH, *values), *MONTH)
+    return panel.selectExpr(*carry, *MONTH, *values)
 
 
 def approx_quantiles(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.values import ALL_ROWS
 from factorloom.sections.arrays import Block, keyed_table
+from factorloom.sections.brackets import quantiles_across_blocks
 from factorloom.sections.panel import CrossSections, Results
-from factorloom.sections.ranges import quantiles_across_blocks
 from factorloom.sections.salting import Salted
 
 _COUNTED_DDL = "slot long, value_count long"

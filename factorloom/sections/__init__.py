@@ -5,8 +5,8 @@ or hold such a group in one task, once for every column. Here the columns travel
 each cross-section is measured first:
 
 * one that fits a task is shuffled once and handled as a matrix;
-* a larger one is salted into blocks of that size, and its order statistics are found by
-  shuffling each column's distinct values into value ranges (`ranges`).
+* a larger one is salted into blocks of that size. Its ranks come from shuffling each column's
+  distinct values into value `ranges`, and its quantiles from narrowing `brackets`.
 
 Both ways give the same exact results.
 """

@@ -1,33 +1,70 @@
 """Apply a function to groups whose sizes are known to be bounded."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from heapq import heapreplace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.frames import constant
 from factorloom.session import block_cells
 
+# Groups are measured and placed by a number below this one, which bounds what is collected.
+_GROUP_NUMBERS = 4093
+
+
+def _task_count(rows: DataFrame, cells: int) -> int:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(cells / block_cells(spark) / cores))
+
+
+def hashed(rows: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
+    """Shuffle rows of about `cells` numbers in all, for groups much smaller than a task."""
+    return rows.repartition(_task_count(rows, cells), *keys)
+
+
+def group_number(keys: Sequence[str]) -> Column:
+    """A hash of a row's group that few other groups share."""
+    return F.pmod(F.hash(*keys), F.lit(_GROUP_NUMBERS))
+
+
+def placed(rows: DataFrame, keys: Sequence[str], cells: Mapping[int, int]) -> DataFrame:
+    """Shuffle rows by their measured `cells` for each `group_number`, so that tasks get even loads.
+
+    The largest group goes first, and each goes to the task that has least so far.
+    """
+    loads = [(0, task) for task in range(_task_count(rows, sum(cells.values())))]
+    tasks = [0] * _GROUP_NUMBERS
+    for number in sorted(cells, key=lambda number: (-cells[number], number)):
+        load, tasks[number] = loads[0]
+        heapreplace(loads, (load + cells[number], tasks[number]))
+    return rows.repartitionById(len(loads), F.get(constant(tasks, "array<int>"), group_number(keys)))
+
 
 def _groups(table: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:
     codes = np.array([table[key].chunk(0).dictionary_encode("encode").indices for key in keys])
+    if not codes.any():
+        yield table
+        return
     order = np.lexsort(codes)
     for rows in np.split(order, np.flatnonzero(np.diff(codes[:, order]).any(axis=0)) + 1):
         yield table.take(rows)
 
 
 def map_groups(
-    rows: DataFrame,
+    shuffled: DataFrame,
     keys: Sequence[str],
-    cells: int,
     work: Callable[[pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Like `groupBy(keys).applyInArrow(work)`, for rows that hold about `cells` numbers in all.
+    """Like `groupBy(keys).applyInArrow(work)`, for rows that `hashed` or `placed` has shuffled.
 
-    The shuffle is sized so that a task can take in its whole partition before it answers. That
+    Those size the shuffle so that a task can take in its whole partition before it answers. That
     saves sorting wide rows, and it avoids sending large amounts in both directions of a worker's
     socket at once, which can stall for good on some Linux kernels.
     """
@@ -39,7 +76,4 @@ def map_groups(
             for group in _groups(partition, keys):
                 yield from work(group).to_batches()
 
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    waves = max(1, ceil(cells / block_cells(spark) / cores))
-    return rows.repartition(waves * cores, *keys).mapInArrow(run, schema)
+    return shuffled.mapInArrow(run, schema)

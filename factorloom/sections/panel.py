@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from factorloom.columns import MONTH
 from factorloom.functions.values import array, quoted, text, unpacked
 from factorloom.sections.arrays import PACKED, Block, Step, from_block, keyed_table, pack, to_block
-from factorloom.sections.grouping import map_groups
+from factorloom.sections.grouping import map_groups, placed
 from factorloom.sections.salting import SALT_COLUMNS, Salted, salt_large_groups
 from factorloom.session import block_cells
 
@@ -39,7 +39,7 @@ class CrossSections:
     keys: tuple[str, ...]
     names: tuple[str, ...]
     whole: DataFrame
-    whole_cells: int
+    whole_cells: Mapping[int, int]
     salted: Salted | None
     steps: tuple[Step, ...] = ()
 
@@ -67,9 +67,8 @@ class CrossSections:
         row_cells = len(names) * growth + len(rows.columns)
         most_rows = max(1, block_cells(rows.sparkSession) // row_cells)
         whole, whole_rows, salted = salt_large_groups(rows, keys, most_rows)
-        return cls(
-            tuple(keys), tuple(names), whole, whole_rows * (len(names) + len(rows.columns)), salted
-        )
+        cells = {group: size * (len(names) + len(rows.columns)) for group, size in whole_rows.items()}
+        return cls(tuple(keys), tuple(names), whole, cells, salted)
 
     @property
     def width(self) -> int:
@@ -81,10 +80,8 @@ class CrossSections:
         return f"{array(map(text, self.names))}[int({slot})]"
 
     def _map_whole(self, work: Callable[[Block], pa.Table], schema: StructType) -> DataFrame:
-        steps = self.steps
-        return map_groups(
-            self.whole, self.keys, self.whole_cells, lambda rows: work(_apply(steps, rows)), schema
-        )
+        steps, shuffled = self.steps, placed(self.whole, self.keys, self.whole_cells)
+        return map_groups(shuffled, self.keys, lambda rows: work(_apply(steps, rows)), schema)
 
     def transform(self, step: Step, across_blocks: Callable[[Salted], Salted]) -> CrossSections:
         """Replace the values: by `step` in a whole cross-section, else by `across_blocks`."""
@@ -152,10 +149,7 @@ class CrossSections:
 
     def long(self, name: str, value: str) -> DataFrame:
         """One row for each row and packed column, with the column's name and its value."""
-        cells = (
-            self.packed()
-            .selectExpr(f"* EXCEPT ({PACKED})", unpacked(PACKED, "cell"))
-        )
+        cells = self.packed().selectExpr(f"* EXCEPT ({PACKED})", unpacked(PACKED, "cell"))
         return cells.selectExpr(
             "* EXCEPT (slot, cell)", f"{self.name_of()} AS {name}", f"cell AS {value}"
         )

@@ -1,49 +1,45 @@
-"""Exact ranks and quantiles of cross-sections that span many tasks.
+"""Exact ranks of cross-sections that span many tasks.
 
 Each column's values are divided into ranges of about equal size. Every block reports its distinct
 values and their counts range by range, so a value that fills a third of the table costs one entry
 a block. A task then needs to see only one range of one column at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from factorloom.frames import broadcast_if_small
-from factorloom.functions.values import array, double, ordered_list
 from factorloom.sections.arrays import Block, flatten, keyed_table, to_lists
-from factorloom.sections.grouping import map_groups
+from factorloom.sections.grouping import hashed, map_groups
 from factorloom.sections.salting import Salted
 from factorloom.session import block_cells
 
 _RANGE = ("section", "slot", "value_range")
 _RANGE_DDL = "section int, slot long, value_range long"
-_WANTED_RANGE_BYTES = 64
 
 
-def _range_rows(salted: Salted) -> int:
+def range_rows(salted: Salted) -> int:
+    """How many values of one column a task takes at a time."""
     return max(1, block_cells(salted.blocks.sparkSession) // 4)
 
 
 def _with_boundaries(salted: Salted, width: int) -> Salted:
     """Blocks whose figures are range boundaries, read off the first block of their section.
 
-    The boundaries only balance the work and have no effect on any result.
+    The boundaries only balance the work and have no effect on any result. There are no more ranges
+    than that block has rows, so the blocks' reports never outgrow the table itself.
     """
-    range_rows = _range_rows(salted)
+    most = range_rows(salted)
 
     def choose(sample: Block) -> pa.Table:
-        ranges = -(-sample.rows["section_rows"][0].as_py() // range_rows)
+        ranges = min(-(-sample.rows["section_rows"][0].as_py() // most), len(sample.values))
         picked = np.sort(sample.values, axis=0)[np.arange(1, ranges) * len(sample.values) // ranges]
         return keyed_table(sample.rows, ["section"], {"figures": picked.T.reshape(1, -1)})
 
     chosen = salted.first_blocks().map_blocks(choose, "section int, figures array<double>")
-    return salted.with_figures(
-        chosen, (salted.row_count // range_rows + salted.section_count) * width
-    )
+    return salted.with_figures(chosen, (salted.row_count // most + salted.section_count) * width)
 
 
 def _count_values(block: Block) -> pa.Table:
@@ -117,60 +113,6 @@ def rank_across_blocks(
         return finish(columns.T, spans.sum(axis=1))
 
     counted = _value_counts(_with_boundaries(salted, width))
+    by_range = hashed(counted, _RANGE, 2 * salted.row_count * width)
     ddl = f"{_RANGE_DDL}, block int, span double, ranks array<double>"
-    return salted.combine(
-        map_groups(counted, _RANGE, 2 * salted.row_count * width, rank_range, ddl), rank_block
-    )
-
-
-def quantiles_across_blocks(salted: Salted, width: int, levels: Sequence[float]) -> DataFrame:
-    """(`section`, `slot`, `value_count`, `quantiles`), interpolated linearly.
-
-    The sizes of the ranges tell which of them hold a wanted position; only those are shuffled.
-    """
-
-    def pick(counted: pa.Table) -> pa.Table:
-        distinct, ties, _ = _merge(counted)
-        position = np.multiply(levels, counted["value_count"][0].as_py() - 1)
-        starts = counted["below"][0].as_py() + np.r_[0, ties.cumsum()]
-        inside = np.r_[np.nan, distinct, np.nan]
-        found = {
-            "level": np.arange(len(levels)),
-            "fraction": position % 1,
-            "lower": inside[starts.searchsorted(np.floor(position), side="right")],
-            "upper": inside[starts.searchsorted(np.ceil(position), side="right")],
-        }
-        return keyed_table(counted, ["section", "slot", "value_count"], found)
-
-    bounded = _with_boundaries(salted, width)
-    column = Window.partitionBy("section", "slot")
-    holds_a_position = f"""exists({array(map(double, levels))}, p ->
-        ceil(p * (value_count - 1)) >= below AND floor(p * (value_count - 1)) < below + rows)"""
-    wanted = (
-        bounded.map_blocks(
-            lambda block: _count_values(block).select([*_RANGE, "rows"]), f"{_RANGE_DDL}, rows long"
-        )
-        .groupBy(*_RANGE)
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("below", F.sum("rows").over(column.orderBy("value_range")) - F.col("rows"))
-        .withColumn("value_count", F.sum("rows").over(column))
-        .where(f"if(value_count = 0, value_range = 0, rows > 0 AND {holds_a_position})")
-        .drop("rows")
-    )
-    most_ranges = salted.section_count * width * 2 * len(levels)
-    counted = (
-        _value_counts(bounded)
-        .join(broadcast_if_small(wanted, most_ranges * _WANTED_RANGE_BYTES), list(_RANGE))
-    )
-    cells = 2 * min(most_ranges * _range_rows(salted), salted.row_count * width)
-    ddl = (
-        "section int, slot long, value_count long, "
-        "level long, fraction double, lower double, upper double"
-    )
-    return (
-        map_groups(counted, _RANGE, cells, pick, ddl)
-        .groupBy("section", "slot", "value_count", "level")
-        .agg(F.expr("max(lower) + (max(upper) - max(lower)) * max(fraction) AS quantile"))
-        .groupBy("section", "slot", "value_count")
-        .agg(F.expr(f"{ordered_list('level', 'quantile')} AS quantiles"))
-    )
+    return salted.combine(map_groups(by_range, _RANGE, rank_range, ddl), rank_block)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from factorloom.frames import broadcast_if_small
 from factorloom.functions.values import quoted
 from factorloom.sections.arrays import Block, Step, flatten, from_block, keyed_table, to_block
+from factorloom.sections.grouping import group_number
 from factorloom.sources.storage import checkpoint
 
 SALT_COLUMNS = ("section", "section_rows", "block")
@@ -131,8 +132,8 @@ def _salt(large: DataFrame, columns: Sequence[str], block_rows: int) -> DataFram
 
 def salt_large_groups(
     rows: DataFrame, keys: Sequence[str], most_rows: int
-) -> tuple[DataFrame, int, Salted | None]:
-    """The rows of the groups of at most `most_rows`, their number, and the larger groups.
+) -> tuple[DataFrame, dict[int, int], Salted | None]:
+    """The rows of the groups of at most `most_rows`, their count by `group_number`, and the rest.
 
     Measuring reads only the key columns. Blocks aim at half the limit, to leave room for chance.
     """
@@ -141,15 +142,15 @@ def salt_large_groups(
         F.expr("count(*) AS section_rows"),
         F.expr(f"if(count(*) > {most_rows}, ceil(2 * count(*) / {most_rows}), NULL) AS blocks"),
     )
-    small_rows, large_rows, section_count, block_count = (
-        sizes.selectExpr(
-            "coalesce(sum(section_rows) FILTER (WHERE blocks IS NULL), 0)",
-            "sum(section_rows) FILTER (WHERE blocks IS NOT NULL)",
-            "count(blocks)",
-            "sum(blocks)",
-        )
-        .first()
+    measured = sizes.groupBy(group_number([f"section_key.{key}" for key in keys])).agg(
+        F.expr("sum(if(blocks IS NULL, section_rows, 0))"),
+        F.expr("sum(if(blocks IS NULL, 0, section_rows))"),
+        F.expr("count(blocks)"),
+        F.expr("sum(coalesce(blocks, 0))"),
     )
+    figures = np.array(measured.collect(), np.int64).reshape(-1, 5)
+    small_rows = {number: count for number, count in figures[:, :2].tolist() if count}
+    large_rows, section_count, block_count = figures[:, 2:].sum(axis=0).tolist()
     if not section_count:
         return rows, small_rows, None
 
@@ -164,5 +165,5 @@ def salt_large_groups(
     )
     salted = Salted(checkpoint(blocks), large.schema, index, section_count, block_count, large_rows)
     if not small_rows:
-        return rows.limit(0), 0, salted
+        return rows.limit(0), small_rows, salted
     return keyed.join(lookup, "section_key", "left_anti").drop("section_key"), small_rows, salted

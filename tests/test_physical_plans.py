@@ -40,16 +40,13 @@ def test_only_the_folders_and_columns_of_a_window_are_read(spark, tmp_path):
 )
 def test_chained_transforms_share_one_shuffle_of_the_rows(spark, tiny_data, query, shuffles):
     plan = executed(query(spark, tiny_data))
-    assert len(re.findall(r"Exchange \w+partitioning", plan)) == shuffles
+    assert len(re.findall(r"Exchange (?:\w+partitioning|shufflepartitionid)", plan)) == shuffles
     assert plan.count("InArrow") == 1
 
 
 def test_top_portfolios_are_trimmed_before_the_shuffle(spark, tiny_data):
-    assert len(
-        re.findall(
-            "WindowGroupLimit.*Partial", executed(portfolios.top_n_portfolio(spark, tiny_data))
-        )
-    ) == 2
+    plan = executed(portfolios.top_n_portfolio(spark, tiny_data))
+    assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
 
 
 def revise(panel):
@@ -71,33 +68,37 @@ def link(panel):
 
 
 @pytest.mark.parametrize(
-    "join",
+    ("join", "matched"),
     [
-        alignment.with_next_return,
-        lambda panel: alignment.with_later_returns(panel, {"soon": 1, "late": 12}),
-        lambda panel: alignment.with_shifted_ratios(panel, ["gp_at"]),
-        lambda panel: alignment.with_future_ratios(panel, ["gp_at"]),
-        lambda panel: alignment.with_ratio_targets(panel, ["gp_at"]),
-        link,
-        revise,
+        (alignment.with_next_return, "stock_ret_t1"),
+        (lambda panel: alignment.with_later_returns(panel, {"soon": 1, "late": 4}), "late"),
+        (lambda panel: alignment.with_shifted_ratios(panel, ["gp_at"]), "gp_at_lead4"),
+        (lambda panel: alignment.with_future_ratios(panel, ["gp_at"]), "gp_at_lead4"),
+        (lambda panel: alignment.with_ratio_targets(panel, ["gp_at"]), "gp_at_lead4"),
+        (link, "cik"),
+        (revise, "nullif(origin, 'original')"),
     ],
     ids=["next_return", "horizons", "shifted", "future", "targets", "links", "revisions"],
 )
-def test_a_key_that_holds_a_third_of_the_rows_is_split(spark, configure, join):
+def test_a_key_that_is_hot_on_both_sides_is_split(spark, configure, join, matched):
+    """Security 0 has a third of the rows, in two months that lie four months apart."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1.5)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    panel = spark.range(0, 9_000, 1, 6).selectExpr(
-        *(f"if(id % 3 = 0, 0, id) AS {name}" for name in ("id", "gvkey")),
+    month = "int(if(id < 400, 1 + 4 * (id % 2), 1 + id % 5))"
+    panel = spark.range(1_200).repartition(6).selectExpr(
+        *(f"if(id < 400, 0, id DIV 5) AS {name}" for name in ("id", "gvkey")),
         *(
-            f"date_add(DATE '2020-01-20', int(id % 3)) AS {name}"
+            f"make_date(2020, {month}, 20) AS {name}"
             for name in ("date", "ret_eom", "char_date", "char_eom")
         ),
         *(f"sin(id + {slot}) AS {name}" for slot, name in enumerate(("stock_ret", *CORE_FACTORS))),
         "'01' AS iid",
         "'XAA' AS excntry",
         "2020 AS year",
-        "1 AS month",
+        f"{month} AS month",
     )
-    assert "skew=true" in executed(join(checkpoint(panel)))
+    joined = join(checkpoint(panel))
+    assert "skew=true" in executed(joined)
+    assert joined.where(f"{matched} IS NOT NULL").count() >= 160
