@@ -1,6 +1,6 @@
-"""Squared-error boosted trees, fitted from histograms that Spark adds up over blocks of rows.
+"""Squared-error boosted trees, fitted from histograms that Spark adds up over partitions of rows.
 
 MLlib's `GBTRegressor` has no missing values, leaf penalty or patience, and it scans the data for
 every level of every tree of every model. Stability selection alone needs a hundred models of more
-than a hundred trees each. Here one scan serves all models of a job and several trees of each.
+than a hundred trees each. Here one scan serves all models of a job.
 """
