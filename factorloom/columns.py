@@ -19,6 +19,8 @@ MONTH = ("year", "month")
 FOLDER = ("folder_year", "folder_month")
 SECURITY = ("gvkey", "iid", "excntry")
 SECURITY_MONTH = SECURITY + MONTH
+ROW_KEYS = ("id", *MONTH)
+EXPORT = "export_name"
 RETURN = "stock_ret"
 NEXT_RETURN = "stock_ret_t1"
 PREDICTION = "pred_ret_t1"
@@ -105,11 +107,14 @@ DELIVERY_SCHEMA = schema_of(
 )
 
 
-def panel_schema(names: Iterable[str]) -> StructType:
+def panel_schema(names: Iterable[str], id_type: DataType = LongType()) -> StructType:
     """The schema of a panel with these columns: all but the leading ones are factors."""
-    return schema_of(**{name: LEADING_TYPES.get(name, DoubleType()) for name in names})
+    leading = LEADING_TYPES | {"id": id_type}
+    return schema_of(**{name: leading.get(name, DoubleType()) for name in names})
 
 
-def forecast_schema(models: Iterable[str] = FORECAST_MODELS) -> StructType:
+def forecast_schema(
+    models: Iterable[str] = FORECAST_MODELS, id_type: DataType = LongType()
+) -> StructType:
     """What portfolio evaluation reads: security, month, realized return and one column a model."""
-    return schema_of(id=LongType(), **_MONTH_TYPES, **doubles([RETURN, *models]))
+    return schema_of(id=id_type, **_MONTH_TYPES, **doubles([RETURN, *models]))

@@ -115,20 +115,22 @@ def leg_returns(portfolios: DataFrame) -> DataFrame:
 def monthly_turnover(holdings: DataFrame, count_full_turnover: bool = False) -> DataFrame:
     """The share of each leg that is gone in the next calendar month.
 
-    Repeated ids multiply; their counts are multiplied rather than their rows paired. A month that
-    retains nothing has null turnover, unless `count_full_turnover` is set and the leg goes on.
+    Repeated ids multiply; their counts are multiplied rather than their rows paired. A holding
+    without an id is never retained. A month that retains nothing has null turnover, unless
+    `count_full_turnover` is set and the leg goes on.
     """
 
     def next_month(value: str, partition: str) -> str:
         frame = f"ORDER BY {month_index()} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
         return f"max({value}) OVER (PARTITION BY {partition} {frame})"
 
+    next_copies = next_month("if(id IS NULL, 0, copies)", "model, leg, id")
     counted = f"{next_month('held', 'model, leg')} > 0" if count_full_turnover else "retained > 0"
     return (
         holdings.where("leg IS NOT NULL")
         .groupBy("model", "leg", *MONTH, "id")
         .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"coalesce({next_month('copies', 'model, leg, id')}, 0) AS next_copies")
+        .selectExpr("*", f"coalesce({next_copies}, 0) AS next_copies")
         .groupBy("model", "leg", *MONTH)
         .agg(F.expr("sum(copies) AS held"), F.expr("sum(copies * next_copies) AS retained"))
         .selectExpr("*", f"if({counted}, (held - retained) / held, NULL) AS turnover")

@@ -1,93 +1,131 @@
 """Turn numbered CSV lines into typed panel rows, and account for the lines that are no such row.
 
-Lines are (`file_id`, `line_no`, `line`). Line 1 of a file is its header; every comma separates two
-fields, quotes mean nothing, and fields stand in the order of the declared layout.
+Lines are (`file_id`, `line_no`, `line`), and line 1 of a file is its header.
 """
 
+import csv
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from factorloom.columns import CORE_COLUMNS, PANEL_SCHEMA, panel_schema
 from factorloom.frames import small_table
-from factorloom.functions.parsing import parse_as, parse_month, parse_whole, parse_year, value_class
+from factorloom.functions.parsing import parse_as, parse_month, parse_year, value_class
 from factorloom.functions.values import quoted, text
 
 VALUE_CLASSES = ("empty", "date", "whole", "decimal", "other")
 
-_FIELD_COUNT = "(octet_length(line) - octet_length(replace(line, ',')) + 1)"
+_COMMA_COUNT = "octet_length(line) - octet_length(replace(line, ','))"
+# A comma and the field after it, which is either wholly in quotes or runs to the next comma.
+_NEXT_FIELD = text(r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)')
+_IN_QUOTES = text(r'(?s)\A *"(.*)" *\z')
 
 
-def _early_field(layout: StructType, name: str) -> str:
-    """One field, without splitting the rest of the line."""
-    position = layout.names.index(name)
-    return f"trim(get(split(line, ',', {position + 2}), {position}))"
+@dataclass(frozen=True)
+class LineFormat:
+    """The fields of a line in order, and SQL for reading them.
 
+    In the `plain` format of the panel's feed every comma separates two fields and whole numbers
+    have no sign. Otherwise signs are allowed, and a field may stand in quotes.
+    """
 
-def _is_header(layout: StructType) -> str:
-    return f"{_early_field(layout, layout.names[0])} = {text(layout.names[0])}"
+    layout: StructType = field(default_factory=lambda: PANEL_SCHEMA)
+    plain: bool = True
 
+    def fields(self, at_least: int | None = None) -> str:
+        """The line's fields without their quotes: all, or perhaps only `at_least` the first."""
+        split = f"split(line, ',', {at_least + 1 if at_least else -1})"
+        unquoted = f"""transform(regexp_extract_all(concat(',', line), {_NEXT_FIELD}),
+            field -> replace(regexp_replace(field, {_IN_QUOTES}, '$1'), '""', '"'))"""
+        return split if self.plain else f"""if(contains(line, '"'), {unquoted}, {split})"""
 
-def _rejection_reason(layout: StructType) -> str:
-    return f"""CASE
-        WHEN trim(line) = '' THEN 'blank'
-        WHEN {_FIELD_COUNT} != {len(layout)} THEN 'field_count'
-        WHEN {_is_header(layout)} THEN 'repeated_header'
-        WHEN {parse_whole(_early_field(layout, "id"))} IS NULL THEN 'bad_id'
-        WHEN {parse_year(_early_field(layout, "year"))} IS NULL THEN 'bad_year'
-        WHEN {parse_month(_early_field(layout, "month"))} IS NULL THEN 'bad_month'
-    END"""
+    def field_count(self) -> str:
+        """The number of fields."""
+        return f"({_COMMA_COUNT} + 1)" if self.plain else f"size({self.fields()})"
+
+    def early_field(self, name: str) -> str:
+        """One field, without splitting the rest of the line."""
+        position = self.layout.names.index(name)
+        return f"trim(get({self.fields(position + 1)}, {position}))"
+
+    def parse(self, name: str, written: str) -> str:
+        """A trimmed field as the type of the named column."""
+        return parse_as(written, self.layout[name].dataType, signed=not self.plain)
+
+    def is_header(self) -> str:
+        """Whether the line begins as the header does."""
+        return f"{self.early_field(self.layout.names[0])} = {text(self.layout.names[0])}"
+
+    def rejection_reason(self) -> str:
+        """The line's first fault, or null."""
+        return f"""CASE
+            WHEN trim(line) = '' THEN 'blank'
+            WHEN {self.field_count()} != {len(self.layout)} THEN 'field_count'
+            WHEN {self.is_header()} THEN 'repeated_header'
+            WHEN {self.parse("id", self.early_field("id"))} IS NULL THEN 'bad_id'
+            WHEN {parse_year(self.early_field("year"))} IS NULL THEN 'bad_year'
+            WHEN {parse_month(self.early_field("month"))} IS NULL THEN 'bad_month'
+        END"""
+
+
+PANEL_FEED = LineFormat()
 
 
-def header_layout(lines: DataFrame) -> StructType:
-    """The layout that the files' header declares; fails unless all files have the same one."""
+def header_format(lines: DataFrame, id_type: DataType = LongType()) -> LineFormat:
+    """The format that the files' header declares; fails unless all files have the same one."""
     headers = lines.where("line_no = 1").select("line").distinct().take(2)
     if len(headers) != 1:
         raise ValueError("Expected CSV files that all begin with the same header")
-    return panel_schema(name.strip() for name in headers[0].line.split(","))
+    (names,) = csv.reader(headers[0], skipinitialspace=True)
+    return LineFormat(panel_schema((name.strip() for name in names), id_type), plain=False)
 
 
 def accepted_records(
-    lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS, layout: StructType = PANEL_SCHEMA
+    lines: DataFrame,
+    columns: Sequence[str] = CORE_COLUMNS,
+    form: LineFormat = PANEL_FEED,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The typed `columns` of every complete line that has an id and a month.
+    """The typed `columns` of every complete line that has an id and a month, and its own `carry`.
 
     A fault in any other field makes only that field null. Works on streams too.
     """
 
     def typed(name: str) -> str:
-        field = f"trim(fields[{layout.names.index(name)}])"
-        return f"{parse_as(field, layout[name].dataType)} AS {quoted(name)}"
+        written = f"trim(fields[{form.layout.names.index(name)}])"
+        return f"{form.parse(name, written)} AS {quoted(name)}"
 
     return (
-        lines.where(f"line_no > 1 AND {_rejection_reason(layout)} IS NULL")
-        .selectExpr("split(line, ',') AS fields")
-        .selectExpr(*map(typed, columns))
+        lines.where(f"line_no > 1 AND {form.rejection_reason()} IS NULL")
+        .selectExpr(f"{form.fields()} AS fields", *carry)
+        .selectExpr(*map(typed, columns), *carry)
     )
 
 
-def rejected_lines(lines: DataFrame, layout: StructType = PANEL_SCHEMA) -> DataFrame:
+def rejected_lines(lines: DataFrame, form: LineFormat = PANEL_FEED) -> DataFrame:
     """The lines that `accepted_records` leaves out, unchanged, each with its first fault."""
     return (
         lines.where("line_no > 1")
         .selectExpr(
             "file_id",
             "line_no",
-            f"{_rejection_reason(layout)} AS reason",
-            f"{_FIELD_COUNT} AS field_count",
+            f"{form.rejection_reason()} AS reason",
+            f"{form.field_count()} AS field_count",
             "line",
         )
         .where("reason IS NOT NULL")
     )
 
 
-def profile_fields(lines: DataFrame, layout: StructType = PANEL_SCHEMA) -> DataFrame:
+def profile_fields(lines: DataFrame, form: LineFormat = PANEL_FEED) -> DataFrame:
     """Count each field position's values by class, and infer the narrowest type that holds all."""
+    is_complete = f"{form.field_count()} = {len(form.layout)}"
     counts = (
-        lines.where(f"line_no > 1 AND {_FIELD_COUNT} = {len(layout)} AND NOT {_is_header(layout)}")
-        .selectExpr("posexplode(split(line, ',')) AS (slot, field)")
+        lines.where(f"line_no > 1 AND {is_complete} AND NOT {form.is_header()}")
+        .selectExpr(f"posexplode({form.fields()}) AS (slot, field)")
         .selectExpr("slot + 1 AS position", f"{value_class('trim(field)')} AS class")
         .groupBy("position")
         .agg(*(F.expr(f"count_if(class = '{name}') AS {name}_count") for name in VALUE_CLASSES))
@@ -99,7 +137,7 @@ def profile_fields(lines: DataFrame, layout: StructType = PANEL_SCHEMA) -> DataF
         ELSE 'double'
     END"""
     positions = small_table(
-        lines.sparkSession, enumerate(layout.names, 1), "position int, column_name string"
+        lines.sparkSession, enumerate(form.layout.names, 1), "position int, column_name string"
     )
     return (
         positions.join(counts, "position", "left")

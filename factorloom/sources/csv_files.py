@@ -1,14 +1,15 @@
 """Headered CSV: lossless export and read-back, and tolerant reading of other people's files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from factorloom.columns import ROW_KEYS
 from factorloom.frames import broadcast_if_small, require_columns
 from factorloom.functions.parsing import parse_as
-from factorloom.functions.values import quoted
+from factorloom.functions.values import quoted, text
 from factorloom.sources.storage import checkpoint
 
 _DIALECT = {
@@ -41,22 +42,44 @@ def write_csv(
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read back, value for value, what `write_csv` wrote."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
-    return reader.csv(location).selectExpr(*map(quoted, schema.names))
+    """Read back, value for value, what `write_csv` wrote.
 
+    Only text can hold a line break, so files without text columns are read in many splits.
+    """
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    reader = spark.read.options(**_DIALECT, multiLine=has_text, nullValue=_NULL_MARKER)
+    return reader.csv(location, schema).selectExpr(*map(quoted, schema.names))
+
+
+def _typed(field: StructField, is_key: bool) -> str:
+    written = f"trim({quoted(field.name)})"
+    value = parse_as(written, field.dataType)
+    complaint = f"raise_error(concat({text(f'Unreadable {field.name} in CSV: ')}, {written}))"
+    return f"coalesce({value}, if({written} != '', {complaint}, NULL))" if is_key else value
 
-def scan_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+
+def scan_csv(
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    keys: Collection[str] = ROW_KEYS,
+    exact_text: bool = False,
+) -> DataFrame:
     """Take the columns of `schema`, by name, from any headered CSV; fail if one is absent.
 
     Fields are read as text and then parsed, since inference would turn the issue code `01` and
-    the date `20150131` into integers. Unreadable fields become null.
+    the date `20150131` into integers. An unreadable field becomes null, but among the `keys` it
+    stops the job. With `exact_text`, text keeps its padding and line breaks and `""` differs from
+    null, at the price that a file cannot be split over tasks.
     """
-    fields = spark.read.csv(location, header=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(multiLine=True, nullValue=_NULL_MARKER) if exact_text else spark.read
+    fields = reader.csv(location, header=True, escape='"', enforceSchema=False)
     require_columns(fields.columns, schema.names, location)
     return fields.selectExpr(
         *(
-            f"{parse_as(f'trim({quoted(field.name)})', field.dataType)} AS {quoted(field.name)}"
+            quoted(field.name)
+            if exact_text and isinstance(field.dataType, StringType)
+            else f"{_typed(field, field.name in keys)} AS {quoted(field.name)}"
             for field in schema
         )
     )

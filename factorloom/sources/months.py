@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.columns import FOLDER, MONTH
-from factorloom.frames import no_rows
+from factorloom.columns import EXPORT, FOLDER, MONTH
+from factorloom.frames import no_rows, stack
 from factorloom.functions.calendar import month_key
 from factorloom.functions.values import quoted
 from factorloom.session import setting
-from factorloom.sources.storage import exists, read_note, write_note
+from factorloom.sources.storage import exists, rewrite_in_place
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -32,6 +32,11 @@ def in_months(months: Iterable[int], keys: Sequence[str] = MONTH) -> str:
     return f"({' OR '.join(years) or 'false'})"
 
 
+def month_folder(root: str, month: int, keys: Sequence[str] = MONTH) -> str:
+    """Where a dataset keeps the month with this yyyyMM number."""
+    return f"{root}/{keys[0]}={month // 100}/{keys[1]}={month % 100}"
+
+
 def read_months(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """A stored dataset in its declared column order; empty if nothing was stored yet."""
     if not exists(spark, root):
@@ -87,7 +92,7 @@ def write_empty_months(
 ) -> None:
     """Replace stored months by a file without rows, which `write_months` has no way to say."""
     for month in months:
-        folder = f"{root}/{keys[0]}={month // 100}/{keys[1]}={month % 100}"
+        folder = month_folder(root, month, keys)
         if exists(like.sparkSession, folder):
             like.drop(*keys).limit(0).write.parquet(folder, mode="overwrite")
 
@@ -99,20 +104,38 @@ def update_months(
     months: Iterable[int],
     change: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace stored months by a `change` of their own rows; it must be harmless to repeat.
+    """Replace stored months by a `change` of their own rows; it must be harmless to repeat."""
+    rewrite_in_place(
+        spark,
+        f"{root}/_update",
+        lambda: change(read_months(spark, root, schema).where(in_months(months))),
+        lambda changed: write_months(changed, root),
+    )
+
+
+def replace_exports(rows: DataFrame, root: str, exports: DataFrame) -> None:
+    """Store `rows` in place of whatever the dataset holds of the named `exports`.
 
-    A stop while folders are being swapped could lose the only copy of a month. The new rows are
-    therefore completed in `_update` first, and the next update begins by finishing the swap.
+    Both tables have the column `export_name`. Rows of other exports stay, with all their columns,
+    and only the months that the named exports touch or touched before are written.
     """
-    staged, state = f"{root}/_update/rows", f"{root}/_update/state"
-
-    def swap() -> None:
-        write_months(spark.read.schema(schema).parquet(staged), root)
-        write_note(spark, state, "swapped")
-
-    if read_note(spark, state) == "staged":
-        swap()
-    changed = change(read_months(spark, root, schema).where(in_months(months)))
-    changed.write.parquet(staged, mode="overwrite")
-    write_note(spark, state, "staged")
-    swap()
+    spark, touched = rows.sparkSession, set()
+
+    def merged() -> DataFrame:
+        replaced = read_months(spark, root, rows.schema).join(exports, EXPORT, "left_semi")
+        touched.update(months_of(replaced), months_of(rows))
+        folders = [month_folder(root, month) for month in touched]
+        if not (folders := [folder for folder in folders if exists(spark, folder)]):
+            return rows
+        stored = spark.read.options(basePath=root, mergeSchema=True).parquet(*folders)
+        others = stack([rows.limit(0), stored]).join(exports, EXPORT, "left_anti")
+        return stack([rows, others])
+
+    def swap(changed: DataFrame) -> None:
+        write_months(changed, root)
+        write_empty_months(changed, root, touched.difference(months_of(changed)))
+
+    if exists(spark, root):
+        rewrite_in_place(spark, f"{root}/_update", merged, swap)
+    else:
+        write_months(rows, root)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +57,24 @@ def write_note(spark: SparkSession, location: str, note: str) -> None:
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The line that `write_note` left, if it finished."""
     return spark.read.text(location).first().value if is_complete(spark, location) else None
+
+
+def rewrite_in_place(
+    spark: SparkSession, work: str, change: Callable[[], DataFrame], swap: Callable[[DataFrame], None]
+) -> None:
+    """Let `swap` write a `change` over the very files that it is made from.
+
+    A stop during the swap could lose the only copy of some rows. The new rows are therefore
+    completed in the folder `work` first, and the next rewrite begins by finishing the swap.
+    """
+    staged, state = f"{work}/rows", f"{work}/state"
+
+    def finish() -> None:
+        swap(spark.read.parquet(staged))
+        write_note(spark, state, "swapped")
+
+    if read_note(spark, state) == "staged":
+        finish()
+    change().write.parquet(staged, mode="overwrite")
+    write_note(spark, state, "staged")
+    finish()

@@ -1,7 +1,7 @@
 """Input tables: by name from a data folder (`<name>.parquet`), or from any location."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from factorloom.columns import panel_schema
 from factorloom.frames import require_columns
@@ -38,11 +38,12 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return table.selectExpr(*map(quoted, schema.names))
 
 
-def read_any_panel(spark: SparkSession, location: str) -> DataFrame:
-    """A panel with whatever factors it has, from headered CSV or from Parquet."""
+def read_any_panel(spark: SparkSession, location: str, id_type: DataType = LongType()) -> DataFrame:
+    """A panel with whatever factors it has, from Parquet or from headered CSV with such ids."""
     if not _is_csv(spark, location):
         return spark.read.parquet(location)
-    return scan_csv(spark, location, panel_schema(spark.read.csv(location, header=True).columns))
+    names = spark.read.csv(location, header=True).columns
+    return scan_csv(spark, location, panel_schema(names, id_type))
 
 
 def stream_parquet(

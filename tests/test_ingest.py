@@ -3,15 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StringType
 
-from factorloom.columns import PANEL_SCHEMA
+from factorloom.columns import CORE_COLUMNS, PANEL_SCHEMA
 from factorloom.frames import small_table
 from factorloom.functions.calendar import month_start_before
 from factorloom.functions.parsing import parse_date, parse_decimal, parse_whole, value_class
-from factorloom.jobs.ingest import clean_dataset, ingest_files, ingest_lines
+from factorloom.jobs.ingest import clean_dataset, ingest_export, ingest_files, ingest_lines
 from factorloom.operators import cleaning
 from factorloom.plans.ingest import project_by_list
-from tests.support import INF, NAN, panel_of, panel_row, tuples
+from factorloom.plans.ingest_sql import CSV_REJECT_REPORT, CSV_TO_PARQUET
+from factorloom.sources.tables import read_table
+from tests.support import INF, NAN, assert_same_rows, panel_of, panel_row, run_sql, tuples
 
 RAW_DDL = "gvkey int, iid string, excntry string, stock_ret double, me double"
 
@@ -92,6 +95,55 @@ def test_every_line_is_stored_or_quarantined_and_a_rerun_adds_nothing(spark, tmp
     ]
 
 
+def test_files_ingested_one_by_one_store_each_line_once(spark, small_data, tmp_path):
+    lines = read_table(spark, small_data, "panel_lines")
+    files = [file for (file,) in tuples(lines.select("file_id").distinct())]
+    assert len(files) > 1
+    for file in [*files, files[0]]:
+        stored = ingest_lines(lines.where(lines.file_id == file), str(tmp_path))
+    assert_same_rows(stored, run_sql(CSV_TO_PARQUET, small_data))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine, run_sql(CSV_REJECT_REPORT, small_data))
+
+
+def test_a_corrected_file_takes_back_its_old_rows_and_rejects_only(spark, tmp_path):
+    def ingest(name, content):
+        (tmp_path / name).write_text(content)
+        ingest_files(spark, str(tmp_path / name), str(tmp_path), all_columns=True)
+
+    ingest("a.csv", "id,year,month\n1,2024,6\n2,2024,7\nx,2024,7\n")
+    ingest("b.csv", "id,year,month,mood\n3,2024,7,0.5\ny,2024,7,0\n")
+    ingest("a.csv", "id,year,month\n4,2024,7\n")
+    stored = spark.read.parquet(str(tmp_path / "panel"), mergeSchema=True)
+    assert tuples(stored, "id", "month", "mood") == [(3, 7, 0.5), (4, 7, None)]
+    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("y,2024,7,0",)]
+
+
+def test_fields_of_real_files_may_be_quoted_and_signed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"id",iid,"year",month\n"-7", "a, ""b""" ,"2024",7\n8,"c,2024,7,\n')
+    stored = ingest_files(spark, str(tmp_path / "a.csv"), str(tmp_path), all_columns=True)
+    assert tuples(stored) == [(-7, 'a, "b"', 2024, 7)]
+    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("field_count",)]
+
+
+def test_an_export_keeps_its_text_exactly_and_needs_every_kept_column(spark, tmp_path):
+    names = [None, "", " a ", "007", 'x, "y"', '"', "back\\", "l1\nl2", "a\r\nb", "\r", "#ñ", "\\\""]
+    blanks = [name for name in CORE_COLUMNS if name not in ("id", "year", "month")]
+    lines = [",".join(["firm", "month", "year", *blanks, "code"])]
+    for number, name in enumerate(names):
+        field = "" if name is None else '"' + name.replace('"', '""') + '"'
+        lines.append(f'{field},"7","2024"{"," * len(blanks)},"{number:02}"')
+    (tmp_path / "a.csv").write_text("\n".join(lines), newline="")
+
+    def ingest(*text_columns):
+        source = str(tmp_path / "a.csv")
+        return ingest_export(spark, source, str(tmp_path), "a", "code", StringType(), text_columns)
+
+    assert tuples(ingest("firm"), "code", "firm") == [(f"{n:02}", x) for n, x in enumerate(names)]
+    with pytest.raises(ValueError, match="sector"):
+        ingest("firm", "sector")
+
+
 def test_files_are_read_in_the_order_of_their_common_header(spark, tmp_path):
     source = tmp_path / "exports"
     source.mkdir()
