@@ -73,28 +73,43 @@ def cleaning_stream(
 
 
 def latest_revision_stream(deliveries: DataFrame, output: str) -> StreamJob:
-    """Keep in `current` each security-month's latest return and its number of revisions."""
+    """Keep in `current` each security-month's latest return and its number of revisions.
+
+    The table is the only state. Each of its rows names the last batch that it includes, so a
+    replayed batch is not counted again.
+    """
     spark, location = deliveries.sparkSession, f"{output}/current"
-    revision = f"struct(revised_at, row_id, delivery_no, {finite(RETURN)} AS {RETURN})"
-    current = (
-        filed_by_folder(deliveries)
-        .groupBy(*REVISION_KEY)
-        .agg(F.expr(f"max({revision}) AS latest"), F.expr("count(*) AS revisions"))
-        .select(*REVISION_KEY, "latest.*", "revisions")
-        .drop("revised_at")
-    )
+    details = ("revised_at", "row_id", "delivery_no")
+
+    def summary(rows: DataFrame, revisions: str, batch_id: str) -> DataFrame:
+        return (
+            rows.groupBy(*REVISION_KEY)
+            .agg(
+                F.max(F.struct(*details, F.expr(finite(RETURN)).alias(RETURN))).alias("latest"),
+                F.expr(f"{revisions} AS revisions"),
+                F.expr(f"{batch_id} AS batch_id"),
+            )
+            .select(*REVISION_KEY, "latest.*", "revisions", "batch_id")
+        )
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        changed = checkpoint(batch)
+    schema = summary(filed_by_folder(deliveries), "count(*)", "0L").schema
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(summary(filed_by_folder(batch), "count(*)", f"{batch_id}L"))
+        # A stored row that includes this batch has at least as many revisions as the batch alone.
+        revisions = f"""sum(if(batch_id < {batch_id}, revisions, 0))
+            + max(if(batch_id < {batch_id}, 0, revisions))"""
 
         def merge(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, list(REVISION_KEY), "left_anti").unionByName(changed)
+            return summary(stored.unionByName(arrived), revisions, "max(batch_id)")
 
-        # The batch's own session runs without adaptive execution and would not split a hot month.
-        update_months(spark, location, current.schema, months_of(changed), merge)
+        update_months(spark, location, schema, months_of(arrived), merge)
 
-    writers = {"current": current.writeStream.outputMode("update").foreachBatch(upsert)}
-    return StreamJob(output, writers, lambda: read_months(spark, location, current.schema))
+    return StreamJob(
+        output,
+        {"current": deliveries.writeStream.foreachBatch(upsert)},
+        lambda: read_months(spark, location, schema).drop("revised_at", "batch_id"),
+    )
 
 
 def scoring_stream(deliveries: DataFrame, model: BoostedModel, output: str) -> StreamJob:

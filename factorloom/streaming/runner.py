@@ -4,11 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
 
-from factorloom.columns import MONTH, schema_of
-from factorloom.sources.months import in_months, months_of, read_months
+from factorloom.columns import MONTH
+from factorloom.frames import no_rows
+from factorloom.sources.months import month_folder, months_of, read_months, write_months
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,13 @@ def record_batch(
 ) -> tuple[DataFrame, list[int]]:
     """Store a batch, and return all rows so far of the months that it touches, and those months.
 
-    Ranks and quantiles need a month's every row, which is too much for a state store. Each batch
-    has a folder of its own, given as the column `batch_id`, so a replay replaces only itself.
+    Ranks and quantiles need a month's every row, which is too much for a state store. Rows are
+    filed by year, month and then `batch_id`, so a replay replaces only its own folders, and no
+    folder of an untouched month is opened or even listed.
     """
-    spark, folder = batch.sparkSession, f"{location}/batch_id={batch_id}"
-    batch.sortWithinPartitions(*keys).write.partitionBy(keys[0]).parquet(folder, mode="overwrite")
-    touched = months_of(read_months(spark, folder, batch.schema), keys)
-    seen = read_months(
-        spark, location, StructType([*batch.schema, *schema_of(batch_id=LongType())])
-    )
-    return seen.where(in_months(touched, keys)), touched
+    spark, numbered = batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if not (touched := months_of(batch, keys)):
+        return no_rows(spark, numbered.schema), touched
+    write_months(numbered, location, [*keys, "batch_id"])
+    reader = spark.read.schema(numbered.schema).option("basePath", location)
+    return reader.parquet(*(month_folder(location, month, keys) for month in touched)), touched

@@ -22,7 +22,8 @@ from factorloom.plans import ingest_sql, streams_sql
 from factorloom.plans.boosting import cleaned_sample
 from factorloom.sources.tables import read_table, stream_parquet
 from factorloom.streaming import deliveries, forecasts, ingest
-from tests.support import assert_same_rows, panel_row, records, run_sql, tuples
+from factorloom.streaming.runner import record_batch
+from tests.support import assert_same_rows, panel_of, panel_row, records, run_sql, tuples
 
 SCHEMAS = {
     "panel_lines": LINE_SCHEMA,
@@ -149,3 +150,11 @@ def test_a_delivery_without_usable_rows_empties_its_month(spark, tmp_path):
 
     assert deliver(1, stock_ret=0.1) == [(1,)]
     assert deliver(2, stock_ret=None) == []
+
+
+def test_a_batch_opens_only_the_months_that_it_touches(spark, tmp_path):
+    for batch_id in [*range(12), 11]:
+        batch = panel_of(spark, [panel_row(batch_id, 202001 + batch_id % 6)])
+        seen, touched = record_batch(batch, batch_id, str(tmp_path))
+    assert touched == [202006] and tuples(seen, "id", "batch_id") == [(5, 5), (11, 11)]
+    assert ["/month=6/" in file for file in seen.inputFiles()] == [True, True]
