@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 BLOCK_CELLS_SETTING = "spark.factorloom.blockCells"
 DEFAULT_BLOCK_CELLS = 8_000_000
 
-_SETTINGS = {
+# What the jobs expect of a session. Pass it to the builder of a session of your own.
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,7 +26,7 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to `spark-submit`."""
     builder = SparkSession.builder.appName("factorloom")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
