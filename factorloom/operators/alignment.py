@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import NEXT_RETURN, RETURN, SECURITY
 from factorloom.frames import one_row_a_key, stack
-from factorloom.functions.calendar import date_month_index, month_index
+from factorloom.functions.calendar import date_month_index, month_index, month_start_before
 from factorloom.functions.values import array, finite, quoted, text
 from factorloom.operators.cleaning import drop_unidentified
 
@@ -112,6 +112,27 @@ def by_ratio(widened: DataFrame, ratios: Sequence[str], carry: Sequence[str]) ->
     return widened.selectExpr(*carry, f"inline({typed})")
 
 
+def with_rolled_back_matches(rows: DataFrame) -> DataFrame:
+    """Each row's `rolled_date`, the month start before its `date`, and its id's rows on that day.
+
+    A date after the first of a month rolls back only within the `same_month`. Such rows are why
+    turnover is matched by calendar month here and not by date.
+    """
+    on = ["id", "rolled_date"]
+    dated = rows.select("id", "date")
+    return (
+        dated.withColumn("rolled_date", F.expr(month_start_before("date")))
+        .join(one_row_a_key(dated.toDF(*on), on, ["count(*) AS matches"]), on, "left")
+        .selectExpr(
+            "id",
+            "date",
+            "rolled_date",
+            "rolled_date = trunc(date, 'month') AS same_month",
+            "coalesce(matches, 0) AS matched_rows",
+        )
+    )
+
+
 def with_firm_links(panel: DataFrame, links: DataFrame) -> DataFrame:
     """Add `link_id`, `cik` and `firm_name` of the issuer's latest link on or before `date`.
 

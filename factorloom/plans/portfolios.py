@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.columns import FORECAST_MODELS, MONTH
+from factorloom.columns import FACTORS, FORECAST_MODELS, MONTH
 from factorloom.functions.values import array
 from factorloom.jobs import evaluation, exports
 from factorloom.operators import market_model, performance, portfolios, sketches
+from factorloom.operators.alignment import with_rolled_back_matches
+from factorloom.operators.exposures import leg_exposures
 from factorloom.sources.storage import new_run_folder
-from factorloom.sources.tables import read_table, table_path
+from factorloom.sources.tables import read_panel, read_table, table_path
 
 
 def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,17 @@ def turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.mean_turnover(monthly)
 
 
+def month_begin_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast's date rolled back to a month start, and the security's rows on that day."""
+    return with_rolled_back_matches(read_table(spark, data_dir, "forecasts"))
+
+
+def leg_factor_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model bets on: the mean z-score of its long and short leg on every factor."""
+    panel = read_panel(spark, data_dir)
+    return leg_exposures(_holdings(spark, data_dir), panel, FORECAST_MODELS, FACTORS)
+
+
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, volatility, worst month and Sharpe ratio of the ten deciles and their spread."""
     series = (

@@ -1,5 +1,7 @@
 """DuckDB definitions of the portfolio queries."""
 
+from factorloom.columns import FACTORS, FORECAST_MODELS
+from factorloom.plans.factors_sql import WINSORIZE_ZSCORE
 from factorloom.plans.shared_sql import FORECAST_CELLS, average_rank, listed
 
 _MODEL_MONTH = "model, year, month"
@@ -119,3 +121,24 @@ MAX_DRAWDOWN = f"""
         max(greatest(peak, 0) - cum_log_return) AS drawdown_from_inception,
         count(*) - count(peak) AS wipeout_months
     FROM ({DRAWDOWN_SERIES}) GROUP BY model"""
+
+MONTH_BEGIN_ROLLBACK = """
+    SELECT id, date, date_trunc('month', date - 1)::DATE AS rolled_date, day(date) > 1 AS same_month,
+        (SELECT count(*) FROM forecasts earlier
+         WHERE earlier.id = own.id AND earlier.date = date_trunc('month', own.date - 1))
+            AS matched_rows
+    FROM forecasts own"""
+
+LEG_FACTOR_EXPOSURES = f"""
+    WITH exposures AS (
+        SELECT id, year, month, feature, avg(scaled_value) AS z
+        FROM ({WINSORIZE_ZSCORE}) GROUP BY ALL),
+    monthly AS (
+        SELECT {_MODEL_MONTH}, feature, avg(z) FILTER (leg = 'long') AS long_leg,
+            avg(z) FILTER (leg = 'short') AS short_leg
+        FROM {_HOLDINGS} JOIN exposures USING (id, year, month)
+        GROUP BY ALL HAVING long_leg - short_leg IS NOT NULL)
+    SELECT model, feature, count(long_leg) AS months, avg(long_leg) AS long_exposure,
+        avg(short_leg) AS short_exposure, long_exposure - short_exposure AS net_exposure
+    FROM (FROM unnest({list(FORECAST_MODELS)}) m(model), unnest({list(FACTORS)}) f(feature))
+    LEFT JOIN monthly USING (model, feature) GROUP BY model, feature"""
