@@ -97,7 +97,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            if self._open["p"] and tag not in ("br", "button") and not self._stack[-1].is_unseen:
+            if self._open["p"] and tag not in ("br", "button") and not self._is_embedded():
                 self._close("p")
             while self._stack[-1].block in CLOSES.get(tag, ()):
                 self._close(self._stack[-1].block)
@@ -126,6 +126,9 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(self._linked / len(text), 1.0), self._stack[-1]))
         self._texts, self._linked = [], 0
 
+    def _is_embedded(self) -> bool:
+        return self._stack[-1].is_unseen and any(self._open[tag] for tag in UNSEEN_TAGS)
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:

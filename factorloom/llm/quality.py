@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.tables import bounded_sample, measured, row_key, spare_names, uniform, with_rank
+from factorloom.llm.tables import bounded_sample, measured, row_key, spare_names, uniform
 from factorloom.llm.text import GOLDEN, WORDS_AND_SYMBOLS, Hashes, bucket_counts, text_function
+from factorloom.operators.numbering import with_rank
 from factorloom.sources.storage import checkpoint
 
 # Cuts between good and bad weights are tried at this many steps a unit of asinh(log weight).
 _CUT_STEPS = 8
+# The target model favours its own texts, so one good text in so many is kept out to place the cut.
+_HELD_OUT_EVERY = 4
 
 
 def ngram_buckets(texts: pa.Array, buckets: int) -> list[Hashes]:
@@ -74,14 +77,15 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def _count_above_best_cut(weights: DataFrame) -> int:
-    """How many documents lie above the weight that best separates good from bad labelled ones.
+    """How many documents lie above the weight that best separates held-out good from bad ones.
 
     Of equally good cuts the middle one is taken; without a bad document nothing is cut off.
     """
     step = F.floor(F.asinh("log_weight") * _CUT_STEPS).alias("step")
-    steps = weights.groupBy(step).agg(F.count("*"), F.count_if("good"), F.count_if(~F.col("good")))
+    counts = "count(*)", "count_if(good and not is_target)", "count_if(not good)"
+    steps = weights.groupBy(step).agg(*map(F.expr, counts))
     _, documents, good, bad = np.array(sorted(steps.collect()), np.int64).reshape(-1, 4).T
-    gain = np.concatenate([[0], np.cumsum(bad - good)])
+    gain = np.concatenate([[0], np.cumsum(bad - _HELD_OUT_EVERY * good)])
     best = np.flatnonzero(gain == gain.max())
     return int(documents[best[(len(best) - 1) // 2] if gain.max() else 0 :].sum())
 
@@ -115,14 +119,14 @@ def resample_by_importance(
         .dropna()
         .groupBy("id")
         .agg(F.min("good").alias("good"))
+        .withColumn("is_target", F.expr(f"good and pmod(xxhash64(id), {_HELD_OUT_EVERY}) > 0"))
     )
     known = F.broadcast(checkpoint(bounded_sample(verdicts, "id", max_labelled, seed)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(known, "id", "left")
-    log_weight = ImportanceModel.fit(texts, F.col("good")).log_weight("text")
-    weights = checkpoint(
-        texts.select(row_key("id", "text").alias("row_key"), "good", log_weight.alias("log_weight"))
-    )
+    log_weight = ImportanceModel.fit(texts, F.col("is_target")).log_weight("text")
+    weights = texts.withColumns({"row_key": row_key("id", "text"), "log_weight": log_weight})
+    weights = checkpoint(weights.drop("id", "text"))
     drawn = gumbel_top_k(weights, _count_above_best_cut(weights) if k is None else k, seed)
     return drawn.select(
         F.col("row_key.id").alias(id_col), "log_weight", "gumbel_key", "rank", "kept", "row_key"

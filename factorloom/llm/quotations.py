@@ -8,14 +8,8 @@ tree gives the order. Everything is SQL functions, and no step gathers a whole c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.tables import (
-    measured,
-    repeat_until,
-    row_hash,
-    spare_names,
-    splittable,
-    with_rank,
-)
+from factorloom.llm.tables import measured, repeat_until, row_hash, spare_names, splittable
+from factorloom.operators.numbering import with_rank
 from factorloom.sources.storage import checkpoint
 
 _QUOTED_LINE = r"(?md)^[ \t]*+>"

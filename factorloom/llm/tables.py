@@ -1,8 +1,6 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on an executor."""
 
-import json
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +11,6 @@ from factorloom.sources.storage import checkpoint, new_run_folder
 
 # What a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 128
-# `monotonically_increasing_id` puts the partition number above this many bits of row number.
-_ROW_NUMBER_BITS = 33
 
 
 def spare_names(table: DataFrame, *names: str) -> list[str]:
@@ -26,11 +22,6 @@ def spare_names(table: DataFrame, *names: str) -> list[str]:
     return [prefix + name for name in names]
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A nested list as one literal, which is far cheaper to plan than an array of literals."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def row_hash(table: DataFrame, seed: int = 0, columns: Sequence[str] | None = None) -> Column:
     """A seeded 64-bit hash of the given columns, or of all. Maps and variants count as text."""
     values = [
@@ -77,19 +68,6 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.coalesce(int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 in the given order, without gaps and without a single-task window.
-
-    The rows are sorted into ranges and stored; only the size of each range is collected.
-    """
-    numbered = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
-    sizes = dict(numbered.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    within = F.col(name).bitwiseAND((1 << _ROW_NUMBER_BITS) - 1)
-    return numbered.withColumn(name, F.get(constant(list(starts), "array<bigint>"), part) + within)
-
-
 def repeat_until(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
 ) -> DataFrame:
