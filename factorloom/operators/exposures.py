@@ -59,9 +59,9 @@ def leg_exposures(
             *(F.expr(f"avg({leg}_leg) AS {leg}_exposure") for leg in _LEGS),
         )
     )
-    pairs = small_table(panel.sparkSession, product(models, factors), "model string, feature string")
     return (
-        pairs.join(means, ["model", "feature"], "left")
+        small_table(panel.sparkSession, product(models, factors), "model string, feature string")
+        .join(means, ["model", "feature"], "left")
         .fillna({"months": 0})
         .selectExpr("*", "long_exposure - short_exposure AS net_exposure")
     )

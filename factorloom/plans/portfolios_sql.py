@@ -123,7 +123,8 @@ MAX_DRAWDOWN = f"""
     FROM ({DRAWDOWN_SERIES}) GROUP BY model"""
 
 MONTH_BEGIN_ROLLBACK = """
-    SELECT id, date, date_trunc('month', date - 1)::DATE AS rolled_date, day(date) > 1 AS same_month,
+    SELECT id, date, date_trunc('month', date - 1)::DATE AS rolled_date,
+        day(date) > 1 AS same_month,
         (SELECT count(*) FROM forecasts earlier
          WHERE earlier.id = own.id AND earlier.date = date_trunc('month', own.date - 1))
             AS matched_rows

@@ -43,7 +43,8 @@ def placed(rows: DataFrame, keys: Sequence[str], cells: Mapping[int, int]) -> Da
     for number in sorted(cells, key=lambda number: (-cells[number], number)):
         load, tasks[number] = loads[0]
         heapreplace(loads, (load + cells[number], tasks[number]))
-    return rows.repartitionById(len(loads), F.get(constant(tasks, "array<int>"), group_number(keys)))
+    task = F.get(constant(tasks, "array<int>"), group_number(keys))
+    return rows.repartitionById(len(loads), task)
 
 
 def _groups(table: pa.Table, keys: Sequence[str]) -> Iterator[pa.Table]:

@@ -67,7 +67,8 @@ class CrossSections:
         row_cells = len(names) * growth + len(rows.columns)
         most_rows = max(1, block_cells(rows.sparkSession) // row_cells)
         whole, whole_rows, salted = salt_large_groups(rows, keys, most_rows)
-        cells = {group: size * (len(names) + len(rows.columns)) for group, size in whole_rows.items()}
+        width = len(names) + len(rows.columns)
+        cells = {group: size * width for group, size in whole_rows.items()}
         return cls(tuple(keys), tuple(names), whole, cells, salted)
 
     @property

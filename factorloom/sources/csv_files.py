@@ -72,7 +72,7 @@ def scan_csv(
     stops the job. With `exact_text`, text keeps its padding and line breaks and `""` differs from
     null, at the price that a file cannot be split over tasks.
     """
-    reader = spark.read.options(multiLine=True, nullValue=_NULL_MARKER) if exact_text else spark.read
+    reader = spark.read.options(multiLine=exact_text, nullValue=_NULL_MARKER if exact_text else "")
     fields = reader.csv(location, header=True, escape='"', enforceSchema=False)
     require_columns(fields.columns, schema.names, location)
     return fields.selectExpr(

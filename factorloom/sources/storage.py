@@ -60,7 +60,10 @@ def read_note(spark: SparkSession, location: str) -> str | None:
 
 
 def rewrite_in_place(
-    spark: SparkSession, work: str, change: Callable[[], DataFrame], swap: Callable[[DataFrame], None]
+    spark: SparkSession,
+    work: str,
+    change: Callable[[], DataFrame],
+    swap: Callable[[DataFrame], None],
 ) -> None:
     """Let `swap` write a `change` over the very files that it is made from.
 

@@ -166,7 +166,7 @@ def test_a_null_key_is_a_cross_section_like_any_other(spark, configure):
     assert sorted((row.id + 1, row.x) for row in ranks) == [(i, i) for i in range(1, 31)]
 
 
-def test_twice_the_rows_shuffle_about_twice_the_records_for_quantiles(spark, configure, monkeypatch):
+def test_quantiles_of_twice_the_rows_shuffle_twice_the_records(spark, configure, monkeypatch):
     configure(BLOCK_CELLS_SETTING, 8_000)
     map_blocks, reports, records = Salted.map_blocks, [], []
 

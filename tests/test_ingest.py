@@ -120,14 +120,16 @@ def test_a_corrected_file_takes_back_its_old_rows_and_rejects_only(spark, tmp_pa
 
 
 def test_fields_of_real_files_may_be_quoted_and_signed(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('"id",iid,"year",month\n"-7", "a, ""b""" ,"2024",7\n8,"c,2024,7,\n')
+    lines = ['"id",iid,"year",month', '"-7", "a, ""b""" ,"2024",7', '8,"c,2024,7,']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     stored = ingest_files(spark, str(tmp_path / "a.csv"), str(tmp_path), all_columns=True)
     assert tuples(stored) == [(-7, 'a, "b"', 2024, 7)]
     assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("field_count",)]
 
 
 def test_an_export_keeps_its_text_exactly_and_needs_every_kept_column(spark, tmp_path):
-    names = [None, "", " a ", "007", 'x, "y"', '"', "back\\", "l1\nl2", "a\r\nb", "\r", "#ñ", "\\\""]
+    names = [None, "", " a ", "007", 'x, "y"', '"', "back\\", "#ñ", '\\"']
+    names += ["l1\nl2", "a\r\nb", "\r"]
     blanks = [name for name in CORE_COLUMNS if name not in ("id", "year", "month")]
     lines = [",".join(["firm", "month", "year", *blanks, "code"])]
     for number, name in enumerate(names):
