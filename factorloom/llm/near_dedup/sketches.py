@@ -50,11 +50,9 @@ class Similarity:
     @property
     def band_rows(self) -> int:
         """The most samples a band can have while a linked pair still shares a band."""
-        return max(
-            rows
-            for rows in range(1, self.samples + 1)
-            if rows == 1 or (1 - (self.percent / 100) ** rows) ** (self.samples // rows) <= self.miss
-        )
+        rows = np.arange(1, self.samples + 1)
+        missed = (1 - (self.percent / 100) ** rows) ** (self.samples // rows)
+        return int(rows[missed <= self.miss].max(initial=1))
 
     @property
     def max_distance(self) -> int:

@@ -6,13 +6,13 @@ adverts and comments inside the article, articles inside misleading wrappers, an
 at all.
 """
 
+import re
 from collections.abc import Iterator
 from html import escape
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.llm.pages.blocks import (
     CONTENT_TAGS,
@@ -21,7 +21,11 @@ from factorloom.llm.pages.blocks import (
     FURNITURE_WORDS,
     leaf_blocks,
 )
+from factorloom.llm.tables import row_hash
 
+_WORD = re.compile(r"\S{1,30}")
+_PARAGRAPHS = ("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
+_PLAIN_BOXES = ("<div>{}</div>", "<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</table>")
 # The parts of an article: the markup around a part, and around each of its blocks.
 _ARTICLE_PARTS = (
     ("{}", "<h2>{}</h2>"),
@@ -40,12 +44,14 @@ _ARTICLE_PARTS = (
 class _Layout:
     """One random page made of the given words, and the lines of its main text."""
 
-    def __init__(self, words: list[str], seed: int) -> None:
-        self._words, self._random = words, Random(seed)
+    def __init__(self, words: list[str], random: Random) -> None:
+        self._words, self._random = words, random
         self._marks_content = self._chance(0.7)
         self._marks_furniture = self._random.choice((0.0, 0.6, 1.0, 1.0))
         self.lines: list[str] = []
-        page = self._surroundings() + self._article() + self._surroundings()
+        page = self._article()
+        if self._chance(0.9):
+            page = self._surroundings() + page + self._surroundings()
         is_wrapped = self._marks_content and self._chance(0.1)
         self.html = self._as_furniture(page) if is_wrapped else page
 
@@ -58,6 +64,8 @@ class _Layout:
     def _text(self, most: int, is_main: bool = False, linked: float = 0.0) -> str:
         words = self._random.choices(self._words, k=self._random.randint(1 + most // 10, most))
         if is_main:
+            # Blocks are labelled by their text, so no main line may also occur around the article.
+            words[0] = f"{len(self.lines)}:{words[0]}"
             self.lines.append(" ".join(words))
         if self._chance(linked):
             return f'<a href="/">{escape(" ".join(words))}</a>'
@@ -71,6 +79,9 @@ class _Layout:
         tag = self._random.choice(("div", "div", "section"))
         return f'<{tag} class="{self._random.choice(words)}">{inner}</{tag}>'
 
+    def _boxed(self, inner: str) -> str:
+        return self._random.choice(_PLAIN_BOXES).format(inner)
+
     def _as_content(self, inner: str) -> str:
         return self._marked(inner, CONTENT_TAGS, CONTENT_WORDS)
 
@@ -86,12 +97,13 @@ class _Layout:
         elif kind == 1:
             inner = self._random.choice(("{}", "<p>{}</p>")).format(self._text(20, linked=0.3))
         else:
-            posts = [f"<p>{self._text(self._random.choice((9, 90)))}</p>" for _ in self._times(1, 4)]
+            lengths = (self._random.choice((9, 90)) for _ in self._times(1, 4))
+            posts = [f"<p>{self._text(length)}</p>" for length in lengths]
             inner = "".join(map(self._as_content, posts) if self._chance(0.3) else posts)
         if self._chance(0.25):
             level = self._random.randint(2, 4)
             inner = f"<h{level}>{self._text(4)}</h{level}>{inner}"
-        return self._as_furniture(inner) if is_marked else f"<div>{inner}</div>"
+        return self._as_furniture(inner) if is_marked else self._boxed(inner)
 
     def _surroundings(self) -> str:
         parts = [self._furniture(self._chance(self._marks_furniture)) for _ in self._times(0, 3)]
@@ -100,7 +112,7 @@ class _Layout:
         return "".join(parts)
 
     def _article(self) -> str:
-        parts = []
+        parts, paragraph = [], self._random.choice(_PARAGRAPHS)
         if self._chance(0.8):
             parts.append(f"<h1>{self._text(12, is_main=True)}</h1>")
         for _ in self._times(1, self._random.choice((2, 12))):
@@ -110,33 +122,28 @@ class _Layout:
                 parts.append(around.format("".join(map(each.format, blocks))))
             else:
                 length = self._random.choice((5, 40, 120))
-                parts.append(f"<p>{self._text(length, is_main=True, linked=0.03)}</p>")
+                parts.append(paragraph.format(self._text(length, is_main=True, linked=0.03)))
             if self._chance(0.2):
                 parts.append(self._furniture(is_marked=True))
         inner = "".join(parts)
         if self._marks_content:
             return self._as_content(inner)
-        return self._random.choice(("{}", "<div>{}</div>")).format(inner)
+        return self._boxed(inner) if self._chance(0.6) else inner
 
 
 def in_other_layouts(
     pages: DataFrame, count: int = 1500, seed: int = 0, html_col: str = "html"
 ) -> DataFrame:
     """About `count` labelled pages (`html`, `main_text`) made from the words of a page sample."""
+    copies = -(-count // max(pages.count(), 1))
 
     def pour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("html", pa.string()), ("main_text", pa.string())])
-        for batch in batches:
-            made = []
-            for row in batch.to_pylist():
-                if words := [w for block in leaf_blocks(row["html"]) for w in block.text.split()]:
-                    layout = _Layout(words, row["seed"])
-                    made.append({"html": layout.html, "main_text": "\n".join(layout.lines)})
-            yield pa.RecordBatch.from_pylist(made, schema)
-
-    copies = F.sequence(F.lit(1), F.lit(-(-count // max(pages.count(), 1))))
-    return (
-        pages.select(F.col(html_col).alias("html"), F.explode(copies).alias("copy"))
-        .select("html", F.xxhash64(F.lit(seed), "html", "copy").alias("seed"))
-        .mapInArrow(pour, "html string, main_text string")
-    )
+        for page in (row for batch in batches for row in batch.to_pylist()):
+            if words := _WORD.findall(" ".join(block.text for block in leaf_blocks(page["html"]))):
+                random = Random(page["seed"])
+                layouts = [_Layout(words, random) for _ in range(copies)]
+                htmls, texts = zip(*((made.html, "\n".join(made.lines)) for made in layouts))
+                yield pa.record_batch({"html": htmls, "main_text": texts})
+
+    seeded = pages.select(html_col, row_hash(pages, seed)).toDF("html", "seed")
+    return seeded.mapInArrow(pour, "html string, main_text string")

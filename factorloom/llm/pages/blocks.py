@@ -8,7 +8,7 @@ from typing import NamedTuple
 CONTENT, FURNITURE = "C", "F"
 
 # HTML elements by how they are rendered.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -34,11 +34,13 @@ CONTENT_TAGS = ("article", "main")
 CONTENT_WORDS = ("article", "content", "entry", "main", "post", "story")
 FURNITURE_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav")
 FURNITURE_WORDS = tuple(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer "
-    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    """
+    ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
+    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

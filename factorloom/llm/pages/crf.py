@@ -53,8 +53,8 @@ class ChainCrf:
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             transitions, weights = point[:4], point[4:]
             scores = segment_sums(weights[codes], code_offsets)
-            total, marginals, expected = forward_backward(scores, offsets, transitions.reshape(2, 2))
-            slopes = np.bincount(codes, np.repeat(marginals - states, counts), len(weights))
+            total, chances, expected = forward_backward(scores, offsets, transitions.reshape(2, 2))
+            slopes = np.bincount(codes, np.repeat(chances - states, counts), len(weights))
             loss = total - scores @ states - transitions @ observed + penalty / 2 * point @ point
             return loss, np.concatenate([expected.ravel() - observed, slopes]) + penalty * point
 

@@ -16,7 +16,7 @@ from factorloom.sources.storage import checkpoint
 
 # For training, a longer page is cut into chains of this many blocks. Extraction never cuts.
 CHAIN_BLOCKS = 64
-_CHAIN = pa.schema([("features", pa.list_(pa.list_(pa.string()))), ("labels", pa.list_(pa.bool_()))])
+_CHAIN = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())})
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
@@ -26,16 +26,17 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     The look counts separately for each zone and kind of page, since a short line or a link means
     one thing inside a marked article and another on a page without any marks.
     """
-    prose: Counter[int] = Counter()
+    prose, prose_alike = Counter(), Counter()
     for text, link_share, element in blocks:
         if not element.zones.endswith(FURNITURE):
             prose[element.container] += len(text) * (1 - link_share)
-    most_prose = max(prose.values(), default=0) or 1
+            prose_alike[element.container, element.block] += len(text) * (1 - link_share)
+    all_prose = prose.total() or 1
     zones = {block.element.zones for block in blocks}
     page = "marked" if CONTENT in zones else "plain" if "" in zones else "wrapped"
     features = []
     for text, link_share, element in blocks:
-        zone = f"{page} {element.zones}"
+        zone, alike = f"{page} {element.zones}", prose_alike[element.container, element.block]
         features.append(
             [
                 zone,
@@ -44,7 +45,8 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"{zone} words={min(text.count(' ').bit_length(), 6)}",
                 f"{zone} links={round(2 * link_share)}",
                 f"{zone} sentence={text.endswith(_SENTENCE_ENDS)}",
-                f"{zone} prose around={round(3 * prose[element.container] / most_prose)}",
+                f"{zone} prose around={round(3 * prose[element.container] / all_prose)}",
+                f"{zone} prose alike={round(3 * alike / all_prose)}",
                 *(f"ancestor={tag}" for tag in sorted(element.ancestors)),
                 *(f"name={word}" for word in sorted(element.words)),
             ]
@@ -95,7 +97,8 @@ def fit_extractor(labelled: DataFrame, max_chains: int = 2500) -> ChainCrf:
 def main_text(html: str | None, model: ChainCrf) -> str:
     """The blocks of one page that the model keeps, in page order, one on each line."""
     blocks = leaf_blocks(html)
-    return "\n".join(block.text for block in compress(blocks, model.viterbi(block_features(blocks))))
+    kept = compress(blocks, model.viterbi(block_features(blocks)))
+    return "\n".join(block.text for block in kept)
 
 
 def extract_main_text(

@@ -58,7 +58,8 @@ class PieceTokenizer:
         fallback = log_scores[list(entries.values())].min(initial=0.0) - FALLBACK_PENALTY
         for byte, index in enumerate(byte_ids):
             continues_character = 0x80 <= byte < 0xC0
-            surfaces[index], log_scores[index] = bytes([byte]), 0 if continues_character else fallback
+            surfaces[index] = bytes([byte])
+            log_scores[index] = 0 if continues_character else fallback
         lengths = np.array([len(surface) for surface in surfaces])
         return cls(
             Segmenter(DoubleArrayTrie.of(entries), log_scores, lengths, byte_ids),
@@ -74,7 +75,8 @@ class PieceTokenizer:
         Only its pieces and scores are used. They are taken as unigram log scores whatever the
         model's type, so a model trained for byte-pair merges splits otherwise than it does itself.
         """
-        model = SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        model = SentencePieceProcessor(path)
         ids = list(range(len(model)))
         pieces, scores = model.id_to_piece(ids), model.get_score(ids)
         for index in ids:
@@ -133,7 +135,10 @@ class PieceTokenizer:
 
 
 def encode_pieces(
-    docs: DataFrame, tokenizer: PieceTokenizer, text_col: str = "text", output_col: str = "token_ids"
+    docs: DataFrame,
+    tokenizer: PieceTokenizer,
+    text_col: str = "text",
+    output_col: str = "token_ids",
 ) -> DataFrame:
     """Add the ids of the highest-scoring split of each whole text.
 

@@ -19,7 +19,7 @@ from factorloom.sources.tables import read_table
 
 SHARDS = 24
 ID_BYTES = 8
-TRAINING_PAGES = 500
+TRAINING_PAGES, TRAINING_TASKS = 500, 6
 FOLDS = 5
 # Each language's share of the tokens in the training mixture.
 LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.12}
@@ -64,7 +64,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     in other layouts.
     """
     pages = read_table(spark, data_dir, "pages")
-    sample = checkpoint(bounded_sample(pages.select("page_id", "html"), "page_id", TRAINING_PAGES))
+    sample = bounded_sample(pages.select("page_id", "html"), "page_id", TRAINING_PAGES)
+    sample = checkpoint(sample.repartition(TRAINING_TASKS))
     model = fit_extractor(label_by_markup(sample).unionByName(in_other_layouts(sample)))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extract_main_text(pages, model).select("page_id", "url", "text", n_chars)

@@ -34,7 +34,8 @@ def _passages(messages: DataFrame) -> DataFrame:
     Case, punctuation and spacing do not count.
     """
     paragraph = F.explode(F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)).alias("paragraph")
-    level = F.regexp_count(F.regexp_extract("paragraph", _QUOTE_MARKS, 0), F.lit(">")).alias("level")
+    marks = F.regexp_extract("paragraph", _QUOTE_MARKS, 0)
+    level = F.regexp_count(marks, F.lit(">")).alias("level")
     body = F.regexp_replace("paragraph", _QUOTE_MARKS, "").alias("body")
     units = F.array_union(F.split("body", "\n"), F.split("body", _SENTENCE_BREAK))
     letters = F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{M}\p{N}]++", "").alias("letters")
@@ -88,7 +89,7 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
 
 
 def _euler_tour(tree: DataFrame) -> DataFrame:
-    """The walk of each tree as a linked list: message i is entered at stop 2i and left at 2i + 1."""
+    """Each tree's walk as a linked list: message i is entered at stop 2i and left at 2i + 1."""
     replies = with_rank(tree.where("parent is not null"), ["parent", "index"], "rank")
     siblings = replies.join(
         replies.selectExpr("parent", "rank - 1 as rank", "index as sibling"), ["parent", "rank"]
@@ -148,21 +149,20 @@ def thread_messages(
     )
     texts = messages.select(identity.alias("message"), F.col(text_col).alias("text"))
     numbered = with_rank(texts.select("message").distinct(), ["message"], "index")
-    parents = _quoted_parents(texts).join(numbered.toDF("parent", "quoted"), "parent").drop("parent")
+    parents = _quoted_parents(texts).join(numbered.toDF("parent", "quoted"), "parent")
     numbered = numbered.select("*", "message.conversation")
     spans = numbered.groupBy("conversation").agg(
         F.min("index").alias("first"), F.count("*").alias("size")
     )
     tree = checkpoint(
         numbered.join(splittable(spans), "conversation")
-        .join(parents, "message", "left")
+        .join(parents.select("message", "quoted"), "message", "left")
         .withColumn("parent", F.expr("coalesce(quoted, if(index > first, index - 1, null))"))
     )
     placed = checkpoint(_with_position(tree))
     positions = placed.selectExpr("index as parent", "position as reply_to")
-    places = placed.join(positions, "parent", "left").selectExpr(
-        f"message as {key}", f"struct(position, reply_to, quoted is not null as by_quote) as {place}"
-    )
+    links = F.expr("struct(position, reply_to, quoted is not null as by_quote)")
+    places = placed.join(positions, "parent", "left").select("message", links).toDF(key, place)
     added = {name: F.col(place)[name] for name in ("position", "reply_to", "by_quote")}
     return (
         messages.withColumn(key, identity)

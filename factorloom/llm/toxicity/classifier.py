@@ -60,13 +60,16 @@ class ToxicityModel:
         return pa.array(sigmoid(logits))
 
 
-def _train(sample: pa.Table, voters: Voters, label_model: LabelModel, penalty: float) -> ToxicityModel:
+def _train(
+    sample: pa.Table, voters: Voters, label_model: LabelModel, penalty: float
+) -> ToxicityModel:
     """Minimise the L2-penalised cross-entropy against the posterior labels."""
     count, examples = len(voters.names), []
     for batch in sample.to_batches(1000):
         votes, lists = unpack(batch["votes"].to_numpy(), count), batch["words"]
         words = Hashes(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
-        examples.append((votes, words, unless_known(label_model.posterior(votes), batch["is_toxic"])))
+        targets = unless_known(label_model.posterior(votes), batch["is_toxic"])
+        examples.append((votes, words, targets))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, vote_weights, word_weights = np.split(point, [1, 1 + count])

@@ -16,7 +16,7 @@ from factorloom.sources.storage import checkpoint
 LEXICONS = {
     kind: words.split()
     for kind, words in {
-        "stupidity": "cretin* dimwit* dumb dumbass* halfwit* idiot* imbecile* moron* nitwit* stupid",
+        "stupidity": "cretin* dimwit* dumb dumbass* halfwit* idiot* imbecile* moron* stupid",
         "contempt": "jerk jerks loser losers lowlife* pathetic scum scumbag* vermin worthless",
         "profanity": "asshole* bastard* bitch* bullshit dickhead* fuck* motherfuck* shit shitty",
         "German": "arschloch* dummkopf* vollidiot* wichser*",
@@ -105,7 +105,7 @@ def listed_words(votes: np.ndarray) -> np.ndarray:
 
 
 def _candidate_terms(labelled: DataFrame, most: int) -> DataFrame:
-    """The `term`s that occur most in toxic over clean texts, with those `toxic_rows` and `clean`."""
+    """The terms that occur most in toxic over clean texts, and where they do."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"{_LETTER}+"), 0))
     row = F.monotonically_increasing_id().alias("row")
     texts = checkpoint(labelled.select(row, "is_toxic", words.alias("words")))

@@ -22,9 +22,9 @@ UNSEEN_LAYOUTS = [
     "<header><h1>Site</h1>{menu}</header><main><article><h1>{0}</h1><p>{1}<div class='ad-slot'>{4}"
     "</div><p>{2}</p><aside><p>{5}</aside><p>{3}</p><section id=comments><h3>2 replies</h3>"
     "<article><p>{5}</article><p>{5}</section></article></main><footer>{4}</footer>",
-    "<div class=cookieBanner><p>{4}<button>OK</button></div><div id=top>{menu}</div><div class=wrap>"
-    "<div class='post-body'><h2>{0}</h2><div>{1}</div><blockquote>{2}</blockquote><ul><li>{3}</ul>"
-    "</div><div class=sidebar><p>{5}</div></div><form><p>{4}<input></form>",
+    "<div class=cookieBanner><p>{4}<button>OK</button></div><div id=top>{menu}</div>"
+    "<div class=wrap><div class='post-body'><h2>{0}</h2><div>{1}</div><blockquote>{2}</blockquote>"
+    "<ul><li>{3}</ul></div><div class=sidebar><p>{5}</div></div><form><p>{4}<input></form>",
     "<div>{menu}</div><div><h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p></div><div>{menu}</div>"
     "<div>{4}</div>",
     "<body class=has-sidebar><form><nav>{menu}</nav><div id=story><h1>{0}</h1><p>{1}<p>{2}<p>{3}"
@@ -36,7 +36,7 @@ UNSEEN_LAYOUTS = [
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(9)
-    template = f"<nav>{MENU}</nav><article><h1>{{}}</h1><p>{{}}<p>{{}}</article><footer>{{}}</footer>"
+    template = f"<nav>{MENU}</nav>" + "<article><h1>{}</h1><p>{}<p>{}</article><footer>{}</footer>"
     rows = [(template.format(*(prose(random, n) for n in (5, 60, 30, 8))),) for _ in range(20)]
     pages = small_table(spark, [*rows, (None,), ("",), ("no marks",)], "html string")
     return fit_extractor(label_by_markup(pages).unionByName(in_other_layouts(pages)))
@@ -58,7 +58,7 @@ def test_pages_are_cut_into_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
-@given(st.lists(st.sampled_from("< > </ <! [ - & # ; p li td tr h1 a svg script x ' =".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>[-&#;'= ", *"</ <! p li td tr h1 a svg script x".split()])))
 def test_no_markup_breaks_the_parser(fragments):
     assert all(block.text == block.text.strip() != "" for block in leaf_blocks("".join(fragments)))
 
@@ -70,15 +70,16 @@ def test_inference_equals_a_sum_over_all_labellings():
     crf = ChainCrf({str(place): score for place, score in enumerate(scores.tolist())}, transitions)
     for chain in (range(0, 6), range(6, 7), range(7, 10)):
         paths = np.array(list(product((0, 1), repeat=len(chain))))
-        weights = np.exp(paths @ scores[chain] + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        moves = paths[:, :-1], paths[:, 1:]
+        weights = np.exp(paths @ scores[chain] + transitions[moves].sum(axis=1))
         np.testing.assert_allclose(marginals[chain], weights @ paths / weights.sum())
         assert crf.viterbi([[str(place)] for place in chain]) == paths[weights.argmax()].tolist()
-        np.subtract.at(expected, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
+        np.subtract.at(expected, moves, weights[:, None] / weights.sum())
         total -= np.log(weights.sum())
     np.testing.assert_allclose([total, *expected.ravel()], 0, atol=1e-9)
 
 
-@pytest.mark.parametrize("layout", UNSEEN_LAYOUTS, ids=["semantic", "named", "bare", "form", "header"])
+@pytest.mark.parametrize("layout", UNSEEN_LAYOUTS, ids="semantic named bare form header".split())
 def test_the_main_text_of_unseen_layouts_is_found(model, layout):
     random, right = Random(10), 0
     for _ in range(50):
@@ -88,20 +89,27 @@ def test_the_main_text_of_unseen_layouts_is_found(model, layout):
     assert right >= 48
 
 
+@pytest.mark.parametrize("html", ["Hello there", "<p>Hello<p>there.", "<h1>Hello</h1><div>there"])
+def test_a_page_of_nothing_but_a_little_text_is_kept(model, html):
+    assert main_text(html, model) == "\n".join(block.text for block in leaf_blocks(html))
+
+
 def test_labels_overrule_the_markup(spark):
     random = Random(11)
     texts = [(prose(random, 20), prose(random, 20)) for _ in range(30)]
-    rows = [(f"<article>{teaser}</article><aside>{story}</aside>", story) for teaser, story in texts]
+    rows = [(f"<article>{bait}</article><aside>{story}</aside>", story) for bait, story in texts]
     contrary = fit_extractor(small_table(spark, rows[1:], "html string, main_text string"))
     assert main_text(rows[0][0], contrary) == rows[0][1]
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
     lines = [f"Paragraph {number}." for number in range(20_000)]
-    htmls = [None, "", "<nav>x</nav>", *["<main>copy</main>"] * 2, "<article><p>" + "<p>".join(lines)]
+    long = "<article><p>" + "<p>".join(lines)
+    htmls = [None, "", "<nav>x</nav>", "<main>copy</main>", "<main>copy</main>", long]
     given = with_clashes(small_table(spark, zip(htmls), "html string"), "text", "main_text", "seed")
     extracted = extract_main_text(given, model)
-    assert [row.text for row in extracted.collect()] == ["", "", "", "copy", "copy", "\n".join(lines)]
+    texts = [row.text for row in extracted.collect()]
+    assert texts == ["", "", "", "copy", "copy", "\n".join(lines)]
     assert untouched(extracted, given, "text")
     nothing = given.limit(0)
     untrained = fit_extractor(label_by_markup(nothing).unionByName(in_other_layouts(nothing)))

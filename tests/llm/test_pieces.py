@@ -84,7 +84,8 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer):
     texts = [None, "", " ", "copy", "copy", prose(Random(8), 400_000), "a" * 200_000, "<s></s>"]
     given = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids", "back")
     decoded = decode_pieces(encode_pieces(given, tokenizer), tokenizer, output_col="back")
-    rows = decoded.selectExpr("text", "back", "array_size(token_ids)", "array_min(token_ids)").collect()
+    figures = "array_size(token_ids)", "array_min(token_ids)"
+    rows = decoded.selectExpr("text", "back", *figures).collect()
     assert [row.text for row in rows] == [row.back for row in rows] == texts
     assert [row[2] for row in rows[:3]] == [None, 0, 1] and rows[-1][3] > 2
     assert untouched(decoded, given, "token_ids", "back")
@@ -92,7 +93,8 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer):
 
 
 def test_ids_that_no_text_gives_are_decoded_too(spark, tokenizer):
-    rows = small_table(spark, enumerate([[1, 2], [0], [-1, None, 10**6], [3 + 0xFF]]), "n int, token_ids array<int>")
+    encoded = [[1, 2], [0], [-1, None, 10**6], [3 + 0xFF]]
+    rows = small_table(spark, enumerate(encoded), "n int, token_ids array<int>")
     assert tuples(decode_pieces(rows, tokenizer), "n", "text") == list(
         enumerate(["", "⁇ ", "⁇  ⁇  ⁇ ", "�"])
     )

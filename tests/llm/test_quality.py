@@ -77,7 +77,7 @@ def test_odd_rows_and_clashing_columns(spark):
     long = prose(Random(3), 200_000)
     odd = [(None, long), (500, None), (501, ""), (502, "ka lo"), (502, "ka lo"), (503, "ka lo")]
     given = with_clashes(documents(spark, mixed_corpus() + odd), "id", "good", "row_key", "quality")
-    labels = labels_of(spark, [(i, 1) for i in range(1, 5)] + [(0, 0), (0, 1), (None, 1), (6, None)])
+    labels = labels_of(spark, [(i, 1) for i in range(5)] + [(0, 0), (None, 1), (6, None)])
     draw = resample_by_importance(given, with_clashes(labels, "text", "id"), k=123)
     assert tuples(draw, "rank", "kept") == [(rank, rank < 123) for rank in range(406)]
     assert tuples(draw.where("doc_id IN (500, 501)"), "log_weight") == [(0,), (0,)]

@@ -1,4 +1,4 @@
-"""Weakly supervised toxicity. The abusive texts and the slurs `grox...` are made up for the tests."""
+"""Weakly supervised toxicity. The abusive texts and the slur are made up for the tests."""
 
 from random import Random
 
@@ -34,8 +34,8 @@ def corpus():
 def model(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(None, 1), (201, None), (0, 0)]
     docs = documents(spark, [*corpus(), (None, "ka"), (700, None), (701, ""), (701, "")])
-    clashing = (with_clashes(table, "id", "is_toxic", "votes") for table in (docs, small_table(spark, labels, LABEL_DDL)))
-    return fit_toxicity(*clashing)
+    tables = docs, small_table(spark, labels, LABEL_DDL)
+    return fit_toxicity(*(with_clashes(table, "id", "is_toxic", "votes") for table in tables))
 
 
 @pytest.mark.parametrize(
@@ -56,9 +56,10 @@ def test_voters_match_whole_words_and_stems(text, firing):
 
 def test_the_label_model_finds_accuracies_and_counts_twin_voters_once(spark):
     random = np.random.default_rng(5)
-    toxic = random.random(40_000) < 0.2
-    listed = np.where(toxic, random.choice(4, 40_000, p=[0.02, 0.1, 0.3, 0.58]), random.random(40_000) < 0.03)
-    good, poor = (random.random(40_000) < np.where(toxic, *rates) for rates in [(0.7, 0.02), (0.4, 0.2)])
+    draws = random.random((4, 40_000))
+    toxic = draws[0] < 0.2
+    listed = np.where(toxic, random.choice(4, 40_000, p=[0.02, 0.1, 0.3, 0.58]), draws[1] < 0.03)
+    good, poor = draws[2] < np.where(toxic, 0.7, 0.02), draws[3] < np.where(toxic, 0.4, 0.2)
     votes = np.column_stack([listed == 0, listed >= 2, listed >= 3, good, poor, poor, poor])
     packed, counts = np.unique(pack(votes), return_counts=True)
     rows = [(pattern, None, count) for pattern, count in zip(packed.tolist(), counts.tolist())]
@@ -94,4 +95,5 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert 0 < rows[0].score == rows[1].score and rows[4].score == rows[5].score
     assert untouched(scored, given, "score", "predicted")
     nothing = given.limit(0)
-    assert score_toxicity(nothing, fit_toxicity(nothing, small_table(spark, [], LABEL_DDL))).isEmpty()
+    untrained = fit_toxicity(nothing, small_table(spark, [], LABEL_DDL))
+    assert score_toxicity(nothing, untrained).isEmpty()
