@@ -58,12 +58,17 @@ class ImportanceModel:
         raw_model = (rest + target + 1) / (rest.sum() + target.sum() + buckets)
         return cls(np.log((target / raw_model + buckets) / (target.sum() + buckets)))
 
-    def log_weight(self, text: Column | str) -> Column:
-        """The log importance weight of a whole text; 0 for a null or empty one."""
+    def log_weight(self, text: Column | str, passage_ngrams: int = 256) -> Column:
+        """The log importance weight of a whole text; 0 for a null or empty one.
+
+        The method compares passages of equal length. A longer text therefore gets the mean over all
+        of its passages, or else its length would magnify any slight bias beyond that of short junk.
+        """
 
         def weigh(texts: pa.Array) -> pa.Array:
             found = ngram_buckets(texts, len(self.log_ratios))
-            return pa.array(sum(ngrams.total(self.log_ratios) for ngrams in found))
+            passages = np.maximum(sum(ngrams.sizes for ngrams in found) / passage_ngrams, 1)
+            return pa.array(sum(ngrams.total(self.log_ratios) for ngrams in found) / passages)
 
         return text_function(weigh, "double")(text)
 
