@@ -56,6 +56,23 @@ def _renamed(ratios: Sequence[str], months: int) -> list[str]:
     return [f"{quoted(ratio)} AS {quoted(lead_name(ratio, months))}" for ratio in ratios]
 
 
+def _with_every_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Adaptive execution splits the right side only of an inner join. So the keys without a match get
+    one empty row on the narrow side, and the join is an inner one.
+    """
+    key, others = F.struct(*on).alias("matched_on"), others.dropna(subset=on)
+    unmatched = (
+        stack([rows.select(key), others.select(key, F.lit(True).alias("is_offered"))])
+        .groupBy("matched_on")
+        .agg(F.count("is_offered").alias("matches"))
+        .where("matches = 0")
+    )
+    padded = stack([others.select(key, "*").drop(*on), unmatched.drop("matches")])
+    return rows.select("*", key).join(padded, "matched_on")
+
+
 def with_shifted_ratios(
     panel: DataFrame,
     ratios: Sequence[str],
@@ -70,7 +87,7 @@ def with_shifted_ratios(
     shifted = f"add_months(char_eom, {months})"
     arrival = f"last_day({shifted})" if align_month_end else shifted
     earlier = panel.selectExpr("id", f"{arrival} AS ret_eom", *_renamed(ratios, months))
-    joined = panel.join(earlier, ["id", "ret_eom"], "left")
+    joined = _with_every_match(panel, earlier, ["id", "ret_eom"])
     return joined.selectExpr(*map(quoted, [*panel.columns, *earlier.columns[2:]]))
 
 
@@ -85,7 +102,7 @@ def with_future_ratios(
         *_renamed(ratios, months),
     )
     keyed = panel.withColumn("seen_from", F.expr(date_month_index("ret_eom")))
-    joined = keyed.join(later, ["id", "seen_from"], "left")
+    joined = _with_every_match(keyed, later, ["id", "seen_from"])
     return joined.selectExpr(*map(quoted, [*panel.columns, *later.columns[2:]]))
 
 
