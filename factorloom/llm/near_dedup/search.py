@@ -79,10 +79,7 @@ def _similar_sets(sketches: DataFrame, rows: DataFrame, similarity: Similarity)
 
     blocks = checkpoint(_in_blocks(nodes, components))
     homes = blocks.select("node", *tiles.BLOCK)
-    spans = buckets.join(homes, "node").groupBy("bucket")
-    spans = spans.agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    mixed = buckets.join(measured(spans.where("is_mixed")), "bucket", "semi")
-    requests = tiles.requests_across_components(mixed.join(blocks, "node"), similarity)
+    requests = tiles.requests_across_components(buckets, blocks, similarity)
     requests = checkpoint(requests.join(nodes.select("node", "n_shingles"), "node"))
     return components.unionByName(tiles.confirmed_links(requests, homes, texts, similarity))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.near_dedup.sketches import Similarity
-from factorloom.llm.tables import splittable
+from factorloom.llm.tables import measured, splittable
 from factorloom.llm.text import offsets_of, text_runs
 
 # The size of each side of a tile: in documents for sketches, and in shingles for whole sets.
@@ -62,21 +62,22 @@ def _compare_sketches(
         yield pa.record_batch(list(np.concatenate(requests).T), _REQUEST)
 
 
-def requests_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
+def requests_across_components(
+    buckets: DataFrame, nodes: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Every (`node`, block) such that the block holds a bucket mate with a close odd sketch.
 
-    `members` has a row for each node and bucket, with the node's sketch and block and the `weight`
-    of its component. Lighter components ask heavier ones, so the bulk of a hot bucket, which is one
-    component by now, asks nothing.
+    `nodes` gives each node's sketch and block and the `weight` of its component. Lighter components
+    ask heavier ones, so the bulk of a hot bucket, which is one component by now, asks nothing.
     """
-    shares = members.groupBy("bucket", "weight", "component").count()
-    heaviest = F.max_by("count", F.struct("weight", "component"))
-    grids = shares.groupBy("bucket").agg(
-        F.ceil((F.sum("count") - heaviest) / TILE_SKETCHES).alias("rows"),
+    standing = F.struct("weight", "component").alias("standing")
+    shares = buckets.join(nodes.select("node", standing), "node").groupBy("bucket", "standing")
+    grids = shares.count().groupBy("bucket").agg(
+        F.ceil((F.sum("count") - F.max_by("count", "standing")) / TILE_SKETCHES).alias("rows"),
         F.ceil(F.sum("count") / TILE_SKETCHES).alias("columns"),
-        F.max(F.struct("weight", "component")).component.alias("heaviest"),
+        F.max("standing").component.alias("heaviest"),
     )
-    mixed = members.join(splittable(grids.where("rows > 0")), "bucket")
+    mixed = buckets.join(measured(grids.where("rows > 0")), "bucket").join(nodes, "node")
     asking = (
         mixed.where("component != heaviest")
         .withColumn("column", _each_part("columns"))
