@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from factorloom.frames import constant
 from factorloom.llm.tables import row_hash, spare_names
 
-MIN_SOURCES = 16
-MAX_SOURCES = 4096
-# The matrix is the only thing that is broadcast, at eight bytes a cell.
-MAX_CELLS = 1 << 23
+MIN_TASKS, MAX_TASKS = 16, 1 << 17
+# The matrix travels with every task, so its size is bounded whatever that of the table.
+MAX_CELLS = 1 << 20
 
 
 def even_sizes(total: int, parts: int) -> np.ndarray:
@@ -46,24 +45,34 @@ def communication_matrix(sent: np.ndarray, received: np.ndarray, seed: int) -> n
     return matrix
 
 
-def _layout(rows: int, shards: int, rows_per_task: int) -> tuple[int, int]:
-    """The number of source partitions, and of targets that make up one shard."""
-    sources = MIN_SOURCES
-    while sources * rows_per_task < rows and sources < MAX_SOURCES:
-        sources *= 2
-    while sources * shards * -(-sources // shards) > MAX_CELLS:
+def _layout(rows: int, shards: int, rows_per_task: int) -> tuple[int, int, int]:
+    """The numbers of sending tasks, of the sources that they form, and of targets in one shard.
+
+    Each task is a source of its own for as long as the matrix allows.
+    """
+    tasks = MIN_TASKS
+    while tasks * rows_per_task < rows and tasks < MAX_TASKS:
+        tasks *= 2
+    sources, pieces = tasks, -(-tasks // shards)
+    while sources * shards * pieces > MAX_CELLS:
         sources //= 2
-    return sources, -(-sources // shards)
+    return tasks, sources, pieces
+
+
+def _starts(sizes: np.ndarray) -> Column:
+    """Where each of consecutive runs starts, counting anew in each row of `sizes`."""
+    return constant((sizes.cumsum(axis=-1) - sizes).ravel().tolist(), "array<bigint>")
 
 
-def _with_interval(rows: DataFrame, name: str, starts: str, value: str, size: int) -> DataFrame:
-    """Binary search: the index of the last of `size` ascending starts that is at most `value`."""
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range((size - 1).bit_length())):
-        probe = F.col(name) + (1 << bit)
-        reached = F.get(starts, probe) <= F.col(value)
-        rows = rows.withColumn(name, F.when(reached, probe).otherwise(F.col(name)))
-    return rows
+def _run_holding(position: Column, sizes: np.ndarray) -> Column:
+    """Which of consecutive runs of these sizes a position lies in, by binary search."""
+    starts = _starts(sizes)
+
+    def advance(run: Column, step: Column) -> Column:
+        return F.when(F.get(starts, run + step) <= position, run + step).otherwise(run)
+
+    steps = [1 << bit for bit in reversed(range(len(sizes).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _position(partition: str, *order: Column | str) -> Column:
@@ -78,43 +87,35 @@ def shuffle_into_shards(
     Shard sizes lie at most one row apart. A large shard is made of several targets with
     consecutive slots, so no task sorts a whole one. Sources are defined by a hash of the row and
     not by the file layout: the same rows and seed always give the same result, also after the loss
-    of an executor. The input is read twice and must not change in between.
+    of an executor. The input is counted, hashed and then moved, and must not change in between.
 
     Nulls and texts of any length are ordinary values, and each repeated row gets a slot of its
     own. With fewer rows than shards the last shards stay empty; an empty table gives no rows.
     Input columns named `shard` or `slot` are replaced and all others are kept.
     """
-    if not 0 < shards <= MAX_CELLS // MIN_SOURCES:
-        raise ValueError(f"The number of shards must be from 1 to {MAX_CELLS // MIN_SOURCES}")
-    working = spare_names(rows, "draw", "source", "rank", "cuts", "target")
-    draw, source, rank, cuts, target = working
+    if not 0 < shards <= MAX_TASKS:
+        raise ValueError(f"The number of shards must be from 1 to {MAX_TASKS}")
+    total = rows.count()
+    tasks, sources, pieces = _layout(total, shards, rows_per_task)
+    working = spare_names(rows, "draw", "task", "rank", "target")
+    draw, task, rank, target = working
     drawn = rows.withColumn(draw, row_hash(rows, seed))
+    drawn = drawn.withColumn(task, F.pmod(draw, F.lit(tasks)).cast("int"))
 
-    finest = np.zeros(MAX_SOURCES, np.int64)
-    for index, count in drawn.groupBy(F.pmod(draw, F.lit(MAX_SOURCES))).count().collect():
-        finest[index] = count
-    total = int(finest.sum())
-    sources, pieces = _layout(total, shards, rows_per_task)
+    counts = dict(drawn.groupBy(task).count().collect())
+    sent = np.array([counts.get(number, 0) for number in range(tasks)])
     sizes = np.array([even_sizes(size, pieces) for size in even_sizes(total, shards)])
-    matrix = communication_matrix(finest.reshape(-1, sources).sum(axis=0), sizes.ravel(), seed)
-    first_ranks = constant((matrix.cumsum(axis=1) - matrix).tolist(), "array<array<bigint>>")
-    first_slots = constant((sizes.cumsum(axis=1) - sizes).ravel().tolist(), "array<bigint>")
-    routes = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(first_ranks).alias(source, cuts)
-    )
+    matrix = communication_matrix(sent.reshape(sources, -1).sum(axis=1), sizes.ravel(), seed)
 
-    permuted = (
-        drawn.withColumn(source, F.pmod(draw, F.lit(sources)).cast("int"))
-        .repartitionById(sources, source)
-        .withColumn(rank, _position(source, draw))
-        .join(F.broadcast(routes), source, "left")
-    )
-    arrival = _position(target, F.xxhash64(F.lit(seed), source, rank), source, rank)
+    # Ranks run on from one source to the next, as do the cells of the matrix from row to row.
+    arrival = _position(target, F.xxhash64(F.lit(seed), rank), rank)
     return (
-        _with_interval(permuted, target, cuts, rank, sizes.size)
+        drawn.repartitionById(tasks, task)
+        .withColumn(rank, F.get(_starts(sent), F.col(task)) + _position(task, draw))
+        .withColumn(target, _run_holding(F.col(rank), matrix.ravel()) % sizes.size)
         .repartitionById(sizes.size, target)
         .withColumn("shard", F.expr(f"int({target} div {pieces})"))
-        .withColumn("slot", F.get(first_slots, F.col(target)) + arrival)
+        .withColumn("slot", F.get(_starts(sizes), F.col(target)) + arrival)
         .drop(*working)
     )
 

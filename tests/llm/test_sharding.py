@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from factorloom.llm import sharding
 from factorloom.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.support import documents, untouched, with_clashes
 from tests.support import final_plan, tuples
@@ -26,7 +27,10 @@ def test_the_matrix_can_be_drawn_for_tens_of_billions_of_rows():
     assert matrix.sum(axis=0).tolist() == [8 * 10**9] * 5 and abs(matrix - 2e9).max() < 3e5
 
 
-def test_shards_are_even_gapless_well_mixed_and_independent_of_the_layout(spark):
+@pytest.mark.parametrize("cells", [300, sharding.MAX_CELLS])
+def test_shards_are_even_gapless_mixed_and_independent_of_the_layout(spark, monkeypatch, cells):
+    monkeypatch.setattr(sharding, "MAX_CELLS", cells)
+
     def shuffle(partitions, seed):
         rows = spark.range(0, 5003, 1, partitions)
         return shuffle_into_shards(rows, 7, seed, rows_per_task=100)
