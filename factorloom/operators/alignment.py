@@ -70,7 +70,7 @@ def _with_every_match(rows: DataFrame, others: DataFrame, on: Sequence[str]) ->
         .where("matches = 0")
     )
     padded = stack([others.select(key, "*").drop(*on), unmatched.drop("matches")])
-    return rows.select("*", key).join(padded, "matched_on")
+    return rows.select("*", key).join(padded.hint("merge"), "matched_on")
 
 
 def with_shifted_ratios(
