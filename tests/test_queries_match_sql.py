@@ -66,5 +66,6 @@ def test_on_the_sample_tables(spark, small_data, query, sql):
 def test_on_damaged_tables_with_a_month_too_large_for_a_task(
     spark, configure, damaged_data, query, sql
 ):
-    configure(BLOCK_CELLS_SETTING, 1_500 if "forecasts" in sql else 12_000)
+    is_narrow = "forecasts" in sql and "stock_panel" not in sql
+    configure(BLOCK_CELLS_SETTING, 1_500 if is_narrow else 12_000)
     assert_same_rows(query(spark, damaged_data), run_sql(sql, damaged_data))
