@@ -14,16 +14,19 @@ EXACT_DUPLICATES = """
     FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
 
 NEAR_DUPLICATES = rf"""
-    WITH RECURSIVE sets AS (
+    WITH RECURSIVE texts AS MATERIALIZED (
         SELECT doc_id,
             regexp_extract_all(
                 translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                '[^\x20\x09-\x0D]+') AS words,
+                '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    sets AS MATERIALIZED (
+        SELECT doc_id,
             if(len(words) = 1, words,
-                list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]))
+                list_distinct([pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:])]))
                 AS shingles,
             coalesce(len(shingles), 0) AS size
-        FROM documents),
+        FROM texts),
     entries AS MATERIALIZED (SELECT doc_id, size, unnest(shingles) AS shingle FROM sets),
     links AS MATERIALIZED (
         SELECT a.doc_id AS one, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
