@@ -1,18 +1,19 @@
 """Columns of text to columns of piece ids and back, with no shuffle."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from factorloom.llm.pieces.trie import DoubleArrayTrie
 from factorloom.llm.pieces.viterbi import Segmenter
-from factorloom.llm.text import RUN_BYTES, list_array, offsets_of, ranges, runs, text_function, utf8
+from factorloom.llm.text import RUN_BYTES, list_array, offsets_of, ranges, runs, text_runs, utf8
 
 # How SentencePiece writes a space inside a piece, a byte as a piece, and an unknown id as text.
 SPACE_MARKER = "▁"
@@ -139,16 +140,32 @@ def encode_pieces(
     tokenizer: PieceTokenizer,
     text_col: str = "text",
     output_col: str = "token_ids",
+    verify: bool = False,
 ) -> DataFrame:
     """Add the ids of the highest-scoring split of each whole text.
 
+    With `verify` the ids are decoded again at once, and `round_trips` says if the text came back.
+
     A character that no piece covers becomes its UTF-8 bytes, and the names of special tokens in a
     text are ordinary text. Of equally good splits the one with longer pieces at the end is taken.
     A null text gives null and an empty one no ids. Rows are independent, so repeated rows and
-    empty tables pass through. A column named `output_col` is replaced and all others are kept.
+    empty tables pass through. Columns with the added names are replaced and all others are kept.
     """
-    encode = text_function(tokenizer.encode, "array<int>", _ENCODING_RUN_BYTES)
-    return docs.withColumn(output_col, encode(text_col))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Ids outweigh their texts, so each run leaves the worker before the next is encoded.
+        for batch in batches:
+            for texts in (batch[run] for run in text_runs(batch, _ENCODING_RUN_BYTES)):
+                ids, same = tokenizer.encode(texts), pa.nulls(len(texts), pa.bool_())
+                if verify:
+                    same = pc.equal(tokenizer.decode(ids), texts).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    call = F.arrow_udf(encode, "ids array<int>, same boolean").asNondeterministic()
+    encoded = docs.withColumn(output_col, call(text_col))
+    if verify:
+        encoded = encoded.withColumn("round_trips", F.col(output_col).same)
+    return encoded.withColumn(output_col, F.col(output_col).ids)
 
 
 def decode_pieces(

@@ -8,7 +8,7 @@ from factorloom.llm.exact_dedup import mark_exact_duplicates
 from factorloom.llm.mixing import DomainClassifier, plan_mixture
 from factorloom.llm.near_dedup import Similarity, find_near_duplicates
 from factorloom.llm.pages import extract_main_text, fit_extractor, in_other_layouts, label_by_markup
-from factorloom.llm.pieces import PieceTokenizer, decode_pieces, encode_pieces
+from factorloom.llm.pieces import PieceTokenizer, encode_pieces
 from factorloom.llm.quality import resample_by_importance
 from factorloom.llm.quotations import format_chats, thread_messages
 from factorloom.llm.sharding import shuffle_into_shards
@@ -86,14 +86,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    tokenizer = PieceTokenizer.load()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_pieces(encoded, tokenizer, output_col="decoded").select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        F.expr("decoded <=> text").alias("round_trips"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, PieceTokenizer.load(), verify=True)
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trips")
 
 
 def plan_language_mixture(docs: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def test_any_text_comes_back(tokenizer, texts):
 def test_odd_rows_and_clashing_columns(spark, tokenizer):
     texts = [None, "", " ", "copy", "copy", prose(Random(8), 400_000), "a" * 200_000, "<s></s>"]
     given = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids", "back")
-    decoded = decode_pieces(encode_pieces(given, tokenizer), tokenizer, output_col="back")
+    encoded = encode_pieces(given, tokenizer, verify=True).where("round_trips")
+    decoded = decode_pieces(encoded, tokenizer, output_col="back")
     figures = "array_size(token_ids)", "array_min(token_ids)"
     rows = decoded.selectExpr("text", "back", *figures).collect()
     assert [row.text for row in rows] == [row.back for row in rows] == texts
