@@ -215,13 +215,13 @@ def find_similar_vectors(
         checkpoint(_links_in_deals(points, search, signs, some))
         for some in batched(range(deals), DEALS_PER_PASS)
     )
-    verdicts = (
+    decisions = (
         with_component_id(points, connected_components(found.select("node", "root")))
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("vector", "component_id", "coalesce(links, 0) + copies - 1 as n_links")
     )
     component_id = F.coalesce("component_id", "id")
-    return rows.join(splittable(verdicts), "vector", "left").select(
+    return rows.join(splittable(decisions), "vector", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

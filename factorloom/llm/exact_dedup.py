@@ -40,7 +40,7 @@ def mark_exact_duplicates(
     """Add to every row `keep_id` (the id that stays for its text), `group_size` and `kept`.
 
     Whole texts are compared unchanged, and a null text equals the empty one. A null id loses to
-    any other. Repeated rows count each time and share one verdict, since `kept` says whether the
+    any other. Repeated rows count each time and share one decision, since `kept` says whether the
     row has the id that stays. An empty table gives no rows. Input columns with the three added
     names are replaced and all others are kept.
     """

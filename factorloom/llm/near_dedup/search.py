@@ -137,18 +137,18 @@ def drop_near_duplicates(
     winners = groups.groupBy("component").agg(
         F.min(F.when(F.col("kept"), F.col("row_key"))).alias("winner"), F.count("*").alias("n")
     )
-    verdicts = (
+    decisions = (
         groups.join(splittable(winners.where("n > 1")), "component")
         .groupBy(F.col("row_key").alias(key), F.expr("row_key = winner").alias(stays))
         .count()
     )
-    # Only losers and repeated winners need a verdict, so all other rows can stay where they are.
-    verdicts = checkpoint(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    # Only losers and repeated winners need a decision, so all other rows can stay where they are.
+    decisions = checkpoint(decisions.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     repeated = (
-        keyed.join(measured(verdicts.where(stays)), key, "semi")
+        keyed.join(measured(decisions.where(stays)), key, "semi")
         .withColumn(order, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs))))
         .where(F.col(order) == 1)
         .drop(order)
     )
-    return keyed.join(measured(verdicts), key, "anti").unionByName(repeated).drop(key)
+    return keyed.join(measured(decisions), key, "anti").unionByName(repeated).drop(key)

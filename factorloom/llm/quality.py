@@ -119,14 +119,14 @@ def resample_by_importance(
     ties between copies; repeated rows take neighbouring ranks. A null id is drawn like any other.
     Without labels everything is kept, and an empty table gives no rows. Other columns are ignored.
     """
-    verdicts = (
+    decisions = (
         labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
         .dropna()
         .groupBy("id")
         .agg(F.min("good").alias("good"))
         .withColumn("is_target", F.expr(f"good and pmod(xxhash64(id), {_HELD_OUT_EVERY}) > 0"))
     )
-    known = F.broadcast(checkpoint(bounded_sample(verdicts, "id", max_labelled, seed)))
+    known = F.broadcast(checkpoint(bounded_sample(decisions, "id", max_labelled, seed)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(known, "id", "left")
     log_weight = ImportanceModel.fit(texts, F.col("is_target")).log_weight("text")

@@ -111,13 +111,13 @@ def fit_toxicity(
     Null labels and labels of null ids are ignored, and an id with conflicting labels counts as
     toxic. Without any label the built-in voters do the work. Repeated rows count each time.
     """
-    verdicts = (
+    decisions = (
         labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("is_toxic"))
         .dropna()
         .groupBy("id")
         .agg(F.max("is_toxic").alias("is_toxic"))
     )
-    known = F.broadcast(checkpoint(bounded_sample(verdicts, "id", max_labelled, seed)))
+    known = F.broadcast(checkpoint(bounded_sample(decisions, "id", max_labelled, seed)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     voters = Voters.with_mined(mine_terms(texts.join(known, "id")))
 
