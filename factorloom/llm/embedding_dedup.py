@@ -11,7 +11,9 @@ the counting runs in each cell. The deal is repeated as often as the same recall
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched
 
 import numpy as np
@@ -36,6 +38,38 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _window_members(line: np.ndarray, centres: np.ndarray, reach: float) -> np.ndarray:
+    """For each centre, a bitmap of the points of `line` within its reach.
+
+    A window is a run of the sorted line, and so the difference between two of its prefixes.
+    """
+    order = line.argsort()
+    word, bit = np.divmod(order, 64)
+    prefixes = np.zeros((len(line) + 1, -(-len(line) // 64)), "<u8")
+    prefixes[np.arange(1, len(prefixes)), word] = np.uint64(1) << bit.astype(np.uint64)
+    np.bitwise_or.accumulate(prefixes, out=prefixes)
+    # Searching is several times faster for centres in ascending order.
+    ascending, edges = centres.argsort(), np.empty((2, len(centres)), np.intp)
+    edges[:, ascending] = line[order].searchsorted(centres[ascending] + [[-reach], [reach]])
+    first, end = edges
+    return prefixes.take(end, axis=0) ^ prefixes.take(first, axis=0)
+
+
+def _bit_totals(bitmaps: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """In how many of up to 255 bitmaps each bit is set. The sums are carried 64 to a word."""
+    digits = []
+    for added, carry in enumerate(bitmaps, 1):
+        for place, digit in enumerate(digits):
+            digits[place], carry = digit ^ carry, digit & carry
+        if added.bit_length() > len(digits):
+            digits.append(carry)
+    totals = np.zeros((len(digits[0]), width), np.uint8)
+    for digit in reversed(digits):
+        totals += totals
+        totals += np.unpackbits(digit.view(np.uint8), axis=1, count=width, bitorder="little")
+    return totals
+
+
 def _roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The first row of each row's component, under the links between `one` and `other`."""
     roots = np.arange(size)
@@ -102,17 +136,9 @@ class CollisionSearch:
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many lines each of the unit vectors `others` lies in each query's window."""
-        counts = np.zeros((len(queries), len(others)), np.uint8)
-        offset, inside = np.empty(counts.shape, np.uint16), np.empty(counts.shape, bool)
-        centres, lines = (self._project(side, 1, self.projections).T for side in (queries, others))
-        for centre, line in zip(centres, lines, strict=True):
-            order = line.argsort()
-            edges = [centre - self.half_window, centre + self.half_window]
-            first, end = np.searchsorted(line[order], edges).astype(np.uint16)[..., None]
-            # A rank before the window wraps around to a large offset.
-            np.subtract(order.argsort().astype(np.uint16), first, out=offset)
-            counts += np.less(offset, end - first, out=inside).view(np.uint8)
-        return counts
+        lines, centres = (self._project(side, 1, self.projections).T for side in (others, queries))
+        windows = map(partial(_window_members, reach=self.half_window), lines, centres)
+        return _bit_totals(windows, len(others))
 
     def links(self, tile: pa.Table, signs: int) -> pa.Table:
         """For each linked vector of a tile, its number of links and one node of its component.
@@ -128,14 +154,15 @@ class CollisionSearch:
 
         passed = self.collisions(units[left], units[right]) >= self.min_collisions
         if low == high:
-            passed = np.triu(passed, 1)
+            passed &= ~np.tri(len(left), dtype=bool)
         rows, columns = passed.any(axis=1), passed.any(axis=0)
-        left, right, passed = left[rows], right[columns], passed[np.ix_(rows, columns)]
-        for earlier in self.cells(matrix, signs, deal).T:
-            passed &= earlier[left, None] != earlier[right]
+        left, right, passed = left[rows], right[columns], passed[rows][:, columns]
         cosines = matrix[left] @ matrix[right].T / np.sqrt(squares[left, None] * squares[right])
         one, other = np.nonzero(passed & (cosines >= self.threshold))
         one, other = left[one], right[other]
+        for earlier in self.cells(matrix, signs, deal).T:
+            parted = earlier[one] != earlier[other]
+            one, other = one[parted], other[parted]
 
         degree = np.zeros(len(node), np.int64)
         np.add.at(degree, one, copies[other])
