@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from factorloom.frames import stack
 from factorloom.llm.components import connected_components, with_component_id
-from factorloom.llm.tables import measured, splittable
+from factorloom.llm.tables import measured
 from factorloom.llm.text import matrix_rows
 from factorloom.sources.storage import checkpoint
 
@@ -210,6 +210,19 @@ def _links_in_deals(
     )
 
 
+def _node_of_each_row(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """The `id` and `node` of every usable row. Only repeated vectors have to be looked up."""
+    digest = F.xxhash64("vector").alias("digest")
+    repeated = points.where("copies > 1").select(digest, "vector", "node")
+    copies = (
+        rows.where("vector is not null")
+        .select("id", digest, "vector")
+        .join(measured(repeated.select("digest")), "digest", "semi")
+        .join(repeated, ["digest", "vector"])
+    )
+    return points.where("copies = 1").select("id", "node").union(copies.select("id", "node"))
+
+
 def find_similar_vectors(
     embeddings: DataFrame,
     search: CollisionSearch = CollisionSearch(),
@@ -242,15 +255,18 @@ def find_similar_vectors(
         checkpoint(_links_in_deals(points, search, signs, some))
         for some in batched(range(deals), DEALS_PER_PASS)
     )
-    decisions = (
-        with_component_id(points, connected_components(found.select("node", "root")))
+    components = connected_components(found.select("node", "root"))
+    decisions = checkpoint(
+        with_component_id(points.drop("vector"), components)
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("vector", "component_id", "coalesce(links, 0) + copies - 1 as n_links")
+        .selectExpr("node", "component_id", "coalesce(links, 0) + copies - 1 as n_links")
     )
-    component_id = F.coalesce("component_id", "id")
-    return rows.join(splittable(decisions), "vector", "left").select(
-        F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("id")).alias("kept"),
+    unusable = rows.where("vector is null").selectExpr("id", "0L as n_links", "id as component_id")
+    return (
+        _node_of_each_row(rows, points)
+        .join(decisions, "node")
+        .select(unusable.columns)
+        .union(unusable)
+        .withColumn("kept", F.expr("id <=> component_id"))
+        .toDF(id_col, "n_links", "component_id", "kept")
     )
