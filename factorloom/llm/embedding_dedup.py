@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from factorloom.frames import stack
 from factorloom.llm.components import connected_components, with_component_id
-from factorloom.llm.tables import measured
+from factorloom.llm.tables import freeing_shuffles, measured
 from factorloom.llm.text import matrix_rows
 from factorloom.sources.storage import checkpoint
 
-# How many copies of the vectors one shuffle holds.
+# How many copies of the vectors one shuffle holds. It is freed before the next begins.
 DEALS_PER_PASS = 4
 _CELL = ["length", "deal", "cell"]
 
@@ -210,6 +210,21 @@ def _links_in_deals(
     )
 
 
+def _links_and_groups(points: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The `n_links` and `component_id` of the `node` of each distinct vector."""
+    signs, deals = search.dealing(points.count())
+    found = stack(
+        checkpoint(_links_in_deals(points, search, signs, some))
+        for some in batched(range(deals), DEALS_PER_PASS)
+    )
+    components = connected_components(found.select("node", "root"))
+    return (
+        with_component_id(points.drop("vector"), components)
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .selectExpr("node", "component_id", "coalesce(links, 0) + copies - 1 as n_links")
+    )
+
+
 def _node_of_each_row(rows: DataFrame, points: DataFrame) -> DataFrame:
     """The `id` and `node` of every usable row. Only repeated vectors have to be looked up."""
     digest = F.xxhash64("vector").alias("digest")
@@ -244,23 +259,14 @@ def find_similar_vectors(
     rows = embeddings.select(
         F.col(id_col).alias("id"), F.when(_is_usable(vector), vector).alias("vector")
     )
-    points = checkpoint(
-        rows.where("vector is not null")
-        .groupBy("vector")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    signs, deals = search.dealing(points.count())
-    found = stack(
-        checkpoint(_links_in_deals(points, search, signs, some))
-        for some in batched(range(deals), DEALS_PER_PASS)
-    )
-    components = connected_components(found.select("node", "root"))
-    decisions = checkpoint(
-        with_component_id(points.drop("vector"), components)
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("node", "component_id", "coalesce(links, 0) + copies - 1 as n_links")
-    )
+    with freeing_shuffles(embeddings.sparkSession):
+        points = checkpoint(
+            rows.where("vector is not null")
+            .groupBy("vector")
+            .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        decisions = checkpoint(_links_and_groups(points, search))
     unusable = rows.where("vector is null").selectExpr("id", "0L as n_links", "id as component_id")
     return (
         _node_of_each_row(rows, points)

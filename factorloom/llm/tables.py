@@ -1,12 +1,14 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on an executor."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.frames import broadcast_if_small
 from factorloom.functions.values import quoted
+from factorloom.session import setting
 from factorloom.sources.storage import checkpoint, new_run_folder
 
 # What a row of a few numbers takes in a broadcast hash table.
@@ -53,6 +55,15 @@ def bounded_sample(rows: DataFrame, key: Column | str, size: int, seed: int = 0)
     return rows.where(draw < share).orderBy(draw, row_hash(rows)).limit(size)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A `with` block for steps that end in a checkpoint, and so need their shuffle files only once.
+
+    Spark frees those of every DataFrame made in the block as soon as it has run. They would
+    otherwise stay on the executors until a garbage collection happens to find them.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def measured(narrow: DataFrame) -> DataFrame:
     """Store a narrow join side and count it; it is broadcast if small and shuffled otherwise."""
     stored = checkpoint(narrow)
