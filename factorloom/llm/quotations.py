@@ -8,7 +8,14 @@ tree gives the order. Everything is SQL functions, and no step gathers a whole c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.llm.tables import measured, repeat_until, row_hash, spare_names, splittable
+from factorloom.llm.tables import (
+    freeing_shuffles,
+    measured,
+    repeat_until,
+    row_hash,
+    spare_names,
+    splittable,
+)
 from factorloom.operators.numbering import with_rank
 from factorloom.sources.storage import checkpoint
 
@@ -88,6 +95,25 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
     )
 
 
+def _reply_tree(messages: DataFrame) -> DataFrame:
+    """Each `message` with its `index` in turn order, that of its `parent`, and `by_quote`.
+
+    `first` and `size` give the run of indexes that its conversation takes.
+    """
+    numbered = with_rank(messages.select("message").distinct(), ["message"], "index")
+    parents = _quoted_parents(messages).join(numbered.toDF("parent", "quoted"), "parent")
+    numbered = numbered.select("*", "message.conversation")
+    spans = numbered.groupBy("conversation").agg(
+        F.min("index").alias("first"), F.count("*").alias("size")
+    )
+    parent = "coalesce(quoted, if(index > first, index - 1, null)) as parent"
+    return checkpoint(
+        numbered.join(splittable(spans), "conversation")
+        .join(parents.select("message", "quoted"), "message", "left")
+        .selectExpr("message", "index", "first", "size", parent, "quoted is not null as by_quote")
+    )
+
+
 def _euler_tour(tree: DataFrame) -> DataFrame:
     """Each tree's walk as a linked list: message i is entered at stop 2i and left at 2i + 1."""
     replies = with_rank(tree.where("parent is not null"), ["parent", "index"], "rank")
@@ -114,14 +140,25 @@ def _skip_ahead(tour: DataFrame) -> DataFrame:
     return tour.where("next is null").union(moved)
 
 
-def _with_position(tree: DataFrame) -> DataFrame:
-    """Add each message's depth-first `position`, ranking the tour only where a tree branches."""
+def _places(tree: DataFrame) -> DataFrame:
+    """Each `message` with its depth-first `position`, that of its parent, and `by_quote`.
+
+    The tour is ranked only where a tree branches; a chain is in order already.
+    """
     branching = measured(tree.where("parent != index - 1").select("first").distinct())
     tour = _euler_tour(tree.join(branching, "first", "semi").select("index", "parent"))
     ranked = repeat_until(tour, _skip_ahead, lambda tour: tour.where("next is not null").isEmpty())
     remaining = ranked.where("stop % 2 = 0").selectExpr("stop div 2 as index", "entered")
-    position = F.expr("coalesce(size - entered, index - first)")
-    return tree.join(remaining, "index", "left").withColumn("position", position)
+    place = """struct(
+        coalesce(size - entered, index - first) as position,
+        coalesce(size - entered_from_parent, parent - first) as reply_to,
+        by_quote
+    )"""
+    return (
+        tree.join(remaining, "index", "left")
+        .join(remaining.toDF("parent", "entered_from_parent"), "parent", "left")
+        .selectExpr("message", place)
+    )
 
 
 def thread_messages(
@@ -148,25 +185,12 @@ def thread_messages(
         row_hash(messages).alias("hash"),
     )
     texts = messages.select(identity.alias("message"), F.col(text_col).alias("text"))
-    numbered = with_rank(texts.select("message").distinct(), ["message"], "index")
-    parents = _quoted_parents(texts).join(numbered.toDF("parent", "quoted"), "parent")
-    numbered = numbered.select("*", "message.conversation")
-    spans = numbered.groupBy("conversation").agg(
-        F.min("index").alias("first"), F.count("*").alias("size")
-    )
-    tree = checkpoint(
-        numbered.join(splittable(spans), "conversation")
-        .join(parents.select("message", "quoted"), "message", "left")
-        .withColumn("parent", F.expr("coalesce(quoted, if(index > first, index - 1, null))"))
-    )
-    placed = checkpoint(_with_position(tree))
-    positions = placed.selectExpr("index as parent", "position as reply_to")
-    links = F.expr("struct(position, reply_to, quoted is not null as by_quote)")
-    places = placed.join(positions, "parent", "left").select("message", links).toDF(key, place)
+    with freeing_shuffles(messages.sparkSession):
+        places = measured(_places(_reply_tree(texts)).toDF(key, place))
     added = {name: F.col(place)[name] for name in ("position", "reply_to", "by_quote")}
     return (
         messages.withColumn(key, identity)
-        .join(measured(places), key)
+        .join(places, key)
         .withColumns({text_col: without_quotes(F.col(text_col)), **added})
         .drop(key, place)
     )
