@@ -7,7 +7,7 @@ from factorloom.columns import panel_schema
 from factorloom.frames import require_columns
 from factorloom.functions.values import quoted
 from factorloom.sources.csv_files import scan_csv
-from factorloom.sources.storage import exists
+from factorloom.sources.storage import checkpoint, exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,10 +29,16 @@ def _is_csv(spark: SparkSession, location: str) -> bool:
     return ".csv" in location.rpartition("/")[2] or exists(spark, f"{location}/*.csv*")
 
 
-def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The declared columns of a headered CSV or a Parquet input; fails if one is absent."""
+def read_input(
+    spark: SparkSession, location: str, schema: StructType, parse_once: bool = False
+) -> DataFrame:
+    """The declared columns of a headered CSV or a Parquet input; fails if one is absent.
+
+    With `parse_once`, the typed rows of a CSV are stored for a job that passes over them again.
+    """
     if _is_csv(spark, location):
-        return scan_csv(spark, location, schema)
+        parsed = scan_csv(spark, location, schema)
+        return checkpoint(parsed) if parse_once else parsed
     table = spark.read.parquet(location)
     require_columns(table.columns, schema.names, location)
     return table.selectExpr(*map(quoted, schema.names))
