@@ -21,6 +21,8 @@ from factorloom.llm.text import offsets_of, text_runs
 # The size of each side of a tile: in documents for sketches, and in shingles for whole sets.
 TILE_SKETCHES = 1024
 TILE_SHINGLES = 1 << 18
+# Every request takes a pass over its block, however short its text, so a tile serves about so many.
+TILE_REQUESTS = 256
 
 BLOCK = ["component", "block"]
 _REQUEST = pa.schema([(name, pa.int64()) for name in ("node", *BLOCK)])
@@ -137,7 +139,8 @@ def confirmed_links(
     `requests` also gives each node's `n_shingles`, `blocks` the nodes of each block, and `texts`
     the text of each node. A block that many ask for is copied to as many tiles as they fill.
     """
-    parts = F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("parts")
+    filled = F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_REQUESTS)
+    parts = F.ceil(filled).alias("parts")
     demand = splittable(requests.groupBy(*BLOCK).agg(parts))
     asking = requests.join(demand, BLOCK).select(
         *BLOCK, part_of("parts", "part").alias("part"), "node", F.lit(True).alias("asks")
