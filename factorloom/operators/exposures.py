@@ -10,7 +10,7 @@ from factorloom.columns import MONTH
 from factorloom.frames import one_row_a_key, small_table, stack
 from factorloom.functions.values import array, text, unpacked
 from factorloom.operators.scaling import standardize
-from factorloom.sections.arrays import PACKED
+from factorloom.sections.arrays import PACKED, pack
 from factorloom.sections.panel import CrossSections
 from factorloom.sources.storage import checkpoint
 
@@ -36,8 +36,15 @@ def leg_exposures(
         key,
         ["count_if(leg IS NULL) AS copies", *(f"{sql} AS {name}" for name, sql in weights.items())],
     )
-    sections = standardize(CrossSections.of(panel, factors, carry=["id"]))
-    scored = checkpoint(sections.packed().join(held.where(f"{' + '.join(weights)} > 0"), key))
+    # Spark sizes an array as one number and would broadcast the panel in an inner join. Joining
+    # first also shuffles raw values, which compress far better than z-scores.
+    weighted = (
+        panel.selectExpr(*key, f"{pack(factors)} AS {PACKED}")
+        .join(held.where(f"{' + '.join(weights)} > 0").hint("shuffle_hash"), key, "left")
+        .select(*held.columns, PACKED)
+    )
+    sections = standardize(CrossSections.of_packed(weighted, factors))
+    scored = checkpoint(sections.packed().where("copies IS NOT NULL"))
     cells = scored.selectExpr(*key, *weights, "copies", unpacked(PACKED, "z")).dropna(subset="z")
     repeated = cells.where("copies > 1").groupBy(cells.columns[:-1]).agg(F.avg("z").alias("z"))
 

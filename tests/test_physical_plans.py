@@ -5,7 +5,7 @@ import re
 import pytest
 
 from factorloom.columns import CORE_COLUMNS, CORE_FACTORS
-from factorloom.operators import alignment, revisions
+from factorloom.operators import alignment, exposures, revisions
 from factorloom.operators.splits import MonthWindow
 from factorloom.plans import factors, portfolios, screening
 from factorloom.sources.months import in_months, store_months
@@ -49,6 +49,20 @@ def test_top_portfolios_are_trimmed_before_the_shuffle(spark, tiny_data):
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_exposures_never_broadcast_the_standardized_panel(spark, monkeypatch):
+    plans = []
+
+    def remembered(table):
+        plans.append(final_plan(table))
+        return table
+
+    monkeypatch.setattr(exposures, "checkpoint", remembered)
+    panel = panel_of(spark, [panel_row(i, 202001, x=i) for i in range(4)], "x")
+    holdings = panel.selectExpr("*", "'m' AS model", "if(id < 2, 'short', 'long') AS leg")
+    assert exposures.leg_exposures(holdings, panel, ["m"], ["x"]).first().net_exposure > 0
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def revise(panel):
     stored = panel.selectExpr(
         *CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id"
