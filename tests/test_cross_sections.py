@@ -1,7 +1,10 @@
 """Transforms and summaries within cross-sections, whether those fit one task or not."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH
 from factorloom.operators import ranking, scaling, summaries
+from factorloom.sections.arrays import Block
 from factorloom.sections.grouping import placed
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.salting import Salted
@@ -190,3 +194,51 @@ def test_months_are_placed_evenly(spark, configure):
     sections = CrossSections.of(rows, ["x"])
     tasks = placed(sections.whole, MONTH, sections.whole_cells).groupBy(F.spark_partition_id())
     assert sorted(size for _, size in tasks.count().collect())[-2] == 10
+
+
+def test_no_task_gets_more_months_than_fit_a_block(spark, configure):
+    configure(BLOCK_CELLS_SETTING, 60)
+    rows = spark.range(600).selectExpr("id % 5 AS year", "id % 12 AS month", "id AS x")
+    sections = CrossSections.of(rows, ["x"])
+    tasks = placed(sections.whole, MONTH, sections.whole_cells).groupBy(F.spark_partition_id())
+    assert max(size for _, size in tasks.count().collect()) == 10
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        ranking.rank_scale,
+        scaling.standardize,
+        summaries.column_moments,
+        summaries.column_deviations,
+    ],
+)
+def test_work_on_a_large_month_makes_no_copy_of_it(spark, monkeypatch, operator):
+    names, works = [f"x{slot}" for slot in range(150)], []
+    sections = CrossSections.of(panel_of(spark, [panel_row(1, 202001)], *names), names)
+    summarize = CrossSections.summarize
+
+    def remembered(own, describe, *arguments):
+        works.append(describe)
+        return summarize(own, describe, *arguments)
+
+    monkeypatch.setattr(CrossSections, "summarize", remembered)
+    works += getattr(operator(sections), "steps", ())
+    block = Block(pa.table({}), np.random.default_rng(0).normal(size=(30_000, len(names))))
+    tracemalloc.start()
+    for work in works:
+        work(block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert works and peak < block.values.nbytes / 2
+
+
+@pytest.mark.parametrize("cells", [8_000_000, 600_000])
+def test_columns_keep_their_own_treatment_in_a_month_of_several_strips(spark, configure, cells):
+    configure(BLOCK_CELLS_SETTING, cells)
+    names = [f"x{slot}" for slot in range(30)]
+    values = pd.DataFrame(np.random.default_rng(1).normal(size=(20_000, 30)), columns=names)
+    frame = pd.DataFrame({"year": 2020, "month": 1, "id": values.index}).join(values)
+    sections = CrossSections.of(spark.createDataFrame(pa.table(frame)), names, carry=["id"])
+    expected = frame.assign(**{name: clip_to_quantiles(frame[name]) for name in names[::7]})
+    assert_same_rows(scaling.winsorize(sections, only=names[::7]).wide(), expected)
