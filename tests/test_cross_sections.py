@@ -1,5 +1,6 @@
 """Transforms and summaries within cross-sections, whether those fit one task or not."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH
 from factorloom.operators import ranking, scaling, summaries
+from factorloom.sections import salting
 from factorloom.sections.arrays import Block
 from factorloom.sections.grouping import placed
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.salting import Salted
 from factorloom.session import BLOCK_CELLS_SETTING
-from tests.support import INF, NAN, assert_same_rows, panel_of, panel_row
+from tests.support import INF, NAN, assert_same_rows, final_plan, panel_of, panel_row
 
 NAMES = ["smooth", "tied", "sparse", "constant", "empty"]
 BLOCK_ROWS = 25
@@ -242,3 +244,18 @@ def test_columns_keep_their_own_treatment_in_a_month_of_several_strips(spark, co
     sections = CrossSections.of(spark.createDataFrame(pa.table(frame)), names, carry=["id"])
     expected = frame.assign(**{name: clip_to_quantiles(frame[name]) for name in names[::7]})
     assert_same_rows(scaling.winsorize(sections, only=names[::7]).wide(), expected)
+
+
+def test_interleaved_months_are_dealt_evenly_without_sorting_rows(spark, configure, monkeypatch):
+    configure(BLOCK_CELLS_SETTING, 4_000)
+    checkpoint, plans = salting.checkpoint, []
+
+    def remembered(table):
+        plans.append(final_plan(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(salting, "checkpoint", remembered)
+    rows = spark.range(0, 8_000, 1, 2).selectExpr("2020 AS year", "id % 4 AS month", "id AS x")
+    sizes = CrossSections.of(rows, ["x"]).salted.rows().groupBy("block").count().toPandas()["count"]
+    assert len(sizes) == 16 and sizes.sum() == 8_000 and sizes.between(400, 600).all()
+    assert plans and not re.search(r"Sort \[.*packed", "".join(plans))
