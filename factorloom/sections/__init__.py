@@ -8,5 +8,5 @@ each cross-section is measured first:
 * a larger one is salted into blocks of that size. Its ranks come from shuffling each column's
   distinct values into value `ranges`, and its quantiles from narrowing `brackets`.
 
-Both ways give the same exact results.
+Both ways give the same exact results. The rows of a large table travel in compressed `parcels`.
 """

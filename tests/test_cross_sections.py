@@ -259,3 +259,15 @@ def test_interleaved_months_are_dealt_evenly_without_sorting_rows(spark, configu
     sizes = CrossSections.of(rows, ["x"]).salted.rows().groupBy("block").count().toPandas()["count"]
     assert len(sizes) == 16 and sizes.sum() == 8_000 and sizes.between(400, 600).all()
     assert plans and not re.search(r"Sort \[.*packed", "".join(plans))
+
+
+def test_many_months_are_shuffled_as_compressed_parcels(spark, configure):
+    rows = spark.range(0, 3_000, 1, 3).selectExpr(
+        "nullif(id % 2, 0) AS year", "id % 5 AS month", "id", "nullif(tan(id % 701), 0) AS x"
+    )
+    plain = scaling.standardize(CrossSections.of(rows, ["x"], carry=["id"])).wide().toArrow()
+    configure(BLOCK_CELLS_SETTING, 2_000)
+    sections = CrossSections.of(rows, ["x"], carry=["id"])
+    scaled = scaling.standardize(sections).wide()
+    assert not sections.salted and "payload" in final_plan(scaled)
+    assert_same_rows(scaled, plain, atol=0)
