@@ -11,6 +11,7 @@ from factorloom.frames import small_table
 from factorloom.operators import rank_ic, screens, splits
 from factorloom.plans import screening
 from factorloom.sections.panel import CrossSections
+from factorloom.session import BLOCK_CELLS_SETTING
 from factorloom.sources.tables import read_panel
 from tests.support import INF, NAN, panel_of, panel_row, tuples
 
@@ -119,3 +120,22 @@ def test_resamples_draw_with_replacement_whatever_the_layout(spark, small_data):
         draws.pivot(index="replicate", columns=["year", "month"], values="draws").drop_duplicates()
     ) == 20
     assert tuples(splits.resample_months(window.repartition(5))) == tuples(resampled)
+
+
+@pytest.mark.parametrize(("cells", "is_salted"), [(1_450, False), (1_100, True)])
+def test_a_large_month_is_ranked_in_bands_while_a_column_fits_a_task(
+    spark, configure, monkeypatch, cells, is_salted
+):
+    configure(BLOCK_CELLS_SETTING, cells)
+    if not is_salted:
+        monkeypatch.setattr("factorloom.sections.salting._salt", None)
+    random, names = np.random.default_rng(8), list("abcde")
+    frame = pd.DataFrame(random.normal(size=(200, 6)).round(1), columns=[*names, "stock_ret"])
+    frame = frame.mask(random.random(frame.shape) < 0.2)
+    rows = [panel_row(i, 202001, **row) for i, row in enumerate(frame.to_dict("records"))]
+    ic = rank_ic.monthly_rank_ic(panel_of(spark, rows, *names), names, "stock_ret")
+    pairs = {name: frame[[name, "stock_ret"]].dropna() for name in names}
+    assert tuples(ic, "feature", "pairs", "ic") == [
+        (name, len(both), pytest.approx(both.rank().corr().iat[0, 1], abs=1e-12))
+        for name, both in pairs.items()
+    ]
