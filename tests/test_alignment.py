@@ -1,5 +1,6 @@
 """Joins across time."""
 
+import gzip
 from datetime import date
 
 from factorloom.frames import small_table
@@ -79,3 +80,13 @@ def test_the_link_in_force_is_the_latest_and_then_the_highest(spark):
         (4, 0, 33),
         (5, None, None),
     ]
+
+
+def test_the_widened_panel_is_exported_as_gzipped_csv_with_headers(spark, tmp_path):
+    rows = [panel_row(1, month, gp_at=month) for month in month_keys(2020, 2020)]
+    panel = panel_of(spark, rows, "gp_at")
+    exported = exports.export_shifted_ratios(panel, ["gp_at"], str(tmp_path))
+    assert tuples(exported) == tuples(alignment.with_shifted_ratios(panel, ["gp_at"]))
+    files = tmp_path.glob("shifted_panel/part-*")
+    headers = {gzip.decompress(file.read_bytes()).decode().splitlines()[0] for file in files}
+    assert headers == {",".join(exported.columns)}
