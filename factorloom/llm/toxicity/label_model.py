@@ -5,7 +5,7 @@ conditional mutual information (Chow and Liu, 1968), so voters that fire togethe
 independent evidence.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -87,20 +87,23 @@ class LabelModel:
         """Fit to rows of packed `votes`, `is_toxic` (null if unknown) and their `count`.
 
         Known labels stay fixed. Each step is one distributed sum, and the steps end when no
-        voter's accuracy moves by `tolerance`.
+        voter's accuracy moves by `tolerance`. The accuracies returned are those that the fitted
+        labels show, without the imagined rows of the prior, which pull them towards chance.
         """
 
         def counts_under(model: LabelModel | None) -> np.ndarray:
             tally = partial(_expected_counts, voters=voters, model=model)
             return sum_batches(patterns, tally, (2, voters, 2, voters, 2))
 
-        guessed = counts_under(None)
+        guessed = expected = counts_under(None)
         model = cls.from_counts(guessed)
         for _ in range(max_steps):
-            earlier, model = model, cls.from_counts(counts_under(model) + _PRIOR_WEIGHT * guessed)
+            expected = counts_under(model)
+            earlier, model = model, cls.from_counts(expected + _PRIOR_WEIGHT * guessed)
             if np.abs(model.fire_rates - earlier.fire_rates).max() < tolerance:
                 break
-        return model
+        seen = cls.from_counts(expected)
+        return replace(model, fire_rates=seen.fire_rates, correlations=seen.correlations)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of votes is toxic."""
