@@ -22,7 +22,8 @@ def with_later_returns(panel: DataFrame, horizons: Mapping[str, int]) -> DataFra
     """Add a column for each horizon: the same security's return that many calendar months later.
 
     A gap is never jumped, and a month in which the security has several rows gives no return.
-    All horizons are gathered on the narrow side, so the panel's rows are joined only once.
+    All horizons are gathered on the narrow side, so the panel's rows are joined only once. That
+    side is hashed, since sorting the wide rows would spill them all to disk.
     """
     on = [*SECURITY, "seen_from"]
     outcomes = (
@@ -36,7 +37,7 @@ def with_later_returns(panel: DataFrame, horizons: Mapping[str, int]) -> DataFra
         for name, months in horizons.items()
     ]
     keyed = panel.withColumn("seen_from", F.expr(month_index()))
-    joined = keyed.join(one_row_a_key(outcomes, on, labels), on, "left")
+    joined = keyed.join(one_row_a_key(outcomes, on, labels).hint("shuffle_hash"), on, "left")
     return joined.selectExpr(*map(quoted, [*panel.columns, *horizons]))
 
 

@@ -63,6 +63,13 @@ def test_exposures_never_broadcast_the_standardized_panel(spark, monkeypatch):
     assert len(plans) == 1 and "Broadcast" not in plans[0]
 
 
+def test_labels_are_joined_without_sorting_the_panel(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    panel = panel_of(spark, [panel_row(1, month, stock_ret=0.1) for month in (202001, 202002)])
+    plan = executed(alignment.with_next_return(panel))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def revise(panel):
     stored = panel.selectExpr(
         *CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id"
