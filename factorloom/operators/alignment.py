@@ -155,7 +155,8 @@ def with_firm_links(panel: DataFrame, links: DataFrame) -> DataFrame:
     """Add `link_id`, `cik` and `firm_name` of the issuer's latest link on or before `date`.
 
     Both sides are first reduced to one row for each issuer and day, so the window that carries a
-    link forward is bounded by the calendar however many rows or links an issuer has.
+    link forward is bounded by the calendar however many rows or links an issuer has. That timeline
+    is hashed for the join, so the panel's wide rows are not sorted.
     """
     issuer_day = ["gvkey", "date"]
     changes = (
@@ -170,6 +171,6 @@ def with_firm_links(panel: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("link", in_force)
     )
     return (
-        panel.join(timeline, issuer_day, "left")
+        panel.join(timeline.hint("shuffle_hash"), issuer_day, "left")
         .selectExpr(*map(quoted, panel.columns), "link.*")
     )

@@ -13,7 +13,7 @@ from factorloom.frames import no_rows, stack
 from factorloom.functions.calendar import month_key
 from factorloom.functions.values import quoted
 from factorloom.session import setting
-from factorloom.sources.storage import exists, rewrite_in_place
+from factorloom.sources.storage import exists, has_open_swap, rewrite_in_place
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -68,9 +68,13 @@ def read_raw_folders(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def write_months(
-    rows: DataFrame, root: str, keys: Sequence[str] = MONTH, grouped: bool = False
+    rows: DataFrame,
+    root: str,
+    keys: Sequence[str] = MONTH,
+    grouped: bool = False,
+    mode: str = "overwrite",
 ) -> None:
-    """Replace the folders of the months in `rows` and leave all other months alone.
+    """Replace, or in `mode` "append" add to, the folders of the months in `rows` and no others.
 
     Unless the rows are `grouped` by month already, rebalancing gives a small month one file and
     splits a large one across tasks. Small months cost by the file and not by the byte, so they are
@@ -78,7 +82,7 @@ def write_months(
     """
     writer = (rows if grouped else rows.hint("rebalance", *keys)).write.partitionBy(*keys)
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode=mode)
 
 
 def store_months(rows: DataFrame, root: str, grouped: bool = False) -> DataFrame:
@@ -117,13 +121,22 @@ def replace_exports(rows: DataFrame, root: str, exports: DataFrame) -> None:
     """Store `rows` in place of whatever the dataset holds of the named `exports`.
 
     Both tables have the column `export_name`. Rows of other exports stay, with all their columns,
-    and only the months that the named exports touch or touched before are written.
+    and only the months that the named exports touch or touched before are written. New exports are
+    only added; if that is stopped halfway, the next run finds their rows and replaces them.
     """
-    spark, touched = rows.sparkSession, set()
+    spark, touched, work = rows.sparkSession, set(), f"{root}/_update"
+
+    def replaced() -> DataFrame:
+        return read_months(spark, root, rows.schema).join(exports, EXPORT, "left_semi")
+
+    def can_be_added() -> bool:
+        if has_open_swap(spark, work) or not exists(spark, f"{root}/{MONTH[0]}=*/*/*.parquet"):
+            return False
+        stored = spark.read.options(mergeSchema=True).parquet(root)
+        return set(stored.dtypes) == set(rows.dtypes) and replaced().isEmpty()
 
     def merged() -> DataFrame:
-        replaced = read_months(spark, root, rows.schema).join(exports, EXPORT, "left_semi")
-        touched.update(months_of(replaced), months_of(rows))
+        touched.update(months_of(replaced()), months_of(rows))
         folders = [month_folder(root, month) for month in touched]
         if not (folders := [folder for folder in folders if exists(spark, folder)]):
             return rows
@@ -135,7 +148,9 @@ def replace_exports(rows: DataFrame, root: str, exports: DataFrame) -> None:
         write_months(changed, root)
         write_empty_months(changed, root, touched.difference(months_of(changed)))
 
-    if exists(spark, root):
-        rewrite_in_place(spark, f"{root}/_update", merged, swap)
-    else:
+    if not exists(spark, root):
         write_months(rows, root)
+    elif can_be_added():
+        write_months(rows, root, mode="append")
+    else:
+        rewrite_in_place(spark, work, merged, swap)

@@ -8,7 +8,7 @@ from factorloom.columns import CORE_COLUMNS, CORE_FACTORS
 from factorloom.operators import alignment, exposures, revisions
 from factorloom.operators.splits import MonthWindow
 from factorloom.plans import factors, portfolios, screening
-from factorloom.sources.months import in_months, store_months
+from factorloom.sources.months import in_months, replace_exports, store_months
 from factorloom.sources.storage import checkpoint
 from tests.support import final_plan, month_keys, panel_of, panel_row
 
@@ -70,6 +70,18 @@ def test_labels_are_joined_without_sorting_the_panel(spark, configure):
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
 
 
+def test_a_new_export_is_stored_without_rewriting_the_others(spark, tmp_path):
+    def ingest(name):
+        rows = panel_of(spark, [panel_row(1, 202001)]).selectExpr("*", f"'{name}' AS export_name")
+        replace_exports(rows, str(tmp_path / "panel"), rows.select("export_name"))
+        return set(tmp_path.glob("panel/year=*/*/*.parquet"))
+
+    assert ingest("a") < ingest("b")
+    ingest("b")
+    stored = spark.read.parquet(str(tmp_path / "panel"))
+    assert sorted(row.export_name for row in stored.collect()) == ["a", "b"]
+
+
 def revise(panel):
     stored = panel.selectExpr(
         *CORE_COLUMNS, "'original' AS origin", "timestamp(NULL) AS revised_at", "0L AS row_id"
