@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from factorloom.columns import MONTH
 from factorloom.operators import ranking, scaling, summaries
 from factorloom.sections import salting
 from factorloom.sections.arrays import Block
-from factorloom.sections.grouping import placed
+from factorloom.sections.grouping import placed, releasing
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.salting import Salted
 from factorloom.session import BLOCK_CELLS_SETTING
@@ -271,3 +272,12 @@ def test_many_months_are_shuffled_as_compressed_parcels(spark, configure):
     scaled = scaling.standardize(sections).wide()
     assert not sections.salted and "payload" in final_plan(scaled)
     assert_same_rows(scaled, plain, atol=0)
+
+
+def test_a_task_hands_back_its_memory_after_its_last_batch(monkeypatch):
+    events = []
+    pool = SimpleNamespace(release_unused=lambda: events.append("released"))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    for batch in releasing(iter)([pa.record_batch({"x": [n]}) for n in (1, 2)]):
+        events += batch["x"].to_pylist()
+    assert events == [1, 2, "released"]
