@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from factorloom.columns import MONTH
 from factorloom.operators import ranking, scaling, summaries
-from factorloom.sections import salting
-from factorloom.sections.arrays import Block
+from factorloom.sections import parcels, salting
+from factorloom.sections.arrays import Block, to_column, to_matrix
 from factorloom.sections.grouping import placed, releasing
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.salting import Salted
@@ -281,3 +281,19 @@ def test_a_task_hands_back_its_memory_after_its_last_batch(monkeypatch):
     for batch in releasing(iter)([pa.record_batch({"x": [n]}) for n in (1, 2)]):
         events += batch["x"].to_pylist()
     assert events == [1, 2, "released"]
+
+
+def test_parcels_are_opened_one_at_a_time(monkeypatch):
+    values, held = np.arange(400_000.0).reshape(-1, 100) % 7, []
+    rows = pa.table({"month": np.ones(len(values), int), "packed": to_column(values)})
+    starts = range(0, len(rows), 200)
+    sealed = pa.concat_tables(parcels.seal(rows.slice(start, 200), ["month"]) for start in starts)
+
+    def measured(lists):
+        held.append(pa.total_allocated_bytes())
+        return to_matrix(lists)
+
+    monkeypatch.setattr("factorloom.sections.arrays.to_matrix", measured)
+    before = pa.total_allocated_bytes()
+    np.testing.assert_array_equal(salting._unseal(sealed, []).values, values)
+    assert max(held) - before < values.nbytes / 4
