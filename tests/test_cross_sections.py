@@ -297,3 +297,23 @@ def test_parcels_are_opened_one_at_a_time(monkeypatch):
     before = pa.total_allocated_bytes()
     np.testing.assert_array_equal(salting._unseal(sealed, []).values, values)
     assert max(held) - before < values.nbytes / 4
+
+
+def test_rows_are_sealed_without_a_second_copy_of_all_that_is_held(spark, monkeypatch):
+    rows, runs = spark.range(1).selectExpr("id AS month", "array(0D) AS packed"), []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, run, schema: runs.append(run))
+    parcels.in_parcels(rows, ["month"])
+    values = np.arange(1_100_000.0).reshape(10_000, -1) % 7
+    batch = pa.record_batch({"month": np.arange(len(values)) % 2, "packed": to_column(values)})
+    seal, held, before = parcels.seal, [], pa.total_allocated_bytes()
+
+    def measured(*arguments):
+        held.append(pa.total_allocated_bytes() - before)
+        return seal(*arguments)
+
+    monkeypatch.setattr(parcels, "seal", measured)
+    sealed = pa.Table.from_batches(runs[0](iter([batch] * 6)))
+    assert sealed["month"].to_pylist() == [0, 1, 0, 1]
+    odd = parcels.unseal_block(sealed.take([1, 3]))
+    np.testing.assert_array_equal(odd.values, np.tile(values[1::2], (6, 1)))
+    assert max(held) < 4.5 * batch.nbytes
