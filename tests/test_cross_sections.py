@@ -317,3 +317,18 @@ def test_rows_are_sealed_without_a_second_copy_of_all_that_is_held(spark, monkey
     odd = parcels.unseal_block(sealed.take([1, 3]))
     np.testing.assert_array_equal(odd.values, np.tile(values[1::2], (6, 1)))
     assert max(held) < 4.5 * batch.nbytes
+
+
+def test_a_large_parcel_is_decoded_a_few_rows_at_a_time(monkeypatch):
+    values, held = np.arange(1_500_000.0).reshape(-1, 150) % 7, []
+    rows = pa.table({"month": np.ones(len(values), int), "packed": to_column(values)})
+    sealed = parcels.seal(rows, ["month"])
+
+    def measured(lists):
+        held.append(pa.total_allocated_bytes())
+        return to_matrix(lists)
+
+    monkeypatch.setattr("factorloom.sections.arrays.to_matrix", measured)
+    before = pa.total_allocated_bytes()
+    np.testing.assert_array_equal(parcels.unseal_block(sealed).values, values)
+    assert max(held) - before < values.nbytes / 2
