@@ -17,7 +17,7 @@ from factorloom.columns import MONTH
 from factorloom.operators import ranking, scaling, summaries
 from factorloom.sections import parcels, salting
 from factorloom.sections.arrays import Block, to_column, to_matrix
-from factorloom.sections.grouping import placed, releasing
+from factorloom.sections.grouping import map_groups, placed, releasing
 from factorloom.sections.panel import CrossSections
 from factorloom.sections.salting import Salted
 from factorloom.session import BLOCK_CELLS_SETTING
@@ -332,3 +332,12 @@ def test_a_large_parcel_is_decoded_a_few_rows_at_a_time(monkeypatch):
     before = pa.total_allocated_bytes()
     np.testing.assert_array_equal(parcels.unseal_block(sealed).values, values)
     assert max(held) - before < values.nbytes / 2
+
+
+def test_a_wide_month_leaves_its_worker_in_small_batches():
+    values = np.arange(1_500_000.0).reshape(-1, 150)
+    month = pa.table({"month": np.ones(len(values), int), "packed": to_column(values)})
+    shuffled = SimpleNamespace(mapInArrow=lambda run, _: list(run(iter(month.to_batches()))))
+    batches = map_groups(shuffled, ["month"], lambda rows: rows, "")
+    assert pa.Table.from_batches(batches) == month
+    assert max(batch.nbytes for batch in batches) < values.nbytes / 10
