@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+import weakref
 from types import SimpleNamespace
 
 import numpy as np
@@ -341,3 +342,63 @@ def test_a_wide_month_leaves_its_worker_in_small_batches():
     batches = map_groups(shuffled, ["month"], lambda rows: rows, "")
     assert pa.Table.from_batches(batches) == month
     assert max(batch.nbytes for batch in batches) < values.nbytes / 10
+
+
+def test_a_month_is_let_go_while_its_last_batch_is_still_held():
+    matrices = []
+
+    def work(rows):
+        values = np.ones((len(rows), 3))
+        matrices.append(weakref.ref(values))
+        return rows.append_column("packed", to_column(values))
+
+    months = pa.record_batch({"month": [1, 2, 1]})
+    shuffled = SimpleNamespace(mapInArrow=lambda run, _: list(run(iter([months]))))
+    batches = map_groups(shuffled, ["month"], work, "")
+    assert [batch["packed"].to_pylist() for batch in batches] == [[[1, 1, 1]] * 2, [[1, 1, 1]]]
+    assert [matrix() is None for matrix in matrices] == [True, True]
+
+
+def test_sealed_parcels_are_set_aside_a_few_at_a_time(spark, monkeypatch):
+    rows, runs = spark.range(1).selectExpr("id AS month", "array(0D) AS packed"), []
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda _, run, schema: runs.append(run))
+    parcels.in_parcels(rows, ["month"])
+    values = np.random.default_rng(0).normal(size=(10_000, 100))
+    batch = pa.record_batch({"month": np.arange(len(values)) // 500, "packed": to_column(values)})
+    sealed = list(runs[0](iter([batch])))
+    opened = parcels.unseal_block(pa.Table.from_batches(sealed))
+    np.testing.assert_array_equal(opened.values, values)
+    assert max(some.nbytes for some in sealed) < values.nbytes / 4
+
+
+def test_ranking_across_blocks_makes_no_copy_of_a_block(spark, configure, monkeypatch):
+    configure(BLOCK_CELLS_SETTING, 600_000)
+    monkeypatch.setattr("factorloom.sections.arrays._STRIP_CELLS", 4_000)
+    names, combine = [f"x{slot}" for slot in range(100)], Salted.combine
+
+    def measured(salted, extras, step):
+        def copies_made(block, answers):
+            tracemalloc.start()
+            step(block, answers)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return np.full(block.values.shape, peak / block.values.nbytes)
+
+        return combine(salted, extras, copies_made)
+
+    monkeypatch.setattr(Salted, "combine", measured)
+    columns = (f"tan(id + {slot}) AS {name}" for slot, name in enumerate(names))
+    rows = spark.range(8_000).selectExpr("2020 AS year", "1 AS month", *columns)
+    copies = ranking.average_ranks(CrossSections.of(rows, names)).salted.rows()
+    assert copies.selectExpr("max(packed[0])").first()[0] < 0.5
+
+
+def test_a_block_is_ranked_by_the_worker_that_reads_it(salted):
+    last_stage, _, _ = final_plan(ranking.rank_scale(salted).salted.rows()).partition("Exchange")
+    assert last_stage.count("InArrow") == 1
+
+
+def test_ranks_across_blocks_can_be_filled_and_ranked_again(salted, lopsided):
+    by_month = lopsided.groupby("month")[NAMES].rank().groupby(lopsided["month"])
+    expected = lopsided.assign(**{name: by_month[name].transform(rank_scaled) for name in NAMES})
+    assert_same_rows(ranking.rank_scale(ranking.average_ranks(salted)).wide(), expected)
